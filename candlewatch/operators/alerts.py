@@ -28,13 +28,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.functions import labels as L
-from candlewatch.functions.clocks import poll_key, utc_date
+from candlewatch.functions.clocks import utc_date
 from candlewatch.operators import series
 from candlewatch.operators.ordered import DEFAULT_BUCKET_SECONDS, previous_value, time_bucket
-from candlewatch.sources.schemas import CANDLE_COLUMNS, HORIZONS
+from candlewatch.sources.schemas import ALERT_COLUMNS, CANDLE_COLUMNS, HORIZONS
 
 DAY = ["symbol", "trade_date"]
 OUTBOX_HISTORY_DAYS = 365
+# Order in which snapshots reach the table: by poll for a replay of the log,
+# by landing for a stream that applies polls as they arrive.
+POLL_ORDER = ("polled_at", "seq")
+LANDING_ORDER = ("landed_at", "seq")
+
+
+def order_key(order=POLL_ORDER) -> Column:
+    return F.struct(F.col(order[0]).alias("t"), F.col(order[1]).alias("seq"))
 
 
 def alert_id(symbol: Column, polled_at: Column, seq: Column, alert_type: Column) -> Column:
@@ -43,9 +51,9 @@ def alert_id(symbol: Column, polled_at: Column, seq: Column, alert_type: Column)
                               seq.cast("string"), alert_type), 256)
 
 
-def day_index(states: DataFrame, stored: DataFrame) -> DataFrame:
+def day_index(states: DataFrame, stored: DataFrame, order=POLL_ORDER) -> DataFrame:
     """One row per symbol-day in the stored table or the applied snapshots."""
-    key = poll_key(F.col("polled_at"), F.col("seq"))
+    key = order_key(order)
     applied = states.groupBy(*DAY).agg(
         F.min(key).alias("first_key"),
         F.min_by("open_price", key).alias("first_open"),
@@ -55,17 +63,18 @@ def day_index(states: DataFrame, stored: DataFrame) -> DataFrame:
     return kept.join(applied, DAY, "full_outer")
 
 
-def poll_alerts(alerts: DataFrame, index: DataFrame) -> DataFrame:
+def poll_alerts(alerts: DataFrame, index: DataFrame, order=POLL_ORDER) -> DataFrame:
     """One row per alerting poll (HIGH and LOW of one poll share it) with its
     own day's row as it stood before the poll."""
-    polls = alerts.select("seq", "symbol", "trade_date", "polled_at", "prev_high", "prev_low",
-                          "prev_close", "prev_volume").dropDuplicates(["seq"])
+    polls = alerts.select("seq", "symbol", "trade_date", "polled_at", *_extra(order),
+                          "prev_high", "prev_low", "prev_close", "prev_volume"
+                          ).dropDuplicates(["seq"])
     own = index.select(*DAY, "stored", "first_open")
     joined = polls.join(own, DAY, "left")
     return joined.select(
-        "seq", "symbol", "trade_date", "polled_at",
+        "seq", "symbol", "trade_date", "polled_at", *_extra(order),
         utc_date(F.col("polled_at")).alias("as_of"),
-        poll_key(F.col("polled_at"), F.col("seq")).alias("key"),
+        order_key(order).alias("key"),
         F.struct(
             F.coalesce(F.col("stored.open_price"), F.col("first_open")).alias("open_price"),
             F.col("prev_high").alias("high_price"),
@@ -74,6 +83,11 @@ def poll_alerts(alerts: DataFrame, index: DataFrame) -> DataFrame:
             F.col("prev_volume").alias("volume")).alias("own_row"))
 
 
+def _extra(order) -> list[str]:
+    """The ordering time column when it is not the poll time."""
+    return [order[0]] if order[0] != "polled_at" else []
+
+
 def _resolved_state() -> tuple[Column, Column]:
     """State of a probed day at the probe's key, and whether it needs an
     as-of lookup (the day was polled both before and after the key)."""
@@ -90,11 +104,11 @@ def _resolved_state() -> tuple[Column, Column]:
 
 
 def table_before(polls: DataFrame, index: DataFrame, states: DataFrame, days_back: int,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER) -> DataFrame:
     """Rows of the table before each alerting poll with ``trade_date >=
     as_of - days_back``: columns ``seq``, ``symbol``, ``as_of``,
     ``trade_date`` and the candle columns."""
-    probe_cols = ["seq", "symbol", "trade_date", "polled_at", "as_of", "key"]
+    probe_cols = ["seq", "symbol", "trade_date", "polled_at", *_extra(order), "as_of", "key"]
     days = F.sequence(F.date_sub("as_of", days_back), F.date_add("as_of", 1))
     near = (polls.select(*probe_cols, F.explode(days).alias("day"))
             .where(F.col("day") != F.col("trade_date")))
@@ -114,23 +128,24 @@ def table_before(polls: DataFrame, index: DataFrame, states: DataFrame, days_bac
     probes = probes.withColumn("_state", state).withColumn("_open", is_open)
     settled = probes.where(~F.col("_open")).select("seq", "symbol", "as_of", "day", "_state")
 
+    time_col = order[0]
     open_probes = probes.where(F.col("_open")).select(
-        F.col("symbol"), F.col("day").alias("trade_date"), "polled_at",
+        F.col("symbol"), F.col("day").alias("trade_date"), F.col(time_col).alias("_t"),
         F.col("seq").alias("_probe_seq"), "as_of",
         F.coalesce(F.col("stored.open_price"), F.col("first_open")).alias("_open_price"))
     open_days = open_probes.select(*DAY).distinct()
     versions = (states.join(open_days, DAY, "left_semi")
-                .select(*DAY, "polled_at", "seq",
+                .select(*DAY, F.col(time_col).alias("_t"), "seq",
                         F.lit(None).cast("bigint").alias("_probe_seq"),
                         F.lit(None).cast("date").alias("as_of"),
                         F.lit(None).cast("double").alias("_open_price"),
                         F.struct(*[F.col(c) for c in CANDLE_COLUMNS[1:]]).alias("_v")))
     probe_rows = open_probes.select(
-        *DAY, "polled_at", F.col("_probe_seq").alias("seq"), "_probe_seq", "as_of",
+        *DAY, "_t", F.col("_probe_seq").alias("seq"), "_probe_seq", "as_of",
         "_open_price", F.lit(None).cast(versions.schema["_v"].dataType).alias("_v"))
     merged = versions.unionByName(probe_rows)
-    looked_up = previous_value(merged, DAY, ["polled_at", "seq"], F.col("_v"),
-                               time_bucket(F.col("polled_at"), bucket_seconds), "_asof")
+    looked_up = previous_value(merged, DAY, ["_t", "seq"], F.col("_v"),
+                               time_bucket(F.col("_t"), bucket_seconds), "_asof")
     resolved = looked_up.where(F.col("_probe_seq").isNotNull()).select(
         F.col("_probe_seq").alias("seq"), "symbol", "as_of", F.col("trade_date").alias("day"),
         F.struct(F.col("_open_price").alias("open_price"),
@@ -183,12 +198,12 @@ ENRICHED_COLUMNS = ["alert_id", "symbol", "alert_type", "trade_date", "polled_at
 
 
 def enrich(alerts: DataFrame, states: DataFrame, stored: DataFrame,
-           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+           bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER) -> DataFrame:
     """Alerts with id, context, distances and message (the alerts table)."""
-    index = day_index(states, stored)
-    polls = poll_alerts(alerts, index)
-    before = table_before(polls, index, states, max(HORIZONS), bucket_seconds)
-    context = alert_context(alerts, context_extremes(before))
+    index = day_index(states, stored, order)
+    polls = poll_alerts(alerts, index, order)
+    before = table_before(polls, index, states, max(HORIZONS), bucket_seconds, order)
+    context = alert_context(alerts.select(*ALERT_COLUMNS), context_extremes(before))
     return with_message(context).withColumn(
         "alert_id", alert_id(F.col("symbol"), F.col("polled_at"), F.col("seq"),
                              F.col("alert_type"))).select(*ENRICHED_COLUMNS)
@@ -196,17 +211,17 @@ def enrich(alerts: DataFrame, states: DataFrame, stored: DataFrame,
 
 def outbox_kind(alerts: DataFrame, states: DataFrame, stored: DataFrame,
                 days: int = OUTBOX_HISTORY_DAYS,
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER) -> DataFrame:
     """Per alerting poll: ``photo`` when the table before it has a row of the
     symbol in the trailing ``days`` range (a chart can be drawn), else
     ``text``. The alert's own day is always in that table, so only polls
     whose day lies outside the range need the full lookup."""
-    index = day_index(states, stored)
-    polls = poll_alerts(alerts, index)
+    index = day_index(states, stored, order)
+    polls = poll_alerts(alerts, index, order)
     own_ok = F.col("trade_date") >= F.date_sub("as_of", days)
     quick = polls.where(own_ok).select("seq", F.lit("photo").alias("kind"))
     rest = polls.where(~own_ok)
-    found = (table_before(rest, index, states, days, bucket_seconds)
+    found = (table_before(rest, index, states, days, bucket_seconds, order)
              .select("seq").distinct().withColumn("_found", F.lit(True)))
     slow = rest.join(found, "seq", "left").select(
         "seq", F.when(F.col("_found"), F.lit("photo")).otherwise(F.lit("text")).alias("kind"))
@@ -219,11 +234,12 @@ def outbox_rows(enriched: DataFrame, kinds: DataFrame) -> DataFrame:
 
 
 def alert_chart_series(alerts: DataFrame, states: DataFrame, stored: DataFrame,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER
+                       ) -> DataFrame:
     """The chart series of each alert, from the table before it."""
-    index = day_index(states, stored)
-    polls = poll_alerts(alerts, index)
-    before = table_before(polls, index, states, series.CHART_DAYS, bucket_seconds)
+    index = day_index(states, stored, order)
+    polls = poll_alerts(alerts, index, order)
+    before = table_before(polls, index, states, series.CHART_DAYS, bucket_seconds, order)
     frames = series.chart_frame(before, ["seq"], None)
     types = alerts.select("seq", "alert_type").distinct()
     return frames.join(types, "seq").select("seq", "alert_type", *series.CHART_COLUMNS)

@@ -29,8 +29,8 @@ CHART_DAYS = 365
 CHART_ROWS = 120
 TICKS = 5
 # Moving averages sum exactly in decimal, then divide once in double, so the
-# result does not depend on the order Spark adds partial sums in.
-MA_DECIMAL = "decimal(38,22)"
+# result does not depend on the order values are added in.
+MA_DECIMAL = "decimal(38,18)"
 
 def by_day() -> Window:
     """Each symbol's stored rows, oldest first."""
@@ -82,17 +82,27 @@ def period_low(stored: DataFrame, as_of, horizons=HORIZONS) -> DataFrame:
     return _per_horizon(period_extremes(stored, as_of, horizons), "low", "period_low", horizons)
 
 
-def moving_average(col: str, n: int, window=None) -> Column:
-    """Mean of ``col`` over the row and the ``n - 1`` rows before it; null
-    while fewer than ``n`` rows exist."""
-    frame = (window or by_day()).rowsBetween(1 - n, 0)
-    total = F.sum(F.col(col).cast(MA_DECIMAL)).over(frame).cast("double")
-    return F.when(F.count(F.col(col)).over(frame) == n, total / F.lit(float(n)))
+def with_moving_averages(rows: DataFrame, window=None, windows=MA_WINDOWS,
+                         col: str = "close_price") -> DataFrame:
+    """Add ``ma<n>``: mean of ``col`` over the row and the ``n - 1`` rows
+    before it; null while fewer than ``n`` rows exist.
 
-
-def with_moving_averages(rows: DataFrame, window=None, windows=MA_WINDOWS) -> DataFrame:
-    return rows.select("*", *[moving_average("close_price", n, window).alias(f"ma{n}")
-                              for n in windows])
+    The window sum is taken exactly in decimal as the difference of two
+    running sums (running frames are incremental, so this is linear in the
+    rows instead of re-adding ``n`` rows per output row), then divided once
+    in double.
+    """
+    window = window or by_day()
+    running = window.rowsBetween(Window.unboundedPreceding, 0)
+    staged = rows.select("*",
+                         F.sum(F.col(col).cast(MA_DECIMAL)).over(running).alias("_cum"),
+                         F.row_number().over(window).alias("_rn"))
+    averages = []
+    for n in windows:
+        earlier = F.coalesce(F.lag("_cum", n).over(window), F.lit(0).cast(MA_DECIMAL))
+        total = (F.col("_cum") - earlier).cast("double")
+        averages.append(F.when(F.col("_rn") >= n, total / F.lit(float(n))).alias(f"ma{n}"))
+    return staged.select("*", *averages).drop("_cum", "_rn")
 
 
 def moving_averages(stored: DataFrame) -> DataFrame:

@@ -1 +1,88 @@
-"""Structured Streaming versions of the poll jobs."""
+"""Structured Streaming jobs over landed poll responses.
+
+Each job streams the ``quote_polls`` landing table of a data folder to the
+end of what has landed (``availableNow``), with its checkpoint in the lake of
+that folder, and returns the table the stream maintains. Running a job again
+resumes from its checkpoint: nothing is lost or repeated.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candlewatch.operators import alerts as A
+from candlewatch.operators import series
+from candlewatch.plans.lake import Lake
+from candlewatch.sources import landing
+from candlewatch.sources.schemas import ALERT_COLUMNS
+from candlewatch.streaming import polls as P
+
+
+def _source(data_dir: str) -> str:
+    return landing.table_path(data_dir, "quote_polls")
+
+
+def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed snapshot per distinct valid poll, from the poll stream."""
+    return P.run_snapshots(spark, _source(data_dir), Lake.for_input(spark, data_dir))
+
+
+def stream_error_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters of every failed poll of the stream, each once."""
+    lake = Lake.for_input(spark, data_dir)
+    P.run_snapshots(spark, _source(data_dir), lake)
+    return P.read_stream_errors(lake)
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-symbol, per-day poll outcome counts."""
+    return P.run_feed_health(spark, _source(data_dir), Lake.for_input(spark, data_dir))
+
+
+def _breakouts(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake.for_input(spark, data_dir)
+    stored = landing.daily_candles(spark, data_dir)
+    P.run_breakouts(spark, _source(data_dir), stored, lake)
+    return lake
+
+
+def stream_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breakout alerts raised as polls arrive, with state per symbol-day."""
+    alerts = P.read_table(_breakouts(spark, data_dir), "stream/alerts")
+    if alerts is None:
+        return spark.createDataFrame([], P.STEP_SCHEMA).select(
+            "seq", F.lit("HIGH").alias("alert_type"), "symbol", "trade_date", "polled_at",
+            F.col("close_price").alias("price"), "prev_high", "prev_low")
+    return alerts.select(*ALERT_COLUMNS)
+
+
+def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed alert with its message in the delivery outbox, once."""
+    lake = _breakouts(spark, data_dir)
+    if not lake.exists("stream/outbox"):
+        return spark.createDataFrame([], "alert_id string, seq bigint, alert_type string, "
+                                         "symbol string, kind string, message string")
+    return lake.read("stream/outbox").select("alert_id", "seq", "alert_type", "symbol", "kind",
+                                             "message")
+
+
+def stream_alert_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart series of each streamed alert, from the table the stream
+    had left just before it."""
+    charts = P.read_table(_breakouts(spark, data_dir), "stream/charts")
+    if charts is None:
+        return spark.createDataFrame([], "seq bigint, alert_type string").crossJoin(
+            spark.createDataFrame([], "x int")).drop("x")
+    return charts.select("seq", "alert_type", *series.CHART_COLUMNS)
+
+
+def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle table kept current from the poll stream."""
+    lake = Lake.for_input(spark, data_dir)
+    stored = landing.daily_candles(spark, data_dir)
+    return P.run_upsert(spark, _source(data_dir), stored, lake)
+
+
+__all__ = ["stream_snapshots", "stream_error_outbox", "stream_feed_health", "stream_breakouts",
+           "stream_alert_outbox", "stream_alert_charts", "stream_upsert", "A"]
