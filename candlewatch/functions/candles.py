@@ -28,6 +28,7 @@ EMPTY = "empty"
 BAD_CANDLE = "bad_candle"
 OK = "ok"
 CLASSES = (OK, NO_RESPONSE, HTTP_ERROR, INVALID_JSON, NOT_ARRAY, EMPTY, BAD_CANDLE)
+FIELD_NAMES = (*FEED_FIELDS, "trade_date")
 
 # A decimal number as text: optional sign, digits with an optional fraction,
 # optional exponent. NaN, Infinity and other words do not match.
@@ -60,11 +61,19 @@ def _field_text(elem: Column, field: str) -> Column:
     return F.try_variant_get(elem, f"$.{field}", "string")
 
 
+def decimal_value(text: Column) -> Column:
+    """A decimal number written as text, as a double; null for anything else."""
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """The value when it is a finite double, else null."""
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def feed_number(elem: Column, field: str) -> Column:
     """A numeric candle field: a JSON number or decimal string with a finite value."""
-    text = _field_text(elem, field)
-    value = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return finite(decimal_value(_field_text(elem, field)))
 
 
 def day_text(elem: Column) -> Column:
@@ -90,6 +99,23 @@ def candle_fields(elem: Column) -> dict[str, Column]:
     return fields
 
 
+def candle_texts(elem: Column) -> dict[str, Column]:
+    """The raw text of each candle field (stage one of typed reading)."""
+    texts = {name: _field_text(elem, feed) for name, feed in FEED_FIELDS.items()}
+    texts["trade_date"] = _field_text(elem, FEED_DAY_FIELD)
+    return texts
+
+
+def typed_from_texts() -> tuple[dict[str, Column], dict[str, Column]]:
+    """Stages two and three of typed reading, over the columns of
+    ``candle_texts``: the parsed values, then the finite check."""
+    parsed = {name: decimal_value(F.col(name)) for name in FEED_FIELDS}
+    parsed["trade_date"] = day_key(F.col("trade_date"))
+    checked = {name: finite(F.col(name)) for name in FEED_FIELDS}
+    checked["trade_date"] = F.col("trade_date")
+    return parsed, checked
+
+
 def candle_is_valid(elem: Column) -> Column:
     """True when all five numbers are finite and the day key is a valid date."""
     cols = candle_fields(elem)

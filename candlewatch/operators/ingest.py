@@ -57,21 +57,31 @@ def parse_once(df: DataFrame, keep: list[str]) -> DataFrame:
     return evaluate_once(df, keep, {"_v": C.parse_body(F.col("body"))})
 
 
+def _typed(df: DataFrame, keep: list[str], texts: dict[str, F.Column],
+           extra: dict[str, F.Column]) -> DataFrame:
+    """Read candle fields in three generator stages (text, value, finite
+    check), so each costly expression runs once per row."""
+    staged = evaluate_once(df, keep, {**extra, **texts})
+    parsed, checked = C.typed_from_texts()
+    names = [*keep, *extra]
+    staged = evaluate_once(staged, names, parsed)
+    return evaluate_once(staged, names, checked)
+
+
 def classify_polls(polls: DataFrame) -> DataFrame:
     """One row per landed poll (copies included) with its class, array length
     and the typed fields of element 0."""
-    parsed = parse_once(polls, ["seq", "symbol", "market", "polled_at", "landed_at", "status"])
+    keep = ["seq", "symbol", "market", "polled_at", "landed_at", "status"]
+    parsed = parse_once(polls, keep)
     items = C.body_array(F.col("_v"))
     first = F.try_variant_get(F.col("_v"), "$[0]", "variant")
-    fields = C.candle_fields(first)
-    parsed = evaluate_once(parsed, ["seq", "symbol", "market", "polled_at", "landed_at", "status"], {
+    typed = _typed(parsed, keep, C.candle_texts(first), {
         "_json": F.col("_v").isNotNull(),
         "_is_array": items.isNotNull(),
         "n_elements": F.when(items.isNotNull(), F.size(items)),
-        **fields,
     })
-    valid_first = _all_not_null(fields)
-    return (parsed.withColumn("class", _class_expr(F.coalesce(valid_first, F.lit(False))))
+    valid_first = _all_not_null(C.FIELD_NAMES)
+    return (typed.withColumn("class", _class_expr(F.coalesce(valid_first, F.lit(False))))
             .drop("_json", "_is_array"))
 
 
@@ -104,12 +114,11 @@ def page_elements(pages: DataFrame) -> DataFrame:
         F.when(items.isNotNull(), F.size(items)).alias("n_elements"),
         F.posexplode_outer(items).alias("position", "_elem"),
     )
-    fields = C.candle_fields(F.col("_elem"))
-    typed = evaluate_once(
-        exploded, ["fetch_id", "page_no", "symbol", "fetched_at", "status", "_json", "_is_array",
-                   "n_elements", "position"],
-        {"candle_date_time_kst": C.day_text(F.col("_elem")), **fields})
-    return typed.withColumn("is_valid", F.coalesce(_all_not_null(fields), F.lit(False)))
+    keep = ["fetch_id", "page_no", "symbol", "fetched_at", "status", "_json", "_is_array",
+            "n_elements", "position"]
+    typed = _typed(exploded, keep, C.candle_texts(F.col("_elem")),
+                   {"candle_date_time_kst": C.day_text(F.col("_elem"))})
+    return typed.withColumn("is_valid", F.coalesce(_all_not_null(C.FIELD_NAMES), F.lit(False)))
 
 
 def page_classes(elements: DataFrame) -> DataFrame:
@@ -180,7 +189,9 @@ def history_candidates(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     Returns ``(elements, classes, scan)``: parsed element rows (copies not yet
     collapsed), distinct page classes and the per-fetch scan outcome.
     """
-    elements = page_elements(pages)
+    # One shuffle by fetch serves every consumer (page classes, the scan and
+    # the kept candles), so the bodies are parsed once.
+    elements = page_elements(pages).repartition("fetch_id")
     classes = page_classes(elements)
     return elements, classes, fetch_scan(classes)
 

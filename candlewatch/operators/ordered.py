@@ -69,8 +69,17 @@ def running_value(df: DataFrame, group: Sequence[str], order: Sequence[str], val
     within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(*frame)
     rows = rows.withColumn("_in_bucket", _window_agg(kind, "_value", within))
 
-    summary = rows.groupBy(*keys).agg(
-        _combine(kind, "_value", F.struct(*order_cols)).alias("_bucket_value"))
+    # The bucket summary is read from the window output (each row's value
+    # combined with what the window carried to it), so both uses of the
+    # window output share one exchange and the input is computed once.
+    if kind == "last":
+        upto = F.coalesce("_value", "_in_bucket")
+    elif kind == "min":
+        upto = F.least("_value", "_in_bucket")
+    else:
+        upto = F.greatest("_value", "_in_bucket")
+    summary = rows.withColumn("_upto", upto).groupBy(*keys).agg(
+        _combine(kind, "_upto", F.struct(*order_cols)).alias("_bucket_value"))
     across = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(*frame)
     carry = (summary
              .withColumn("_carry", _window_agg(kind, "_bucket_value", across))

@@ -162,12 +162,21 @@ def chart_frame(rows: DataFrame, group: list[str], as_of: Column | None = None,
     position, direction, labels and tick marks.
 
     ``as_of`` may be a column of ``rows`` (one as-of per group) or a date.
+    One ordered window per group serves the averages and the cut to the
+    newest rows (rank counted from the oldest, against the group's size).
     """
     if as_of is not None:
         rows = rows.where(F.col("trade_date") >= F.date_sub(as_of, days))
-    by_day = Window.partitionBy(*group).orderBy("trade_date")
-    series = with_moving_averages(rows, by_day)
-    kept = newest_rows(series, n, group)
+    by_day_in_group = Window.partitionBy(*group).orderBy("trade_date")
+    whole = Window.partitionBy(*group)
+    series = (with_moving_averages(rows, by_day_in_group)
+              .withColumn("_rn", F.row_number().over(by_day_in_group))
+              .withColumn("_total", F.count(F.lit(1)).over(whole)))
+    kept = (series.where(F.col("_rn") > F.col("_total") - n)
+            .withColumn("kept", F.least(F.col("_total"), F.lit(n)).cast("int"))
+            .withColumn("position", (F.col("_rn") - F.col("_total") + F.col("kept") - 1)
+                        .cast("int"))
+            .drop("_rn", "_total"))
     return kept.select(
         "*",
         L.direction(F.col("open_price"), F.col("close_price")).alias("direction"),

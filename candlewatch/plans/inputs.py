@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewatch.operators import breakouts, ingest
+from candlewatch.session import materialize
 from candlewatch.sources import landing
 
 AS_OF_CONF = "spark.candlewatch.asOf"
@@ -50,13 +51,14 @@ class Inputs:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        """Valid poll snapshots, copies not collapsed."""
-        return ingest.valid_snapshots(self.polls)
+        """Valid poll snapshots, copies not collapsed; parsed once and kept
+        in the checkpoint folder, since most jobs read them more than once."""
+        return materialize(ingest.valid_snapshots(self.polls))
 
     @cached_property
     def distinct_snapshots(self) -> DataFrame:
         """Valid poll snapshots, one per ``seq``."""
-        return ingest.latest_candle(self.polls)
+        return self.snapshots.dropDuplicates(["seq"])
 
     @cached_property
     def states(self) -> DataFrame:

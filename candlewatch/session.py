@@ -7,7 +7,7 @@ skew-join splitting, partition coalescing), UTC session time, and no UI.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -42,3 +42,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if found:
         return found
     return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its
+    lineage, so plans that read it more than once do not recompute it
+    (e.g. re-parse response bodies). Without a checkpoint folder the frame
+    is returned as is."""
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df

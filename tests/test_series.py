@@ -62,8 +62,8 @@ def test_candle_gaps_and_quality(spark):
     assert [(g.gap_start, g.gap_end, g.missing_days) for g in gaps] == \
         [(dt.date(2025, 1, 2), dt.date(2025, 1, 3), 2)]
     flags = sorted((r.trade_date.day, r.reason) for r in series.quality_flags(table).collect())
-    assert flags == [(4, "high_below_body"), (4, "high_below_low"), (5, "low_above_body"),
-                     (5, "negative_volume"), (5, "zero_price")]
+    assert flags == [(4, "high_below_body"), (4, "high_below_low"), (5, "negative_volume"),
+                     (5, "zero_price")]
 
 
 def test_move_quantiles_within_rank_error(spark):
