@@ -24,7 +24,7 @@ How the table before each alert is found without a per-alert scan:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewatch.functions import labels as L
@@ -159,6 +159,144 @@ def table_before(polls: DataFrame, index: DataFrame, states: DataFrame, days_bac
                        *[F.col(f"_state.{c}").alias(c) for c in CANDLE_COLUMNS])
 
 
+GROUP = ["symbol", "trade_date", "as_of"]
+
+
+def split_shared(polls: DataFrame, index: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
+    """Split alerting polls into those whose table before them, apart from
+    their own day, is shared by every poll of the same ``(symbol, trade_date,
+    as_of)`` group, and the rest.
+
+    A poll shares its history when every earlier day of its symbol was last
+    polled before it, no later day was polled before it, no later day is
+    stored, and its own day lies in the trailing range: then the earlier
+    days show their final rows and its own day is the newest row. Found with
+    one window per symbol over the day index (one row per day).
+    """
+    by_day = Window.partitionBy("symbol").orderBy("trade_date")
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_day.rowsBetween(1, Window.unboundedFollowing)
+    neighbours = index.select(
+        *DAY,
+        F.max("last_key").over(before).alias("_prev_last"),
+        F.min("first_key").over(after).alias("_next_first"),
+        F.max(F.when(F.col("stored").isNotNull(), F.col("trade_date"))).over(after)
+        .alias("_later_stored"))
+    marked = polls.join(neighbours, DAY, "left")
+    shared = ((F.col("_prev_last").isNull() | (F.col("key") > F.col("_prev_last")))
+              & (F.col("_next_first").isNull() | (F.col("key") < F.col("_next_first")))
+              & F.col("_later_stored").isNull()
+              & (F.col("trade_date") >= F.date_sub("as_of", days)))
+    marked = marked.withColumn("_shared", F.coalesce(shared, F.lit(False))).drop(
+        "_prev_last", "_next_first", "_later_stored")
+    return (marked.where(F.col("_shared")).drop("_shared"),
+            marked.where(~F.col("_shared")).drop("_shared"))
+
+
+def group_history(shared: DataFrame, index: DataFrame, days: int) -> DataFrame:
+    """Per group, the rows of the days before its own day in the trailing
+    range, each at its final state (or stored row when never polled)."""
+    groups = shared.select(*GROUP).distinct()
+    span = F.sequence(F.date_sub("as_of", days), F.date_sub("trade_date", 1))
+    probes = (groups.where(F.col("trade_date") > F.date_sub("as_of", days))
+              .select(*GROUP, F.explode(span).alias("day")))
+    joined = probes.join(index.withColumnRenamed("trade_date", "day"), ["symbol", "day"])
+    final = F.struct(
+        F.coalesce(F.col("stored.open_price"), F.col("first_open")).alias("open_price"),
+        *[F.col(f"last.{c}").alias(c) for c in CANDLE_COLUMNS[1:]])
+    state = F.when(F.col("last_key").isNotNull(), final).otherwise(F.col("stored"))
+    return (joined.select(*GROUP, "day", state.alias("_s")).where(F.col("_s").isNotNull())
+            .select(*GROUP, "day", *[F.col(f"_s.{c}").alias(c) for c in CANDLE_COLUMNS]))
+
+
+def shared_extremes(shared: DataFrame, history: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """Context extremes of polls with a shared history: the group's extremes
+    combined with the poll's own row."""
+    aggs = []
+    for n in horizons:
+        cond = F.col("day") >= F.date_sub("as_of", n)
+        aggs.append(F.max(F.when(cond, F.col("high_price"))).alias(f"_gh_{n}"))
+        aggs.append(F.min(F.when(cond, F.col("low_price"))).alias(f"_gl_{n}"))
+    per_group = history.groupBy(*GROUP).agg(*aggs)
+    joined = shared.join(per_group, GROUP, "left")
+    cols = []
+    for n in horizons:
+        own_in = F.col("trade_date") >= F.date_sub("as_of", n)
+        own_high = F.when(own_in, F.col("own_row.high_price"))
+        own_low = F.when(own_in, F.col("own_row.low_price"))
+        cols.append(F.nullif(F.greatest(F.col(f"_gh_{n}"), own_high), F.lit(0.0)).alias(f"high_{n}"))
+        cols.append(F.nullif(F.least(F.col(f"_gl_{n}"), own_low), F.lit(0.0)).alias(f"low_{n}"))
+    return joined.select("seq", *cols)
+
+
+def shared_charts(shared: DataFrame, history: DataFrame, n: int = series.CHART_ROWS
+                  ) -> DataFrame:
+    """Chart series of polls with a shared history.
+
+    The group's rows get their averages once (exact decimal running sums);
+    each poll then adds its own day as the newest row, whose averages come
+    from the group's running sums, and keeps the group's newest rows.
+    """
+    by_day = Window.partitionBy(*GROUP).orderBy("day")
+    whole = Window.partitionBy(*GROUP)
+    running = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    base = (history.withColumnRenamed("day", "_day")
+            .select("*", F.sum(F.col("close_price").cast(series.MA_DECIMAL)).over(
+                Window.partitionBy(*GROUP).orderBy("_day").rowsBetween(
+                    Window.unboundedPreceding, 0)).alias("_cum"))
+            .withColumnRenamed("_day", "day"))
+    base = base.select("*", F.row_number().over(by_day).alias("_rn"),
+                       F.count(F.lit(1)).over(whole).alias("_m"))
+    averages = []
+    for w in series.MA_WINDOWS:
+        earlier = F.coalesce(F.lag("_cum", w).over(by_day), F.lit(0).cast(series.MA_DECIMAL))
+        averages.append(F.when(F.col("_rn") >= w, (F.col("_cum") - earlier).cast("double")
+                               / F.lit(float(w))).alias(f"ma{w}"))
+    # What the poll's own row needs: the group's last running sum and the
+    # running sums w - 1 rows before it.
+    tails = [F.lag("_cum", w - 1).over(by_day).alias(f"_tail_{w}") for w in series.MA_WINDOWS]
+    base = base.select("*", *averages, *tails)
+    last = base.where(F.col("_rn") == F.col("_m")).select(
+        *GROUP, F.col("_cum").alias("_last_cum"), "_m",
+        *[f"_tail_{w}" for w in series.MA_WINDOWS])
+
+    total = F.coalesce(F.col("_m"), F.lit(0)) + 1
+    kept_n = F.least(total, F.lit(n))
+    own = shared.join(last, GROUP, "left").select(
+        "seq", "symbol", F.col("trade_date"), "own_row", total.alias("_total"),
+        kept_n.alias("_kept"), "_last_cum", *[f"_tail_{w}" for w in series.MA_WINDOWS])
+    own_close = F.col("own_row.close_price").cast(series.MA_DECIMAL)
+    own_ma = []
+    for w in series.MA_WINDOWS:
+        prior = (F.coalesce(F.col("_last_cum"), F.lit(0).cast(series.MA_DECIMAL))
+                 - F.coalesce(F.col(f"_tail_{w}"), F.lit(0).cast(series.MA_DECIMAL)))
+        own_ma.append(F.when(F.col("_total") >= w, (prior + own_close).cast("double")
+                             / F.lit(float(w))).alias(f"ma{w}"))
+    own_rows = own.select(
+        "seq", "symbol", "trade_date",
+        *[F.col(f"own_row.{c}").alias(c) for c in CANDLE_COLUMNS], *own_ma,
+        (F.col("_kept") - 1).cast("int").alias("position"), F.col("_kept").alias("kept"))
+
+    base_kept = base.where(F.col("_rn") > F.col("_m") + 1 - n).select(
+        *GROUP, F.col("day").alias("_row_day"), *CANDLE_COLUMNS,
+        *[f"ma{w}" for w in series.MA_WINDOWS], "_rn", "_m")
+    members = shared.select("seq", *GROUP)
+    history_rows = members.join(base_kept, GROUP).select(
+        "seq", "symbol", F.col("_row_day").alias("trade_date"), *CANDLE_COLUMNS,
+        *[f"ma{w}" for w in series.MA_WINDOWS],
+        (F.col("_rn") - (F.col("_m") + 1 - F.least(F.col("_m") + 1, F.lit(n))) - 1)
+        .cast("int").alias("position"),
+        F.least(F.col("_m") + 1, F.lit(n)).cast("int").alias("kept"))
+    rows = own_rows.unionByName(history_rows)
+    return rows.select(
+        "seq", "symbol", "trade_date", *CANDLE_COLUMNS, *[f"ma{w}" for w in series.MA_WINDOWS],
+        "position",
+        L.direction(F.col("open_price"), F.col("close_price")).alias("direction"),
+        L.date_label(F.col("trade_date")).alias("date_label"),
+        L.compact_label(F.col("close_price")).alias("close_label"),
+        F.array_contains(series.tick_positions(F.col("kept")), F.col("position")).alias("is_tick"))
+
+
 def context_extremes(before: DataFrame, horizons=HORIZONS) -> DataFrame:
     """Per alerting poll: highest high and lowest low of each trailing range
     of the table before it; null when empty or 0."""
@@ -170,6 +308,22 @@ def context_extremes(before: DataFrame, horizons=HORIZONS) -> DataFrame:
     return before.groupBy("seq").agg(*aggs)
 
 
+def period_context(alerts: DataFrame, states: DataFrame, stored: DataFrame,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER,
+                   horizons=HORIZONS) -> DataFrame:
+    """Per alerting poll, ``high_N``/``low_N`` of the table just before it.
+    Polls with a shared history use their group's extremes; the rest probe
+    their own trailing range."""
+    index = day_index(states, stored, order)
+    polls = poll_alerts(alerts, index, order)
+    days = max(horizons)
+    shared, other = split_shared(polls, index, days)
+    history = group_history(shared, index, days)
+    before = table_before(other, index, states, days, bucket_seconds, order)
+    return shared_extremes(shared, history, horizons).unionByName(
+        context_extremes(before, horizons))
+
+
 def alert_context(alerts: DataFrame, extremes: DataFrame, horizons=HORIZONS) -> DataFrame:
     """Each alert with its four period extremes and the price's distance."""
     joined = alerts.join(extremes, "seq", "left")
@@ -200,10 +354,8 @@ ENRICHED_COLUMNS = ["alert_id", "symbol", "alert_type", "trade_date", "polled_at
 def enrich(alerts: DataFrame, states: DataFrame, stored: DataFrame,
            bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER) -> DataFrame:
     """Alerts with id, context, distances and message (the alerts table)."""
-    index = day_index(states, stored, order)
-    polls = poll_alerts(alerts, index, order)
-    before = table_before(polls, index, states, max(HORIZONS), bucket_seconds, order)
-    context = alert_context(alerts.select(*ALERT_COLUMNS), context_extremes(before))
+    context = alert_context(alerts.select(*ALERT_COLUMNS),
+                            period_context(alerts, states, stored, bucket_seconds, order))
     return with_message(context).withColumn(
         "alert_id", alert_id(F.col("symbol"), F.col("polled_at"), F.col("seq"),
                              F.col("alert_type"))).select(*ENRICHED_COLUMNS)
@@ -239,8 +391,11 @@ def alert_chart_series(alerts: DataFrame, states: DataFrame, stored: DataFrame,
     """The chart series of each alert, from the table before it."""
     index = day_index(states, stored, order)
     polls = poll_alerts(alerts, index, order)
-    before = table_before(polls, index, states, series.CHART_DAYS, bucket_seconds, order)
-    frames = series.chart_frame(before, ["seq"], None)
+    shared, other = split_shared(polls, index, series.CHART_DAYS)
+    history = group_history(shared, index, series.CHART_DAYS)
+    before = table_before(other, index, states, series.CHART_DAYS, bucket_seconds, order)
+    frames = series.chart_frame(before, ["seq"], None).select("seq", *series.CHART_COLUMNS)
+    frames = frames.unionByName(shared_charts(shared, history).select("seq", *series.CHART_COLUMNS))
     types = alerts.select("seq", "alert_type").distinct()
     return frames.join(types, "seq").select("seq", "alert_type", *series.CHART_COLUMNS)
 

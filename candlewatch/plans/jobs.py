@@ -79,10 +79,8 @@ def _replay(spark: SparkSession, data_dir: str) -> tuple[Inputs, Lake, DataFrame
 
 def _context(spark: SparkSession, data_dir: str) -> DataFrame:
     inp, _lake_, states, fired = _replay(spark, data_dir)
-    index = A.day_index(states, inp.stored)
-    polls = A.poll_alerts(fired, index)
-    before = A.table_before(polls, index, states, max(HORIZONS))
-    return A.alert_context(fired.select(*ALERT_COLUMNS), A.context_extremes(before))
+    return A.alert_context(fired.select(*ALERT_COLUMNS),
+                           A.period_context(fired, states, inp.stored))
 
 
 def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
