@@ -229,65 +229,97 @@ def shared_extremes(shared: DataFrame, history: DataFrame, horizons=HORIZONS) ->
     return joined.select("seq", *cols)
 
 
-def shared_charts(shared: DataFrame, history: DataFrame, n: int = series.CHART_ROWS
-                  ) -> DataFrame:
-    """Chart series of polls with a shared history.
+def final_series(index: DataFrame) -> DataFrame:
+    """Each symbol's days at their final state, numbered oldest first, with
+    exact decimal running sums of the close and the running sums ``w`` and
+    ``w - 1`` rows back (one row per symbol-day, a small table)."""
+    final = F.struct(
+        F.coalesce(F.col("stored.open_price"), F.col("first_open")).alias("open_price"),
+        *[F.col(f"last.{c}").alias(c) for c in CANDLE_COLUMNS[1:]])
+    state = F.when(F.col("last_key").isNotNull(), final).otherwise(F.col("stored"))
+    rows = (index.select("symbol", F.col("trade_date").alias("day"), state.alias("_s"))
+            .where(F.col("_s").isNotNull())
+            .select("symbol", "day", *[F.col(f"_s.{c}").alias(c) for c in CANDLE_COLUMNS]))
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    zero = F.lit(0).cast(series.MA_DECIMAL)
+    rows = rows.select("*", F.row_number().over(by_day).alias("rn"),
+                       F.sum(F.col("close_price").cast(series.MA_DECIMAL)).over(
+                           by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
+    lags = []
+    for w in series.MA_WINDOWS:
+        lags.append(F.coalesce(F.lag("cum", w).over(by_day), zero).alias(f"cum_back_{w}"))
+        lags.append(F.coalesce(F.lag("cum", w - 1).over(by_day), zero).alias(f"cum_tail_{w}"))
+    return rows.select("*", *lags)
 
-    The group's rows get their averages once (exact decimal running sums);
-    each poll then adds its own day as the newest row, whose averages come
-    from the group's running sums, and keeps the group's newest rows.
+
+def shared_charts(shared: DataFrame, index: DataFrame, days: int = series.CHART_DAYS,
+                  n: int = series.CHART_ROWS) -> DataFrame:
+    """Chart series of polls with a shared history, without per-poll windows.
+
+    The history rows of such a poll are the final-state rows of its symbol
+    numbered ``first_rn .. last_rn`` (its trailing range up to the day before
+    its own day), and its own row comes last. Window sums over history rows
+    are differences of the symbol's running sums, valid when the window lies
+    inside the range; the own row's sums add its close to the last ones.
+    Each poll's rows come from an equi-join on ``(symbol, rn)``.
     """
-    by_day = Window.partitionBy(*GROUP).orderBy("day")
-    whole = Window.partitionBy(*GROUP)
-    running = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    base = (history.withColumnRenamed("day", "_day")
-            .select("*", F.sum(F.col("close_price").cast(series.MA_DECIMAL)).over(
-                Window.partitionBy(*GROUP).orderBy("_day").rowsBetween(
-                    Window.unboundedPreceding, 0)).alias("_cum"))
-            .withColumnRenamed("_day", "day"))
-    base = base.select("*", F.row_number().over(by_day).alias("_rn"),
-                       F.count(F.lit(1)).over(whole).alias("_m"))
-    averages = []
-    for w in series.MA_WINDOWS:
-        earlier = F.coalesce(F.lag("_cum", w).over(by_day), F.lit(0).cast(series.MA_DECIMAL))
-        averages.append(F.when(F.col("_rn") >= w, (F.col("_cum") - earlier).cast("double")
-                               / F.lit(float(w))).alias(f"ma{w}"))
-    # What the poll's own row needs: the group's last running sum and the
-    # running sums w - 1 rows before it.
-    tails = [F.lag("_cum", w - 1).over(by_day).alias(f"_tail_{w}") for w in series.MA_WINDOWS]
-    base = base.select("*", *averages, *tails)
-    last = base.where(F.col("_rn") == F.col("_m")).select(
-        *GROUP, F.col("_cum").alias("_last_cum"), "_m",
-        *[f"_tail_{w}" for w in series.MA_WINDOWS])
-
-    total = F.coalesce(F.col("_m"), F.lit(0)) + 1
-    kept_n = F.least(total, F.lit(n))
-    own = shared.join(last, GROUP, "left").select(
-        "seq", "symbol", F.col("trade_date"), "own_row", total.alias("_total"),
-        kept_n.alias("_kept"), "_last_cum", *[f"_tail_{w}" for w in series.MA_WINDOWS])
+    fs = final_series(index)
+    zero = F.lit(0).cast(series.MA_DECIMAL)
+    # Row number of the first row on or after each calendar day.
+    prev_day = F.lag("day").over(Window.partitionBy("symbol").orderBy("day"))
+    cover = (fs.select("symbol", "day", "rn", prev_day.alias("_prev"))
+             .select("symbol", "rn", F.explode(F.sequence(
+                 F.coalesce(F.date_add("_prev", 1), F.col("day")), F.col("day"))).alias("cal_day")))
+    bounds = fs.groupBy("symbol").agg(F.min("day").alias("_min_day"),
+                                      F.max("rn").alias("_max_rn"))
+    own_rn = fs.select("symbol", F.col("day").alias("trade_date"), F.col("rn").alias("_own_rn"))
+    start = F.date_sub("as_of", days)
+    polls = (shared.join(own_rn, DAY, "left").join(bounds, "symbol", "left")
+             .withColumn("_start", start))
+    polls = polls.join(cover.select("symbol", F.col("cal_day").alias("_start"),
+                                    F.col("rn").alias("_start_rn")), ["symbol", "_start"], "left")
+    first_rn = (F.when(F.col("_start_rn").isNotNull(), F.col("_start_rn"))
+                .when(F.col("_start") < F.col("_min_day"), F.lit(1))
+                .otherwise(F.col("_max_rn") + 1))
+    polls = polls.select(
+        "seq", "symbol", "trade_date", "own_row", first_rn.alias("first_rn"),
+        (F.col("_own_rn") - 1).alias("last_rn"))
+    polls = polls.select(
+        "*", F.greatest(F.col("last_rn") - F.col("first_rn") + 1, F.lit(0)).alias("m"))
+    polls = polls.select("*", (F.col("m") + 1).alias("total"),
+                         F.least(F.col("m") + 1, F.lit(n)).alias("kept"))
+
+    # History rows: the newest kept - 1 rows of the range.
+    span = F.sequence(F.col("last_rn") - F.col("kept") + 2, F.col("last_rn"))
+    wanted = (polls.where(F.col("kept") > 1)
+              .select("seq", "symbol", "first_rn", "total", "kept", F.explode(span).alias("rn")))
+    hist = wanted.join(fs.select("symbol", "rn", "day", *CANDLE_COLUMNS, "cum",
+                                 *[f"cum_back_{w}" for w in series.MA_WINDOWS]),
+                       ["symbol", "rn"])
+    rank = F.col("rn") - F.col("first_rn") + 1
+    hist_ma = [F.when(rank >= w, (F.col("cum") - F.col(f"cum_back_{w}")).cast("double")
+                      / F.lit(float(w))).alias(f"ma{w}") for w in series.MA_WINDOWS]
+    hist_rows = hist.select(
+        "seq", "symbol", F.col("day").alias("trade_date"), *CANDLE_COLUMNS, *hist_ma,
+        (rank - (F.col("total") - F.col("kept")) - 1).cast("int").alias("position"),
+        F.col("kept").cast("int").alias("kept"))
+
+    # The poll's own row, newest.
+    last = fs.select("symbol", F.col("rn").alias("last_rn"), F.col("cum").alias("_last_cum"),
+                     *[f"cum_tail_{w}" for w in series.MA_WINDOWS])
+    own = polls.join(last, ["symbol", "last_rn"], "left")
     own_close = F.col("own_row.close_price").cast(series.MA_DECIMAL)
     own_ma = []
     for w in series.MA_WINDOWS:
-        prior = (F.coalesce(F.col("_last_cum"), F.lit(0).cast(series.MA_DECIMAL))
-                 - F.coalesce(F.col(f"_tail_{w}"), F.lit(0).cast(series.MA_DECIMAL)))
-        own_ma.append(F.when(F.col("_total") >= w, (prior + own_close).cast("double")
+        prior = F.coalesce(F.col("_last_cum"), zero) - F.coalesce(F.col(f"cum_tail_{w}"), zero)
+        own_ma.append(F.when(F.col("total") >= w, (prior + own_close).cast("double")
                              / F.lit(float(w))).alias(f"ma{w}"))
     own_rows = own.select(
-        "seq", "symbol", "trade_date",
-        *[F.col(f"own_row.{c}").alias(c) for c in CANDLE_COLUMNS], *own_ma,
-        (F.col("_kept") - 1).cast("int").alias("position"), F.col("_kept").alias("kept"))
-
-    base_kept = base.where(F.col("_rn") > F.col("_m") + 1 - n).select(
-        *GROUP, F.col("day").alias("_row_day"), *CANDLE_COLUMNS,
-        *[f"ma{w}" for w in series.MA_WINDOWS], "_rn", "_m")
-    members = shared.select("seq", *GROUP)
-    history_rows = members.join(base_kept, GROUP).select(
-        "seq", "symbol", F.col("_row_day").alias("trade_date"), *CANDLE_COLUMNS,
-        *[f"ma{w}" for w in series.MA_WINDOWS],
-        (F.col("_rn") - (F.col("_m") + 1 - F.least(F.col("_m") + 1, F.lit(n))) - 1)
-        .cast("int").alias("position"),
-        F.least(F.col("_m") + 1, F.lit(n)).cast("int").alias("kept"))
-    rows = own_rows.unionByName(history_rows)
+        "seq", "symbol", "trade_date", *[F.col(f"own_row.{c}").alias(c) for c in CANDLE_COLUMNS],
+        *own_ma, (F.col("kept") - 1).cast("int").alias("position"),
+        F.col("kept").cast("int").alias("kept"))
+
+    rows = own_rows.unionByName(hist_rows)
     return rows.select(
         "seq", "symbol", "trade_date", *CANDLE_COLUMNS, *[f"ma{w}" for w in series.MA_WINDOWS],
         "position",
@@ -392,10 +424,9 @@ def alert_chart_series(alerts: DataFrame, states: DataFrame, stored: DataFrame,
     index = day_index(states, stored, order)
     polls = poll_alerts(alerts, index, order)
     shared, other = split_shared(polls, index, series.CHART_DAYS)
-    history = group_history(shared, index, series.CHART_DAYS)
     before = table_before(other, index, states, series.CHART_DAYS, bucket_seconds, order)
     frames = series.chart_frame(before, ["seq"], None).select("seq", *series.CHART_COLUMNS)
-    frames = frames.unionByName(shared_charts(shared, history).select("seq", *series.CHART_COLUMNS))
+    frames = frames.unionByName(shared_charts(shared, index).select("seq", *series.CHART_COLUMNS))
     types = alerts.select("seq", "alert_type").distinct()
     return frames.join(types, "seq").select("seq", "alert_type", *series.CHART_COLUMNS)
 

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewatch.operators import breakouts, ingest
-from candlewatch.session import materialize
+from candlewatch.plans.lake import Lake
 from candlewatch.sources import landing
 
 AS_OF_CONF = "spark.candlewatch.asOf"
@@ -28,6 +28,10 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
 
+    @cached_property
+    def lake(self) -> Lake:
+        return Lake.for_input(self.spark, self.data_dir)
+
     @cached_property
     def polls(self) -> DataFrame:
         return landing.quote_polls(self.spark, self.data_dir)
@@ -51,9 +55,9 @@ class Inputs:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        """Valid poll snapshots, copies not collapsed; parsed once and kept
-        in the checkpoint folder, since most jobs read them more than once."""
-        return materialize(ingest.valid_snapshots(self.polls))
+        """Valid poll snapshots, copies not collapsed; parsed once and written
+        to the lake's work folder, since most jobs read them more than once."""
+        return self.lake.work_table(ingest.valid_snapshots(self.polls), "snapshots")
 
     @cached_property
     def distinct_snapshots(self) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,6 +82,19 @@ class Lake:
         writer.parquet(self.path(table))
         return self.read(table)
 
+    def work_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result once and read it back.
+
+        Used where a plan would otherwise recompute an expensive input (such
+        as parsed response bodies) for several consumers. Each call writes a
+        fresh folder, so concurrent or lazily consumed results never see
+        each other's files; the Parquet scan keeps column pruning and size
+        statistics for the planner.
+        """
+        path = posixpath.join(self.root, "work", name, uuid.uuid4().hex)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def append_new(self, df: DataFrame, table: str, key: list[str]) -> DataFrame:
         """Append the rows of ``df`` whose ``key`` the table does not hold yet;
         returns the table's rows for the keys of ``df``."""

@@ -3,7 +3,7 @@ and batch plans stay in the JVM with no Cartesian products."""
 
 from __future__ import annotations
 
-from candlewatch.operators import breakouts, ingest
+from candlewatch.operators import ingest
 from candlewatch.plans import jobs, monitor
 from candlewatch.plans.inputs import Inputs
 from candlewatch.plans.lake import Lake
@@ -22,11 +22,13 @@ def test_batch_plans_have_no_python_or_cartesian(spark, sf001):
             assert bad not in plan, (job.__name__, bad)
 
 
-def test_replay_filters_reach_the_scan(spark, sf001):
+def test_scans_are_pruned_and_filtered(spark, sf001):
     inp = Inputs(spark, sf001)
-    plan = _plan(breakouts.breakout_replay(ingest.valid_snapshots(inp.polls), inp.stored))
-    assert "ReadSchema" in plan
-    assert "body" in plan and "landed_at" in plan
+    snapshot_plan = _plan(ingest.valid_snapshots(inp.polls))
+    assert "body" in snapshot_plan and "market" not in snapshot_plan
+    on_date = _plan(jobs.candle_on_date(spark, sf001))
+    assert "EqualTo(trade_date" in on_date
+    assert "volume" in on_date and "last_seq" not in on_date
 
 
 def test_sinks_are_idempotent(spark, sf0001):
