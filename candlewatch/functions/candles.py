@@ -114,31 +114,3 @@ def typed_from_texts() -> tuple[dict[str, Column], dict[str, Column]]:
     checked = {name: finite(F.col(name)) for name in FEED_FIELDS}
     checked["trade_date"] = F.col("trade_date")
     return parsed, checked
-
-
-def candle_is_valid(elem: Column) -> Column:
-    """True when all five numbers are finite and the day key is a valid date."""
-    cols = candle_fields(elem)
-    cond = None
-    for col in cols.values():
-        cond = col.isNotNull() if cond is None else cond & col.isNotNull()
-    return F.coalesce(cond, F.lit(False))
-
-
-def response_class(status: Column, variant: Column, items: Column, whole_page: bool) -> Column:
-    """Class of a landed response, first matching rule wins.
-
-    ``whole_page`` selects the candles the response is used for: every
-    element of a history page, or only element 0 of a poll response.
-    """
-    if whole_page:
-        bad = F.exists(items, lambda e: ~candle_is_valid(e))
-    else:
-        bad = ~candle_is_valid(F.try_element_at(items, F.lit(1)))
-    return (F.when(status.isNull(), F.lit(NO_RESPONSE))
-            .when(status != 200, F.lit(HTTP_ERROR))
-            .when(variant.isNull(), F.lit(INVALID_JSON))
-            .when(items.isNull(), F.lit(NOT_ARRAY))
-            .when(F.size(items) == 0, F.lit(EMPTY))
-            .when(bad, F.lit(BAD_CANDLE))
-            .otherwise(F.lit(OK)))

@@ -16,7 +16,8 @@ HEALTH_CLASSES = (C.OK, C.NO_RESPONSE, C.HTTP_ERROR, C.INVALID_JSON, C.NOT_ARRAY
                   C.BAD_CANDLE)
 
 
-def is_late(polls: DataFrame | None = None, interval_seconds: int = POLL_INTERVAL_SECONDS):
+def is_late(interval_seconds: int = POLL_INTERVAL_SECONDS):
+    """A landing more than one poll interval after its poll."""
     return seconds_between(F.col("landed_at"), F.col("polled_at")) > interval_seconds
 
 
@@ -25,7 +26,7 @@ def health_counts(classified: DataFrame, group: list[str],
     """Counts of poll outcomes per group; classified rows must be distinct polls."""
     aggs = [F.count(F.lit(1)).alias("polls")]
     aggs += [F.count(F.when(F.col("class") == c, 1)).alias(c) for c in HEALTH_CLASSES]
-    aggs.append(F.count(F.when(is_late(None, interval_seconds), 1)).alias("late"))
+    aggs.append(F.count(F.when(is_late(interval_seconds), 1)).alias("late"))
     return classified.groupBy(*group).agg(*aggs)
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewatch.operators import alerts as A
 from candlewatch.operators import series
 from candlewatch.plans.lake import Lake
 from candlewatch.sources import landing
@@ -72,8 +71,7 @@ def stream_alert_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     had left just before it."""
     charts = P.read_table(_breakouts(spark, data_dir), "stream/charts")
     if charts is None:
-        return spark.createDataFrame([], "seq bigint, alert_type string").crossJoin(
-            spark.createDataFrame([], "x int")).drop("x")
+        return spark.createDataFrame([], P.CHART_SCHEMA)
     return charts.select("seq", "alert_type", *series.CHART_COLUMNS)
 
 
@@ -83,6 +81,3 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = landing.daily_candles(spark, data_dir)
     return P.run_upsert(spark, _source(data_dir), stored, lake)
 
-
-__all__ = ["stream_snapshots", "stream_error_outbox", "stream_feed_health", "stream_breakouts",
-           "stream_alert_outbox", "stream_alert_charts", "stream_upsert", "A"]

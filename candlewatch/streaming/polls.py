@@ -271,27 +271,20 @@ class BreakoutSink:
     Per batch, in this order: the alerts, their enriched outbox rows and
     chart series are written from the table as the stream left it before the
     batch (plus the batch's earlier applied snapshots, by arrival), then the
-    applied snapshots are merged into that table.
+    applied snapshots are merged into that table, month by month.
     """
 
     def __init__(self, lake: Lake, stored: DataFrame):
         self.lake = lake
-        self.stored = stored
-
-    def table_version(self, batch_id: int) -> DataFrame:
-        versions = [v for v in self.lake.versions("stream/applied_candles") if v <= batch_id]
-        if not versions:
-            return self.lake.commit_version(self.stored.select(*STORED_COLUMNS),
-                                            "stream/applied_candles", 0)
-        return self.lake.read_version("stream/applied_candles", versions[-1])
+        self.table = MonthlyTable(lake, "stream/applied_candles", stored)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lake = self.lake
         steps = lake.overwrite(batch, f"stream/steps/batch_id={batch_id:010d}")
-        table = self.table_version(batch_id)
         applied = steps.where(F.col("applied"))
         fired = breakouts.fired_alerts(applied)
         lake.overwrite(fired.select(*ALERT_COLUMNS), f"stream/alerts/batch_id={batch_id:010d}")
+        table = self.table.current().select(*STORED_COLUMNS)
         # The stream applies polls as they arrive: "before" means by landing.
         order = A.LANDING_ORDER
         enriched = A.enrich(fired, applied, table, order=order)
@@ -300,8 +293,8 @@ class BreakoutSink:
         lake.overwrite(charts, f"stream/charts/batch_id={batch_id:010d}")
         kinds = A.outbox_kind(fired, applied, table, order=order)
         lake.append_new(A.outbox_rows(enriched, kinds), "stream/outbox", ["alert_id"])
-        merged = store.upsert_candles(table, applied.select(*SNAPSHOT_COLUMNS))
-        lake.commit_version(merged, "stream/applied_candles", batch_id + 1)
+        self.table.merge(applied.select(*SNAPSHOT_COLUMNS), batch_id,
+                         lambda current, snaps: store.upsert_candles(current, snaps))
 
 
 def run_breakouts(spark: SparkSession, source: str, stored: DataFrame, lake: Lake,
@@ -318,6 +311,18 @@ def read_table(lake: Lake, table: str) -> DataFrame | None:
     return lake.read(table)
 
 
+CHART_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("alert_type", T.StringType()),
+    T.StructField("symbol", T.StringType()), T.StructField("trade_date", T.DateType()),
+    *[T.StructField(c, T.DoubleType()) for c in
+      ("open_price", "high_price", "low_price", "close_price", "volume",
+       "ma5", "ma20", "ma60", "ma120")],
+    T.StructField("position", T.IntegerType()), T.StructField("direction", T.StringType()),
+    T.StructField("date_label", T.StringType()), T.StructField("close_label", T.StringType()),
+    T.StructField("is_tick", T.BooleanType()),
+])
+
+
 # Candle table upsert -------------------------------------------------------------
 
 UPSERT_COLUMNS = [*STORED_COLUMNS, "open_polled_at", "open_seq"]
@@ -373,38 +378,60 @@ def merge_polls(table: DataFrame, snapshots: DataFrame) -> DataFrame:
         .otherwise(F.col("open_seq")).alias("open_seq"))
 
 
-class UpsertSink:
-    """``foreachBatch`` body: merge the batch into the touched months only.
+class MonthlyTable:
+    """A candle table partitioned by ``trade_month`` that a stream merges
+    batches into.
 
-    The merged months are staged under the batch id, then swapped in with a
-    dynamic partition overwrite. Replaying a batch merges polls that are
-    already applied, which changes nothing.
+    Only the months a batch touches are read and rewritten: the merged
+    months are staged under the batch id, then swapped in with a dynamic
+    partition overwrite. Merges ignore polls that are not newer than a row's
+    last applied poll, so replaying a batch changes nothing.
     """
 
-    def __init__(self, lake: Lake, stored: DataFrame):
+    def __init__(self, lake: Lake, name: str, stored: DataFrame, extra: dict | None = None):
         self.lake = lake
+        self.name = name
         self.stored = stored
-        self.table = lake.path("stream/candles")
+        self.extra = extra or {}
+        self.path = lake.path(name)
 
-    def ensure_table(self) -> None:
-        if not self.lake.exists("stream/candles"):
+    def ensure(self) -> None:
+        if not self.lake.exists(self.name):
             start = _with_month(self.stored.select(
-                *STORED_COLUMNS, F.lit(None).cast("timestamp").alias("open_polled_at"),
-                F.lit(None).cast("bigint").alias("open_seq")))
-            start.write.mode("overwrite").partitionBy("trade_month").parquet(self.table)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.ensure_table()
-        spark = batch.sparkSession
-        snaps = _with_month(batch)
+                *STORED_COLUMNS, *[col.alias(n) for n, col in self.extra.items()]))
+            start.write.mode("overwrite").partitionBy("trade_month").parquet(self.path)
+
+    def current(self) -> DataFrame:
+        self.ensure()
+        return self.lake.spark.read.parquet(self.path)
+
+    def merge(self, snapshots: DataFrame, batch_id: int, merge_fn) -> None:
+        # Batches that only fire state timeouts carry no snapshots.
+        if snapshots.isEmpty():
+            return
+        spark = self.lake.spark
+        snaps = _with_month(snapshots)
         months = snaps.select("trade_month").distinct()
-        current = spark.read.parquet(self.table).join(months, "trade_month", "left_semi")
-        merged = _with_month(merge_polls(current.drop("trade_month"), snaps.drop("trade_month")))
-        staged = self.lake.path(f"stream/candles_staged/batch_id={batch_id:010d}")
+        touched = self.current().join(months, "trade_month", "left_semi")
+        merged = _with_month(merge_fn(touched.drop("trade_month"), snaps.drop("trade_month")))
+        staged = self.lake.path(f"{self.name}_staged/batch_id={batch_id:010d}")
         merged.write.mode("overwrite").partitionBy("trade_month").parquet(staged)
         (spark.read.parquet(staged).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("trade_month").parquet(self.table))
+         .partitionBy("trade_month").parquet(self.path))
+
+
+class UpsertSink:
+    """``foreachBatch`` body: merge the batch's snapshots into the streamed
+    candle table (see ``MonthlyTable``)."""
+
+    def __init__(self, lake: Lake, stored: DataFrame):
+        self.table = MonthlyTable(lake, "stream/candles", stored, {
+            "open_polled_at": F.lit(None).cast("timestamp"),
+            "open_seq": F.lit(None).cast("bigint")})
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.merge(batch, batch_id, merge_polls)
 
 
 def run_upsert(spark: SparkSession, source: str, stored: DataFrame, lake: Lake,
@@ -413,11 +440,6 @@ def run_upsert(spark: SparkSession, source: str, stored: DataFrame, lake: Lake,
     snaps = (ingest.classify_polls(polls).where(F.col("class") == C.OK)
              .select(*SNAPSHOT_COLUMNS))
     sink = UpsertSink(lake, stored)
-    sink.ensure_table()
+    sink.table.ensure()
     _run(snaps.writeStream.foreachBatch(sink), lake.path("stream/_checkpoints/upsert"))
-    return spark.read.parquet(sink.table).select(*STORED_COLUMNS)
-
-
-def stream_lake(spark: SparkSession, data_dir: str) -> Lake:
-    return Lake.for_input(spark, data_dir)
-
+    return sink.table.current().select(*STORED_COLUMNS)
