@@ -51,15 +51,6 @@ def alert_id(symbol: Column, polled_at: Column, seq: Column, alert_type: Column)
                               seq.cast("string"), alert_type), 256)
 
 
-def alerting_symbols_only(alerts: DataFrame, states: DataFrame, stored: DataFrame
-                          ) -> tuple[DataFrame, DataFrame]:
-    """Restrict the applied snapshots and the stored table to the symbols
-    that alerted: context and charts never look at other symbols."""
-    symbols = alerts.select("symbol").distinct()
-    return (states.join(symbols, "symbol", "left_semi"),
-            stored.join(symbols, "symbol", "left_semi"))
-
-
 def day_index(states: DataFrame, stored: DataFrame, order=POLL_ORDER) -> DataFrame:
     """One row per symbol-day in the stored table or the applied snapshots."""
     key = order_key(order)
@@ -355,7 +346,6 @@ def period_context(alerts: DataFrame, states: DataFrame, stored: DataFrame,
     """Per alerting poll, ``high_N``/``low_N`` of the table just before it.
     Polls with a shared history use their group's extremes; the rest probe
     their own trailing range."""
-    states, stored = alerting_symbols_only(alerts, states, stored)
     index = day_index(states, stored, order)
     polls = poll_alerts(alerts, index, order)
     days = max(horizons)
@@ -410,7 +400,6 @@ def outbox_kind(alerts: DataFrame, states: DataFrame, stored: DataFrame,
     symbol in the trailing ``days`` range (a chart can be drawn), else
     ``text``. The alert's own day is always in that table, so only polls
     whose day lies outside the range need the full lookup."""
-    states, stored = alerting_symbols_only(alerts, states, stored)
     index = day_index(states, stored, order)
     polls = poll_alerts(alerts, index, order)
     own_ok = F.col("trade_date") >= F.date_sub("as_of", days)
@@ -432,7 +421,6 @@ def alert_chart_series(alerts: DataFrame, states: DataFrame, stored: DataFrame,
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER
                        ) -> DataFrame:
     """The chart series of each alert, from the table before it."""
-    states, stored = alerting_symbols_only(alerts, states, stored)
     index = day_index(states, stored, order)
     polls = poll_alerts(alerts, index, order)
     shared, other = split_shared(polls, index, series.CHART_DAYS)

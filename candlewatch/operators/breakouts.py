@@ -63,13 +63,14 @@ def replay_states(snapshots: DataFrame, stored: DataFrame,
     ``prev`` is the previous kept snapshot of the day as a struct; ``prev_*``
     columns give the state (previous snapshot, else the stored row, else null).
     """
-    kept = kept_snapshots(snapshots, stored)
+    # Copies collapse first, with a map-side combine, so a response landed
+    # many times never piles up in one window partition.
+    kept = kept_snapshots(snapshots.dropDuplicates(["seq"]), stored)
     value = F.struct("seq", "polled_at", "open_price", "high_price", "low_price",
                      "close_price", "volume")
     states = previous_value(kept, DAY, ["polled_at", "seq"], value,
                             time_bucket(F.col("polled_at"), bucket_seconds), "prev")
-    # Exact copies sort next to each other; a row whose predecessor has the
-    # same seq is a copy and is dropped.
+    # Guard: a copy that slipped through would follow its original directly.
     states = states.where(F.col("prev").isNull() | (F.col("prev.seq") != F.col("seq")))
     has_prev = F.col("prev").isNotNull()
     return states.select(

@@ -189,9 +189,11 @@ def history_candidates(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     Returns ``(elements, classes, scan)``: parsed element rows (copies not yet
     collapsed), distinct page classes and the per-fetch scan outcome.
     """
-    # One shuffle by fetch serves every consumer (page classes, the scan and
-    # the kept candles), so the bodies are parsed once.
-    elements = page_elements(pages).repartition("fetch_id")
+    # Copies collapse first (map-side combine); then one shuffle by fetch
+    # serves every consumer (page classes, the scan and the kept candles), so
+    # the bodies are parsed once.
+    elements = (page_elements(pages).dropDuplicates(["fetch_id", "page_no", "position"])
+                .repartition("fetch_id"))
     classes = page_classes(elements)
     return elements, classes, fetch_scan(classes)
 

@@ -5,8 +5,8 @@ value from the rows before (or after) it in its group, e.g. the previous poll
 of the same symbol-day. A plain window ``PARTITION BY group`` puts a whole
 group into one task, and one hot symbol can hold a large share of all polls.
 
-Here each group is split into ordered buckets (by default one hour of poll
-time). A window over ``(group, bucket)`` answers inside the bucket; the rows
+Here each group is split into ordered buckets (by default ten minutes of
+poll time). A window over ``(group, bucket)`` answers inside the bucket; the rows
 of earlier (or later) buckets are summarised as one row per group and bucket,
 combined across buckets with a window over that small summary, and joined
 back on the same ``(group, bucket)`` keys, so the large side is shuffled once.
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 600
 
 
 def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:

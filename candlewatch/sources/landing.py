@@ -29,31 +29,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def spread_by_id(spark: SparkSession, df: DataFrame, ids: list[str]) -> DataFrame:
-    """Hash-partition a landing scan by its response id when the scan gives
-    fewer partitions than the cluster can run at once.
+def spread_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a landing scan over the cluster's cores when it gives fewer
+    partitions than the cluster can run at once.
 
     Parsing response bodies is CPU work; a landing table with few large
-    files would otherwise parse on a few cores. Hashing by the id is
-    deterministic on retry and puts copies of a response in one partition,
-    so later de-duplication by id needs no further shuffle. Large inputs
-    with many files are left as scanned.
+    files would otherwise parse on a few cores. Rows are dealt round-robin
+    (Spark sorts before dealing, so a retried task gets the same rows), which
+    also splits a response landed many times, where hashing its id would not.
+    Large inputs with many files are left as scanned.
     """
     parallelism = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, *ids)
+        return df.repartition(parallelism)
     return df
 
 
 def quote_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed poll responses: one row per landing, copies share ``seq``."""
-    return spread_by_id(spark, read_table(spark, data_dir, "quote_polls"), ["seq"])
+    return spread_scan(spark, read_table(spark, data_dir, "quote_polls"))
 
 
 def history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed history pages: copies share ``(fetch_id, page_no)``."""
-    return spread_by_id(spark, read_table(spark, data_dir, "history_pages"),
-                        ["fetch_id", "page_no"])
+    return spread_scan(spark, read_table(spark, data_dir, "history_pages"))
 
 
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
