@@ -70,14 +70,27 @@ class Words:
         """Hashes of the n-grams that start at each word, and whether the
         n-gram ends within the same text."""
         count = len(self.hashes)
-        grams = np.zeros(count, np.uint64)
-        for i in range(n):
-            grams[: count - i] = grams[: count - i] * _STEP + self.hashes[i:]
+        grams, done = np.zeros(count, np.uint64), 0
+        # Join runs of 1, 2, 4 ... words as the bits of n ask for.
+        run, length = self.hashes, 1
+        while length <= n:
+            if n & length:
+                later = np.zeros(count, np.uint64)
+                later[: max(count - done, 0)] = run[done:]
+                grams = grams * _power(length) + later
+                done += length
+            run = run * _power(length) + np.concatenate([run[length:], np.zeros(min(length, count), np.uint64)])
+            length *= 2
         text_end = np.repeat(self.offsets[1:], np.diff(self.offsets))
         return mix(grams), np.arange(count) + n <= text_end
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _power(n: int) -> np.uint64:
+    return np.uint64(pow(int(_STEP), n, 2**64))
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each text begins and ends."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset: texts.offset + len(texts) + 1]
@@ -87,7 +100,7 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_words(texts: pa.Array, table: np.ndarray = PLAIN) -> Words:
     """Words of each text (null counts as empty)."""
-    data, bounds = _bytes_of(texts)
+    data, bounds = text_bytes(texts)
     coded = table[data]
     inside = coded != 0
     first, last = inside.copy(), inside.copy()
@@ -121,7 +134,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
     """Row ranges (start, end) of about ``limit`` bytes of text each."""
     if not len(texts):
         return
-    _, bounds = _bytes_of(texts)
+    _, bounds = text_bytes(texts)
     start = 0
     while start < len(texts):
         end = int(np.searchsorted(bounds, bounds[start] + limit, side="right")) - 1
