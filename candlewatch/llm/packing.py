@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,8 +25,10 @@ LENGTH = 2048
 OPEN_SEQUENCES = 256
 #: Pieces that one task packs; more pieces make more tasks.
 GROUP = 50_000
-#: Words whose token ids a task remembers.
-MOST_WORDS = 400_000
+#: Words whose token ids a Python worker remembers.
+MOST_WORDS = 1_500_000
+#: Text that is encoded at a time.
+TEXT_BYTES = 3 << 20
 
 
 class WordTokenizer:
@@ -32,41 +36,61 @@ class WordTokenizer:
 
     For tokenizers that drop white space and never join what it separates, the
     ids of a text are those of its words in turn, so each distinct word is
-    encoded once.
+    encoded once. Known words are held as flat arrays, sorted by hash.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.begins = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        sizes, ids = [], [self.ids]
+        for start in range(0, len(words), 5000):
+            found = [encoding.ids for encoding in self.tokenizer.encode_batch(
+                words[start: start + 5000], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        sizes = np.array(sizes, np.int64)
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate(ids)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.begins = np.insert(self.begins, at, begins)
+        self.sizes = np.insert(self.sizes, at, sizes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
         words = split_words(texts, PLAIN)
+        if not len(words.hashes):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         distinct, first, of = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
-        new = [(h, i) for h, i in zip(distinct.tolist(), first.tolist(), strict=True)
-               if h not in self.known]
-        if new:
+        if len(self.hashes) > MOST_WORDS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        if len(new):
             raw = words.data.tobytes()
-            found = self.tokenizer.encode_batch(
-                [raw[words.starts[i]: words.ends[i]].decode() for _, i in new],
-                add_special_tokens=False)
-            for (h, _), encoding in zip(new, found, strict=True):
-                self.known[h] = np.array(encoding.ids, np.uint32)
-        if not len(distinct):
-            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        parts = [self.known[h] for h in distinct.tolist()]
-        sizes = np.array([len(p) for p in parts])
-        begins, flat = np.cumsum(sizes) - sizes, np.concatenate(parts)
-        lengths = sizes[of]
+            self._learn(distinct[new], [raw[words.starts[i]: words.ends[i]].decode()
+                                        for i in first[new].tolist()])
+        at = np.searchsorted(self.hashes, distinct)[of]
+        lengths = self.sizes[at]
         ends = np.cumsum(lengths)
-        ids = flat[np.arange(ends[-1]) + np.repeat(begins[of] - (ends - lengths), lengths)]
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.begins[at] - (ends - lengths), lengths)]
         return ids, np.diff(np.concatenate([[0], ends])[words.offsets])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker, so later tasks know the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+    return WordTokenizer(path)
+
+
 def pack(lengths: np.ndarray, length: int = LENGTH, most_open: int = OPEN_SEQUENCES
          ) -> tuple[np.ndarray, np.ndarray]:
     """Sequence and offset of each piece, in the order given."""
@@ -116,8 +140,8 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: i
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def cut(batches):
-        words = WordTokenizer(path)
-        for batch in table_slices(batches):
+        words = _tokenizer(path)
+        for batch in table_slices(batches, limit=TEXT_BYTES):
             ids, sizes = words.encode(batch.column("text"))
             ends = np.cumsum(sizes)
             rows = []

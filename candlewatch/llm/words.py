@@ -143,11 +143,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         start = end
 
 
-def table_slices(batches: Iterator[pa.RecordBatch], column: str = "text"
-                 ) -> Iterator[pa.RecordBatch]:
+def table_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches again, cut so that each holds a few MB of text."""
     for batch in batches:
-        for start, end in slices(batch.column(column)):
+        for start, end in slices(batch.column(column), limit):
             yield batch.slice(start, end - start)
 
 
