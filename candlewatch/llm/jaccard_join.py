@@ -10,11 +10,10 @@ result is exact.
 * The first order puts shingles that very many documents share last, the rest
   by hash. It drives an equi-join on shingles; the other orders are hash
   orders that filter the joined pairs.
-* A shingle list of up to ``SHORT_LIST`` documents is paired within itself. In a
-  longer list every document is first paired with the smallest one only. What
-  that leaves unconnected is then paired across the components found so far,
-  so a large group of near copies costs rows in proportion to its size, and no
-  link between different components is missed.
+* Of the documents that share a shingle, each is first paired with the smallest
+  one only. What that leaves unconnected is then paired across the components
+  found so far. So a large group of near copies costs rows in proportion to its
+  size, and no link between different components is missed.
 """
 
 from __future__ import annotations
@@ -30,12 +29,12 @@ from .components import connected_components
 from .words import LOWER, as_lists, reorder, sequence_hash, split_words, table_slices
 from .work import keep
 
-SHORT_LIST = 24
 #: Orders besides the first, as seeds of hash orders.
 MORE_ORDERS = (1, 2)
 #: Shingles in at least this share of all documents go last in the first order.
 #: With n shingles a document on average there are at most n / share of them.
 COMMON_SHARE = 0.0005
+LEAST_COMMON = 25
 MOST_COMMON = 1_000_000
 
 
@@ -79,7 +78,7 @@ def _common_shingles(documents: DataFrame, width: int) -> np.ndarray:
     total = documents.count()
     common = (documents.select("text").mapInArrow(count, "shingle long, seen long")
               .groupBy("shingle").agg(F.sum("seen").alias("seen"))
-              .where(F.col("seen") >= max(SHORT_LIST, total * COMMON_SHARE))
+              .where(F.col("seen") >= max(LEAST_COMMON, total * COMMON_SHARE))
               .orderBy(F.desc("seen")).limit(MOST_COMMON).select("shingle"))
     return np.sort(common.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
@@ -185,37 +184,28 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
 
     listed = prefixes.select("doc_id", "n_shingles", F.explode("first").alias("shingle"))
     lists = listed.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("low")).where("n > 1")
+        F.count("*").alias("n"), F.min("doc_id").alias("low")).where("n > 1").drop("n")
     listed = keep(listed.join(lists, "shingle"), "shingle-lists")
-
-    left = listed.select("shingle", F.col("doc_id").alias("a"), F.col("n_shingles").alias("a_size"))
-    right = listed.select("shingle", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_size"),
-                          "n")
-    within = (right.where(F.col("n") <= SHORT_LIST).join(left, "shingle")
-              .where("a < b").where(_sized("a_size", "b_size", percent)))
-    with_low = listed.where((F.col("n") > SHORT_LIST) & (F.col("low") < F.col("doc_id")))
-    pairs = keep(within.select("a", "b").unionByName(
-        with_low.select(F.col("low").alias("a"), F.col("doc_id").alias("b"))).distinct(), "pairs")
-    links = keep(_verified(pairs, prefixes, documents, width, percent), "similar")
+    tried = keep(listed.where("low < doc_id").select(
+        F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
+    links = keep(_verified(tried, prefixes, documents, width, percent), "similar")
     found = connected_components(links)
-
-    long = listed.where(F.col("n") > SHORT_LIST).join(
-        found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "shingle", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    parts = long.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    placed = listed.drop("low").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    parts = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("shingle").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"),
         F.count("*").alias("parts")).where("parts > 1")
-    long = keep(long.join(largest, "shingle"), "long-lists")
-    outside = long.where("component <> largest").select(
+    split = keep(placed.join(largest, "shingle"), "split-lists")
+    outside = split.where("component <> largest").select(
         "shingle", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_size"),
         F.col("component").alias("b_component"))
-    across = (long.select("shingle", F.col("doc_id").alias("a"), F.col("n_shingles").alias("a_size"),
-                          "component")
+    across = (split.select("shingle", F.col("doc_id").alias("a"), F.col("n_shingles").alias("a_size"),
+                           "component")
               .join(outside, "shingle").where("component <> b_component")
               .where(_sized("a_size", "b_size", percent))
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    across = keep(across.join(pairs, ["a", "b"], "left_anti"), "pairs-across")
+    across = keep(across.join(tried, ["a", "b"], "left_anti"), "pairs-across")
     if not across.isEmpty():
         more = keep(_verified(across, prefixes, documents, width, percent), "similar-across")
         if not more.isEmpty():
