@@ -61,8 +61,10 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def codewords(n: int) -> np.ndarray:
     """One row of -1 and 1 per class: all splits in two for a few classes, else
     random splits, about ten times log2(n)."""
+    if n < 2:
+        return np.zeros((n, 0))
     if n <= EXHAUSTIVE:
-        splits = [(1, *rest) for rest in product((1, -1), repeat=max(n - 1, 0)) if -1 in rest]
+        splits = [(1, *rest) for rest in product((1, -1), repeat=n - 1) if -1 in rest]
         return np.array(splits, float).T.reshape(n, -1)
     rng, bits = np.random.default_rng(n), int(np.ceil(10 * np.log2(n)))
     draws = [rng.choice([-1.0, 1.0], (n, bits)) for _ in range(50)]
