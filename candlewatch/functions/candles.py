@@ -39,17 +39,14 @@ _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT; null when it is null or not valid JSON.
 
-    A document must also end where its outer bracket closes, so text trailing
-    a complete array or object counts as invalid JSON.
+    The parser stops after the first value, so the body is read once as the only
+    entry of an array and once of an object: text after the value, or a second
+    value, breaks at least one of them.
     """
-    variant = F.try_parse_json(body)
-    stripped = F.btrim(body, F.lit(" \t\r\n"))
-    first = F.substring(stripped, 1, 1)
-    last = F.substring(stripped, -1, 1)
-    closed = (F.when(first == "[", last == "]")
-              .when(first == "{", last == "}")
-              .otherwise(F.lit(True)))
-    return F.when(closed, variant)
+    entries = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).try_cast("array<variant>")
+    fields = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}"))).try_cast("map<string,variant>")
+    whole = F.filter(F.array(entries), lambda e: (F.size(e) == 1) & (F.size(fields) == 1))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def body_array(variant: Column) -> Column:

@@ -73,7 +73,7 @@ def _replay(spark: SparkSession, data_dir: str) -> tuple[Inputs, Lake, DataFrame
     so the poll log is parsed and replayed once per job."""
     inp = Inputs(spark, data_dir)
     lake = _lake(spark, data_dir)
-    states = lake.overwrite(inp.states, "replay_states")
+    states = lake.work_table(inp.states, "replay-states")
     return inp, lake, states, breakouts.fired_alerts(states)
 
 
@@ -98,7 +98,7 @@ def alert_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, data_dir: str):
     inp, lake, states, fired = _replay(spark, data_dir)
-    enriched = lake.overwrite(A.enrich(fired, states, inp.stored), "alerts")
+    enriched = lake.work_table(A.enrich(fired, states, inp.stored), "alerts")
     return inp, lake, states, fired, enriched
 
 

@@ -25,7 +25,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+#: Responses may repeat a field; the last value counts.
+REPEATED_FIELDS = ("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    spark.conf.set(*REPEATED_FIELDS)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -68,6 +73,7 @@ def watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quote_polls(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                        ) -> DataFrame:
     """Landed poll responses as a stream of Parquet files with the declared schema."""
+    spark.conf.set(*REPEATED_FIELDS)
     reader = spark.readStream.schema(schemas.QUOTE_POLLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -9,7 +9,6 @@ resumes from its checkpoint: nothing is lost or repeated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewatch.operators import series
 from candlewatch.plans.lake import Lake
@@ -50,20 +49,17 @@ def stream_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakout alerts raised as polls arrive, with state per symbol-day."""
     alerts = P.read_table(_breakouts(spark, data_dir), "stream/alerts")
     if alerts is None:
-        return spark.createDataFrame([], P.STEP_SCHEMA).select(
-            "seq", F.lit("HIGH").alias("alert_type"), "symbol", "trade_date", "polled_at",
-            F.col("close_price").alias("price"), "prev_high", "prev_low")
+        return spark.createDataFrame([], P.ALERT_SCHEMA)
     return alerts.select(*ALERT_COLUMNS)
 
 
 def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed alert with its message in the delivery outbox, once."""
-    lake = _breakouts(spark, data_dir)
-    if not lake.exists("stream/outbox"):
+    outbox = P.read_table(_breakouts(spark, data_dir), "stream/outbox")
+    if outbox is None:
         return spark.createDataFrame([], "alert_id string, seq bigint, alert_type string, "
                                          "symbol string, kind string, message string")
-    return lake.read("stream/outbox").select("alert_id", "seq", "alert_type", "symbol", "kind",
-                                             "message")
+    return outbox.select("alert_id", "seq", "alert_type", "symbol", "kind", "message")
 
 
 def stream_alert_charts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,40 +6,33 @@ id with overwrite: Spark replays an unfinished batch with the same id and the
 same input after a restart, so each batch lands exactly once. Results are
 read from those folders.
 
-* Copies of a landing share ``seq`` and ``landed_at``; they are dropped with
-  ``dropDuplicatesWithinWatermark`` on a ``landed_at`` watermark, which keeps
-  the de-duplication state bounded.
-* Breakout state lives per ``(symbol, trade_date)`` in
-  ``applyInPandasWithState``: the high, low and poll key of the last applied
-  snapshot, seeded from the stored row by a stream-static join, and expired
-  by an event-time timeout once the day is over.
-* The candle table is partitioned by month; each batch merges only the
-  months it touches (staged, then dynamic partition overwrite).
+* Copies of a landing share ``seq`` and ``landed_at``, so a batch is compared with
+  what earlier batches saved for its own span of landing times. Nothing is too
+  late to count, and no state is kept besides the saved tables.
+* The candle tables are versioned: batch N reads what batch N-1 left and writes the
+  months it touches into a folder of its own. A repeated batch therefore sees the
+  same table again, and one that stopped halfway leaves nothing that is read.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import posixpath
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from candlewatch.functions import candles as C
-from candlewatch.functions.clocks import kst_date
+from candlewatch.functions.clocks import kst_date, poll_key
 from candlewatch.operators import alerts as A
 from candlewatch.operators import breakouts, feed, ingest, store
+from candlewatch.operators.ordered import running_value, time_bucket
 from candlewatch.plans.lake import Lake, list_names
 from candlewatch.sources import landing
 from candlewatch.sources.schemas import ALERT_COLUMNS, SNAPSHOT_COLUMNS, STORED_COLUMNS
 
-DEDUPE_DELAY = "6 hours"
-STATE_GRACE = dt.timedelta(days=1)
-KST = dt.timedelta(hours=9)
+#: Landing files that one batch takes at most.
+FILES_PER_BATCH = 200
 
 
 def source_path(spark: SparkSession, path: str) -> str:
@@ -57,20 +50,12 @@ def source_path(spark: SparkSession, path: str) -> str:
 
 def poll_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
-    return landing.stream_quote_polls(spark, source_path(spark, path), max_files_per_trigger)
+    return landing.stream_quote_polls(spark, source_path(spark, path),
+                                      max_files_per_trigger or FILES_PER_BATCH)
 
 
-def classified_stream(polls: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Every distinct poll landing of the stream with its class and fields."""
-    return (ingest.classify_polls(polls)
-            .withWatermark("landed_at", delay)
-            .dropDuplicatesWithinWatermark(["seq"]))
-
-
-def _batch_writer(lake: Lake, table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(lake.path(f"{table}/batch_id={batch_id:010d}"))
-    return write
+def _batch_folder(table: str, batch_id: int) -> str:
+    return f"{table}/batch_id={batch_id:010d}"
 
 
 def _read_batches(lake: Lake, table: str, schema: T.StructType) -> DataFrame:
@@ -104,28 +89,41 @@ ERROR_SCHEMA = T.StructType([
 ])
 
 
-def run_snapshots(spark: SparkSession, source: str, lake: Lake,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream valid snapshots into ``stream/snapshots``; failed polls into
-    ``stream/errors``. Returns the snapshot table."""
-    classified = classified_stream(poll_stream(spark, source, max_files_per_trigger))
+POLL_SCHEMA = T.StructType([*SNAPSHOT_SCHEMA.fields, T.StructField("class", T.StringType())])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _batch_writer(lake, "stream/snapshots")(
-            batch.where(F.col("class") == C.OK).select(*SNAPSHOT_COLUMNS), batch_id)
-        _batch_writer(lake, "stream/errors")(
-            batch.where(F.col("class") != C.OK).select(
-                F.col("seq").alias("response_id"), "symbol", F.col("class").alias("reason"),
-                F.col("polled_at").alias("failed_at")), batch_id)
-        batch.unpersist()
 
-    _run(classified.writeStream.foreachBatch(write), lake.path("stream/_checkpoints/snapshots"))
-    return _read_batches(lake, "stream/snapshots", SNAPSHOT_SCHEMA)
+def _save_new_polls(lake: Lake, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Save the batch's polls that no earlier batch saved, once each, and
+    return them. Only what landed in the same span of time is looked at."""
+    columns = POLL_SCHEMA.fieldNames()
+    polls = lake.work_table(batch.select(*columns).dropDuplicates(["seq"]), table)
+    span = polls.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last")).head()
+    if batch_id and span["first"] is not None:
+        with_batch = T.StructType([*POLL_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+        saved = _read_batches(lake, table, with_batch).where(
+            (F.col("batch_id") < batch_id)
+            & F.col("landed_at").between(F.lit(span["first"]), F.lit(span["last"])))
+        polls = polls.join(saved.select("seq"), "seq", "left_anti").select(*columns)
+    return lake.overwrite(polls, _batch_folder(table, batch_id))
+
+
+def run_snapshots(spark: SparkSession, source: str, lake: Lake,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream every distinct poll with its class into ``stream/polls``;
+    returns the valid ones as snapshots."""
+    classified = ingest.classify_polls(poll_stream(spark, source, max_files_per_trigger))
+    _run(classified.writeStream.foreachBatch(
+        lambda batch, batch_id: _save_new_polls(lake, "stream/polls", batch, batch_id) and None),
+        lake.path("stream/_checkpoints/polls"))
+    return _read_batches(lake, "stream/polls", POLL_SCHEMA).where(
+        F.col("class") == C.OK).select(*SNAPSHOT_COLUMNS)
 
 
 def read_stream_errors(lake: Lake) -> DataFrame:
-    return _read_batches(lake, "stream/errors", ERROR_SCHEMA)
+    """The failed polls that ``run_snapshots`` saved, as dead letters."""
+    return _read_batches(lake, "stream/polls", POLL_SCHEMA).where(F.col("class") != C.OK).select(
+        F.col("seq").alias("response_id"), "symbol", F.col("class").alias("reason"),
+        F.col("polled_at").alias("failed_at"))
 
 
 HEALTH_SCHEMA = T.StructType([
@@ -137,141 +135,53 @@ HEALTH_SCHEMA = T.StructType([
 
 def run_feed_health(spark: SparkSession, source: str, lake: Lake,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running outcome counts per symbol and Korean poll day. Each batch
-    writes the groups it changed (update mode); the table is the latest
-    version of every group."""
-    classified = classified_stream(poll_stream(spark, source, max_files_per_trigger))
-    counts = feed.health_counts(classified.withColumn("poll_day", kst_date(F.col("polled_at"))),
-                                ["symbol", "poll_day"])
-    _run(counts.writeStream.outputMode("update").foreachBatch(
-        _batch_writer(lake, "stream/health_updates")),
-        lake.path("stream/_checkpoints/health"))
+    """Outcome counts per symbol and Korean poll day. Each batch saves the
+    counts of its own new polls; the table is their sum."""
+    classified = ingest.classify_polls(poll_stream(spark, source, max_files_per_trigger))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        polls = _save_new_polls(lake, "stream/health_polls", batch, batch_id)
+        lake.overwrite(feed.health_counts(
+            polls.withColumn("poll_day", kst_date(F.col("polled_at"))), ["symbol", "poll_day"]),
+            _batch_folder("stream/health_counts", batch_id))
+
+    _run(classified.writeStream.foreachBatch(write), lake.path("stream/_checkpoints/health"))
     return read_feed_health(lake)
 
 
 def read_feed_health(lake: Lake) -> DataFrame:
-    """The latest counts of every group over all batches."""
-    with_batch = T.StructType([*HEALTH_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    updates = _read_batches(lake, "stream/health_updates", with_batch)
-    counts = HEALTH_SCHEMA.fieldNames()[2:]
-    latest = updates.groupBy("symbol", "poll_day").agg(
-        F.max_by(F.struct(*counts), "batch_id").alias("_v"))
-    return latest.select("symbol", "poll_day", *[F.col(f"_v.{c}").alias(c) for c in counts])
+    """The counts of every group over all batches."""
+    return _read_batches(lake, "stream/health_counts", HEALTH_SCHEMA).groupBy(
+        "symbol", "poll_day").agg(*[F.sum(c).alias(c) for c in HEALTH_SCHEMA.fieldNames()[2:]])
 
 
 # Breakouts ---------------------------------------------------------------
 
-BREAKOUT_INPUT_COLUMNS = [*SNAPSHOT_COLUMNS, "stored_exists", "stored_high", "stored_low",
-                          "stored_polled_at", "stored_seq"]
-
-STEP_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("symbol", T.StringType()),
-    T.StructField("trade_date", T.DateType()), T.StructField("polled_at", T.TimestampType()),
-    T.StructField("landed_at", T.TimestampType()),
-    *[T.StructField(c, T.DoubleType()) for c in
-      ("open_price", "high_price", "low_price", "close_price", "volume")],
-    T.StructField("applied", T.BooleanType()),
-    T.StructField("has_state", T.BooleanType()),
-    T.StructField("prev_high", T.DoubleType()), T.StructField("prev_low", T.DoubleType()),
-    T.StructField("prev_close", T.DoubleType()), T.StructField("prev_volume", T.DoubleType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
-    T.StructField("close", T.DoubleType()), T.StructField("volume", T.DoubleType()),
-    T.StructField("polled_at", T.TimestampType()), T.StructField("seq", T.LongType()),
+ALERT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("alert_type", T.StringType()),
+    T.StructField("symbol", T.StringType()), T.StructField("trade_date", T.DateType()),
+    T.StructField("polled_at", T.TimestampType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("price", "prev_high", "prev_low")],
 ])
 
-_STEP_COLUMNS = [f.name for f in STEP_SCHEMA.fields]
 
-
-def _timeout_ms(trade_date: dt.date) -> int:
-    """End of the Korean trading day plus a grace period, in epoch millis."""
-    day_end_utc = dt.datetime.combine(trade_date + dt.timedelta(days=1), dt.time(),
-                                      tzinfo=dt.timezone.utc) - KST
-    return int((day_end_utc + STATE_GRACE).timestamp() * 1000)
-
-
-def breakout_steps(key, frames, state):
-    """Per symbol-day group: apply the batch's snapshots in arrival order
-    (``landed_at``, ``seq``) to the carried state and report each one.
-
-    A snapshot whose poll key is not newer than the last applied one is
-    skipped (late or a copy). With a state, HIGH fires when the price is
-    above its high and LOW when below its low; then the snapshot becomes the
-    state.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["landed_at", "seq"], kind="stable")
-    if state.exists:
-        high, low, close, volume, last_at, last_seq = state.get
-        has = True
-    else:
-        first = pdf.iloc[0]
-        has = bool(first["stored_exists"]) if pd.notna(first["stored_exists"]) else False
-        high = first["stored_high"] if has else None
-        low = first["stored_low"] if has else None
-        close = volume = None
-        last_at = first["stored_polled_at"] if has and pd.notna(first["stored_polled_at"]) else None
-        last_seq = int(first["stored_seq"]) if has and pd.notna(first["stored_seq"]) else None
-    out = []
-    for row in pdf.itertuples(index=False):
-        seq = int(row.seq)
-        polled = pd.Timestamp(row.polled_at)
-        if last_at is not None:
-            last_ts = pd.Timestamp(last_at)
-            if (polled, seq) <= (last_ts, last_seq if last_seq is not None else -(2 ** 63)):
-                out.append((seq, row.symbol, row.trade_date, row.polled_at, row.landed_at,
-                            row.open_price, row.high_price, row.low_price, row.close_price,
-                            row.volume, False, has, high, low, close, volume))
-                continue
-        out.append((seq, row.symbol, row.trade_date, row.polled_at, row.landed_at,
-                    row.open_price, row.high_price, row.low_price, row.close_price, row.volume,
-                    True, has, high, low, close, volume))
-        high, low, close, volume = row.high_price, row.low_price, row.close_price, row.volume
-        last_at, last_seq, has = row.polled_at, seq, True
-    state.update((high, low, close, volume, pd.Timestamp(last_at).to_pydatetime()
-                  if last_at is not None else None, last_seq))
-    trade_date = pdf.iloc[0]["trade_date"]
-    state.setTimeoutTimestamp(_timeout_ms(trade_date))
-    yield pd.DataFrame(out, columns=_STEP_COLUMNS)
-
-
-# The per-group function runs in Python workers, which need not have this
-# package installed: ship this module's functions with the job.
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
-
-
-def breakout_stream(spark: SparkSession, source: str, stored: DataFrame,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each valid streamed snapshot with whether it was applied and the state
-    it was compared with."""
-    polls = poll_stream(spark, source, max_files_per_trigger)
-    snaps = (ingest.classify_polls(polls).where(F.col("class") == C.OK)
-             .select(*SNAPSHOT_COLUMNS)
-             .withWatermark("landed_at", DEDUPE_DELAY))
-    seeds = stored.select(
-        "symbol", "trade_date", F.lit(True).alias("stored_exists"),
-        F.col("high_price").alias("stored_high"), F.col("low_price").alias("stored_low"),
-        F.col("last_polled_at").alias("stored_polled_at"), F.col("last_seq").alias("stored_seq"))
-    seeded = snaps.join(seeds, ["symbol", "trade_date"], "left").select(*BREAKOUT_INPUT_COLUMNS)
-    return seeded.groupBy("symbol", "trade_date").applyInPandasWithState(
-        breakout_steps, STEP_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+def newest_on_arrival(snapshots: DataFrame) -> DataFrame:
+    """Snapshots whose poll is newer than all that landed before it, per
+    symbol-day; the others arrive too late to change anything."""
+    day = ["symbol", "trade_date"]
+    key = poll_key(F.col("polled_at"), F.col("seq"))
+    seen = running_value(snapshots, day, ["landed_at", "seq"], key,
+                         time_bucket(F.col("landed_at")), "_newest", kind="max")
+    return seen.where(F.col("_newest").isNull() | (key > F.col("_newest"))).drop("_newest")
 
 
 class BreakoutSink:
     """``foreachBatch`` body of the breakout stream.
 
-    Per batch, in this order: the alerts, their enriched outbox rows and
-    chart series are written from the table as the stream left it before the
-    batch (plus the batch's earlier applied snapshots, by arrival), then the
-    applied snapshots are merged into that table, month by month.
+    The batch's snapshots are replayed on the candle table as the batch before
+    left it, in the order they landed. Alerts, their outbox rows and chart series
+    go into one folder per batch, and the applied snapshots into the next
+    version of the table.
     """
 
     def __init__(self, lake: Lake, stored: DataFrame):
@@ -280,28 +190,35 @@ class BreakoutSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lake = self.lake
-        steps = lake.overwrite(batch, f"stream/steps/batch_id={batch_id:010d}")
-        applied = steps.where(F.col("applied"))
+        snapshots = lake.work_table(batch.dropDuplicates(["seq"]), "stream-batch")
+        table = self.table.before(batch_id).select(*STORED_COLUMNS)
+        applied = lake.overwrite(breakouts.replay_states(newest_on_arrival(snapshots), table),
+                                 _batch_folder("stream/steps", batch_id))
         fired = breakouts.fired_alerts(applied)
-        lake.overwrite(fired.select(*ALERT_COLUMNS), f"stream/alerts/batch_id={batch_id:010d}")
-        table = self.table.current().select(*STORED_COLUMNS)
+        alerts = lake.overwrite(fired.select(*ALERT_COLUMNS), _batch_folder("stream/alerts", batch_id))
+        if not alerts.isEmpty():
+            self._enrich(fired, applied, table, batch_id)
+        self.table.merge(applied.select(*SNAPSHOT_COLUMNS), batch_id, store.upsert_candles)
+
+    def _enrich(self, fired: DataFrame, applied: DataFrame, table: DataFrame, batch_id: int) -> None:
+        lake = self.lake
         # The stream applies polls as they arrive: "before" means by landing.
         order = A.LANDING_ORDER
-        enriched = A.enrich(fired, applied, table, order=order)
-        enriched = lake.overwrite(enriched, f"stream/enriched/batch_id={batch_id:010d}")
-        charts = A.alert_chart_series(fired, applied, table, order=order)
-        lake.overwrite(charts, f"stream/charts/batch_id={batch_id:010d}")
+        enriched = lake.overwrite(A.enrich(fired, applied, table, order=order),
+                                  _batch_folder("stream/enriched", batch_id))
+        lake.overwrite(A.alert_chart_series(fired, applied, table, order=order),
+                       _batch_folder("stream/charts", batch_id))
         kinds = A.outbox_kind(fired, applied, table, order=order)
-        lake.append_new(A.outbox_rows(enriched, kinds), "stream/outbox", ["alert_id"])
-        self.table.merge(applied.select(*SNAPSHOT_COLUMNS), batch_id,
-                         lambda current, snaps: store.upsert_candles(current, snaps))
+        lake.overwrite(A.outbox_rows(enriched, kinds), _batch_folder("stream/outbox", batch_id))
 
 
 def run_breakouts(spark: SparkSession, source: str, stored: DataFrame, lake: Lake,
                   max_files_per_trigger: int | None = None) -> None:
-    steps = breakout_stream(spark, source, stored, max_files_per_trigger)
-    _run(steps.writeStream.outputMode("append").foreachBatch(BreakoutSink(lake, stored)),
-         lake.path("stream/_checkpoints/breakouts"))
+    polls = poll_stream(spark, source, max_files_per_trigger)
+    snaps = ingest.classify_polls(polls).where(F.col("class") == C.OK).select(*SNAPSHOT_COLUMNS)
+    sink = BreakoutSink(lake, stored)
+    sink.table.ensure()
+    _run(snaps.writeStream.foreachBatch(sink), lake.path("stream/_checkpoints/applied"))
 
 
 def read_table(lake: Lake, table: str) -> DataFrame | None:
@@ -379,46 +296,57 @@ def merge_polls(table: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 class MonthlyTable:
-    """A candle table partitioned by ``trade_month`` that a stream merges
-    batches into.
+    """A candle table that a stream merges batches into, month by month.
 
-    Only the months a batch touches are read and rewritten: the merged
-    months are staged under the batch id, then swapped in with a dynamic
-    partition overwrite. Merges ignore polls that are not newer than a row's
-    last applied poll, so replaying a batch changes nothing.
+    Version 0 is the starting table and batch N writes version N + 1: the months
+    it touched, in a new folder, and then an index that names the folder of each
+    month. A version counts once its index is complete.
     """
 
     def __init__(self, lake: Lake, name: str, stored: DataFrame, extra: dict | None = None):
-        self.lake = lake
-        self.name = name
-        self.stored = stored
-        self.extra = extra or {}
-        self.path = lake.path(name)
+        self.lake, self.name, self.stored, self.extra = lake, name, stored, extra or {}
+        self.start = stored.select(*STORED_COLUMNS, *[c.alias(n) for n, c in self.extra.items()])
+
+    def _write(self, table: DataFrame, version: int, months: dict[str, int]) -> None:
+        folder = f"{self.name}/v={version:010d}"
+        _with_month(table).write.mode("overwrite").partitionBy("trade_month").parquet(
+            self.lake.path(folder))
+        found = [n.partition("=")[2] for n in list_names(self.lake.spark, self.lake.path(folder))
+                 if n.startswith("trade_month=")]
+        rows = list((months | dict.fromkeys(found, version)).items())
+        self.lake.commit_version(self.lake.spark.createDataFrame(
+            rows, "trade_month string, version long").coalesce(1), f"{self.name}_index", version)
 
     def ensure(self) -> None:
-        if not self.lake.exists(self.name):
-            start = _with_month(self.stored.select(
-                *STORED_COLUMNS, *[col.alias(n) for n, col in self.extra.items()]))
-            start.write.mode("overwrite").partitionBy("trade_month").parquet(self.path)
+        if 0 not in self.lake.versions(f"{self.name}_index"):
+            self._write(self.start, 0, {})
 
-    def current(self) -> DataFrame:
+    def _months(self, last: int | None = None) -> dict[str, int]:
         self.ensure()
-        return self.lake.spark.read.parquet(self.path)
+        version = max(v for v in self.lake.versions(f"{self.name}_index") if last is None or v <= last)
+        return {r["trade_month"]: r["version"]
+                for r in self.lake.read_version(f"{self.name}_index", version).collect()}
 
-    def merge(self, snapshots: DataFrame, batch_id: int, merge_fn) -> None:
-        # Batches that only fire state timeouts carry no snapshots.
-        if snapshots.isEmpty():
-            return
+    def _read(self, months: dict[str, int]) -> DataFrame:
         spark = self.lake.spark
-        snaps = _with_month(snapshots)
-        months = snaps.select("trade_month").distinct()
-        touched = self.current().join(months, "trade_month", "left_semi")
-        merged = _with_month(merge_fn(touched.drop("trade_month"), snaps.drop("trade_month")))
-        staged = self.lake.path(f"{self.name}_staged/batch_id={batch_id:010d}")
-        merged.write.mode("overwrite").partitionBy("trade_month").parquet(staged)
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("trade_month").parquet(self.path))
+        if not months:
+            return spark.createDataFrame([], self.start.schema)
+        return spark.read.schema(self.start.schema).parquet(*[
+            self.lake.path(f"{self.name}/v={version:010d}/trade_month={month}")
+            for month, version in months.items()])
+
+    def current(self) -> DataFrame:
+        return self._read(self._months())
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as the batches before ``batch_id`` left it."""
+        return self._read(self._months(batch_id))
+
+    def merge(self, snapshots: DataFrame, batch_id: int, merge_fn) -> None:
+        months = self._months(batch_id)
+        touched = [r[0] for r in _with_month(snapshots).select("trade_month").distinct().collect()]
+        merged = merge_fn(self._read({m: v for m, v in months.items() if m in touched}), snapshots)
+        self._write(merged, batch_id + 1, months)
 
 
 class UpsertSink:
@@ -431,7 +359,8 @@ class UpsertSink:
             "open_seq": F.lit(None).cast("bigint")})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, batch_id, merge_polls)
+        snapshots = self.table.lake.work_table(batch.dropDuplicates(["seq"]), "stream-batch")
+        self.table.merge(snapshots, batch_id, merge_polls)
 
 
 def run_upsert(spark: SparkSession, source: str, stored: DataFrame, lake: Lake,
@@ -441,5 +370,5 @@ def run_upsert(spark: SparkSession, source: str, stored: DataFrame, lake: Lake,
              .select(*SNAPSHOT_COLUMNS))
     sink = UpsertSink(lake, stored)
     sink.table.ensure()
-    _run(snaps.writeStream.foreachBatch(sink), lake.path("stream/_checkpoints/upsert"))
+    _run(snaps.writeStream.foreachBatch(sink), lake.path("stream/_checkpoints/candles"))
     return sink.table.current().select(*STORED_COLUMNS)

@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from candlewatch.functions import candles as C
 from candlewatch.operators import ingest
+from candlewatch.sources import landing
 
 from . import builders as B
 
@@ -94,3 +96,14 @@ def test_newest_count_kept(spark):
     history, _ = ingest.candle_history(pages, count=4)
     assert sorted(r.trade_date.day for r in history.collect()) == [17, 18, 19, 20]
     assert history.where(F.col("symbol") != "BTC").count() == 0
+
+
+def test_only_one_whole_json_value_is_valid(spark):
+    """Made-up bodies with text around a value, several values or a repeated field."""
+    bodies = {"[{}] x]": False, "[] []": False, "5 x": False, "5": True, "1, 2": False, "": False,
+              '{"a": 1, "a": 2}': True, "[1]": True, '1} {"c": 2': False, "1] [2": False, " [] ": True,
+              "null": True, "[1": False}
+    spark.conf.set(*landing.REPEATED_FIELDS)
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r.body: r.ok for r in rows.select("body", C.parse_body(F.col("body")).isNotNull().alias("ok")).collect()}
+    assert got == bodies

@@ -3,10 +3,15 @@ and batch plans stay in the JVM with no Cartesian products."""
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
 from candlewatch.operators import ingest
 from candlewatch.plans import jobs, monitor
 from candlewatch.plans.inputs import Inputs
 from candlewatch.plans.lake import Lake
+from candlewatch.sources import landing
 
 
 def _plan(df) -> str:
@@ -53,3 +58,19 @@ def test_catch_up_equals_one_monitor_run(spark, sf0001):
                for r in monitor.catch_up_cycles(spark, sf0001,
                                                 minutes_per_commit=24 * 60).collect()}
     assert resumed == whole
+
+
+def test_catch_up_replays_polls_that_land_after_a_commit(spark, sf0001, tmp_path):
+    """Half of each week's polls are there at first, the rest at the second run."""
+    folder = str(tmp_path)
+    for table in ("history_pages", "daily_candles", "watchlists"):
+        os.symlink(os.path.join(sf0001, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
+    polls = landing.read_table(spark, sf0001, "quote_polls")
+    target = os.path.join(folder, "quote_polls.parquet")
+    early_half = F.crc32(F.col("seq").cast("string")) % 2 == 0
+    polls.where(early_half).write.parquet(target)
+    early = monitor.catch_up_cycles(spark, folder).count()
+    polls.where(~early_half).write.mode("append").parquet(target)
+    found = {(r.seq, r.alert_type, r.message) for r in monitor.catch_up_cycles(spark, folder).collect()}
+    whole = {(r.seq, r.alert_type, r.message) for r in monitor.monitor_cycle(spark, sf0001).collect()}
+    assert found == whole and len(found) != early

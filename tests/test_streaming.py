@@ -3,6 +3,8 @@ restart from the checkpoint neither loses nor repeats anything."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 import candlewatch
 from candlewatch.plans.lake import Lake
-from candlewatch.sources import landing
+from candlewatch.sources import landing, schemas
 from candlewatch.streaming import polls as P
 
 from .compare import assert_same
@@ -83,7 +85,7 @@ def test_split_batches_and_restart(spark, sf0001, split_landing, tmp_path):
     assert_same(health, con, _sql("stream_feed_health"))
     alerts = P.read_table(lake, "stream/alerts").drop("batch_id")
     assert_same(alerts, con, _sql("stream_breakouts"))
-    outbox = lake.read("stream/outbox")
+    outbox = P.read_table(lake, "stream/outbox")
     assert outbox.count() == alerts.count()
     assert outbox.select("alert_id").distinct().count() == outbox.count()
 
@@ -91,38 +93,38 @@ def test_split_batches_and_restart(spark, sf0001, split_landing, tmp_path):
     again = P.run_snapshots(spark, source, lake, max_files_per_trigger=2)
     P.run_breakouts(spark, source, stored, lake, max_files_per_trigger=2)
     assert again.count() == snaps.count()
-    assert lake.read("stream/outbox").count() == outbox.count()
-
-
-def test_breakout_steps_skip_late_and_copies():
-    import datetime as dt
-
-    import pandas as pd
-
-    class State:
-        exists = False
-        hasTimedOut = False
-
-        def update(self, value):
-            self.value = value
-
-        def setTimeoutTimestamp(self, ms):
-            self.timeout = ms
-
-    t0 = pd.Timestamp("2025-03-02 01:00:00")
-    day = dt.date(2025, 3, 2)
-
-    def row(seq, minute, landed_minute, price, high, low):
-        return {"seq": seq, "symbol": "X", "polled_at": t0 + pd.Timedelta(minutes=minute),
-                "landed_at": t0 + pd.Timedelta(minutes=landed_minute), "trade_date": day,
-                "open_price": 1.0, "high_price": high, "low_price": low, "close_price": price,
-                "volume": 1.0, "stored_exists": None, "stored_high": None, "stored_low": None,
-                "stored_polled_at": None, "stored_seq": None}
-
-    frame = pd.DataFrame([row(1, 0, 0, 10, 10, 10), row(3, 2, 2, 12, 12, 10),
-                          row(2, 1, 5, 20, 20, 10), row(3, 2, 2, 12, 12, 10)])
-    state = State()
-    out = pd.concat(list(P.breakout_steps(("X", day), iter([frame]), state)))
-    applied = out[out["applied"]]
-    assert list(applied["seq"]) == [1, 3]
-    assert float(applied.iloc[1]["prev_high"]) == 10.0
+    assert P.read_table(lake, "stream/outbox").count() == outbox.count()
+
+
+def _poll(seq: int, polled: str, landed: str, price: float, day: str = "2025-03-02") -> tuple:
+    """A made-up landing of one good response."""
+    body = json.dumps([{"candle_date_time_kst": f"{day}T00:00:00", "opening_price": 10.0,
+                        "high_price": price, "low_price": price, "trade_price": price,
+                        "candle_acc_trade_volume": 1.0}])
+    at = [dt.datetime.fromisoformat(f"2025-03-{x}") for x in (polled, landed)]
+    return seq, "X", "KRW-X", *at, 200, body
+
+
+def test_stale_and_late_polls_from_an_empty_table(spark, tmp_path):
+    """A stale date, a poll that lands 7 hours late, and a batch run again after
+    its merge, on a candle table without rows."""
+    batches = [[_poll(1, "02 01:00", "02 01:00", 10.0), _poll(2, "02 01:01", "02 01:01", 12.0)],
+               [_poll(3, "02 01:02", "02 09:00", 13.0), _poll(4, "02 09:00", "02 09:00", 5.0, "2020-01-01")],
+               [_poll(5, "02 01:03", "02 08:00", 14.0), _poll(2, "02 01:01", "02 01:01", 12.0)]]
+    source, lake = str(tmp_path / "landing"), Lake(spark, str(tmp_path / "lake"))
+    stored = spark.createDataFrame([], schemas.DAILY_CANDLES)
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.QUOTE_POLLS).coalesce(1).write.mode("append").parquet(source)
+        snapshots = P.run_snapshots(spark, source, lake)
+        health = P.run_feed_health(spark, source, lake)
+        P.run_breakouts(spark, source, stored, lake)
+    assert sorted(r.seq for r in snapshots.collect()) == [1, 2, 3, 4, 5]
+    assert sum(r.polls for r in health.collect()) == 5
+    alerts = P.read_table(lake, "stream/alerts").collect()
+    assert sorted((r.seq, r.alert_type, r.prev_high) for r in alerts) == [
+        (2, "HIGH", 10.0), (3, "HIGH", 12.0), (5, "HIGH", 13.0)]
+
+    snaps = snapshots.where("seq in (3, 4)")
+    P.BreakoutSink(lake, stored)(snaps, 1)
+    again = P.read_table(lake, "stream/alerts").collect()
+    assert sorted(map(str, again)) == sorted(map(str, alerts))
