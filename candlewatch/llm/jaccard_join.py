@@ -10,6 +10,8 @@ result is exact.
 * The first order puts shingles that very many documents share last, the rest
   by hash. It drives an equi-join on shingles; the other orders are hash
   orders that filter the joined pairs.
+* Where the first shared shingle stands in either set bounds how many can still
+  be shared; pairs that it keeps below the threshold are never made.
 * Of the documents that share a shingle, each is first paired with the smallest
   one only. What that leaves unconnected is then paired across the components
   found so far. So a large group of near copies costs rows in proportion to its
@@ -155,9 +157,11 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, documents: DataFrame, width
             .select("a", "b", "a_set", "b_set").mapInArrow(similar, "a long, b long"))
 
 
-def _sized(left: str, right: str, percent: int):
-    """Sets of such sizes can be similar enough."""
-    return ((100 * F.least(left, right)) >= percent * F.greatest(left, right))
+def _in_reach(percent: int):
+    """Sets ``a`` and ``b`` can be similar enough if the shingle that they share at
+    ``a_place`` and ``b_place`` is the first one: only what follows can be shared."""
+    most_shared = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    return (100 + percent) * most_shared >= percent * (F.col("a_size") + F.col("b_size"))
 
 
 def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -182,28 +186,28 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     prefixes = table.where("n_shingles > 0").join(
         members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
 
-    listed = prefixes.select("doc_id", "n_shingles", F.explode("first").alias("shingle"))
+    listed = prefixes.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_size"),
+                             F.posexplode("first").alias("b_place", "shingle"))
     lists = listed.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("low")).where("n > 1").drop("n")
-    listed = keep(listed.join(lists, "shingle"), "shingle-lists")
-    tried = keep(listed.where("low < doc_id").select(
-        F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
+        F.count("*").alias("n"), F.min(F.struct("b", "b_size", "b_place")).alias("low")).where("n > 1")
+    listed = keep(listed.join(lists.select(
+        "shingle", F.col("low.b").alias("a"), F.col("low.b_size").alias("a_size"),
+        F.col("low.b_place").alias("a_place")), "shingle"), "shingle-lists")
+    tried = keep(listed.where("a < b").where(_in_reach(percent)).select("a", "b").distinct(), "pairs")
     links = keep(_verified(tried, prefixes, documents, width, percent), "similar")
     found = connected_components(links)
-    placed = listed.drop("low").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    parts = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    placed = listed.select("shingle", "b", "b_size", "b_place").join(
+        found.toDF("b", "b_component"), "b", "left").withColumn(
+        "b_component", F.coalesce("b_component", "b"))
+    parts = placed.groupBy("shingle", "b_component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("shingle").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.max_by("b_component", F.struct("n", "b_component")).alias("largest"),
         F.count("*").alias("parts")).where("parts > 1")
     split = keep(placed.join(largest, "shingle"), "split-lists")
-    outside = split.where("component <> largest").select(
-        "shingle", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_size"),
-        F.col("component").alias("b_component"))
-    across = (split.select("shingle", F.col("doc_id").alias("a"), F.col("n_shingles").alias("a_size"),
-                           "component")
-              .join(outside, "shingle").where("component <> b_component")
-              .where(_sized("a_size", "b_size", percent))
+    outside = split.where("b_component <> largest").drop("largest", "parts")
+    across = (split.select("shingle", *[F.col(f"b{c}").alias(f"a{c}")
+                                        for c in ("", "_size", "_place", "_component")])
+              .join(outside, "shingle").where("a_component <> b_component").where(_in_reach(percent))
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     across = keep(across.join(tried, ["a", "b"], "left_anti"), "pairs-across")
     if not across.isEmpty():
