@@ -64,24 +64,47 @@ def _words(text: str | None, lower: bool = True) -> list[bytes]:
     return (raw.lower() if lower else raw).split()
 
 
-def test_jaccard_components_equal_all_pairs(documents, nothing):
+def _jaccard_by_all_pairs(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Set size and component of each text, from a comparison of all pairs."""
     sets = {}
-    for i, text in TEXTS.items():
+    for i, text in texts.items():
         w = _words(text)
         sets[i] = {tuple(w[k: k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    label = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 80 * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id)
-           for r in jaccard_join.jaccard_components(documents).collect()}
-    assert got == {i: (len(sets[i]), label[i]) for i in sets}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    label, before = {i: i for i in sets}, None
+    while label != before:
+        before = dict(label)
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return {i: (len(sets[i]), label[i]) for i in sets}
+
+
+def _jaccard(documents) -> dict[int, tuple[int, int]]:
+    return {r.doc_id: (r.n_shingles, r.component_id)
+            for r in jaccard_join.jaccard_components(documents).collect()}
+
+
+def test_jaccard_components_equal_all_pairs(documents, nothing):
+    assert _jaccard(documents) == _jaccard_by_all_pairs(TEXTS)
     assert jaccard_join.jaccard_components(nothing).isEmpty()
 
 
+def test_jaccard_components_of_cut_and_changed_copies(spark):
+    """Copies of several lengths, many of them just above or below the threshold."""
+    draw, texts = random.Random(11), {}
+    bases = [_text(n).split() for n in (25, 60, 150)]
+    for i in range(240):
+        words = list(bases[i % 3])
+        for _ in range(draw.randrange(4)):
+            words[draw.randrange(len(words))] = draw.choice(VOCABULARY)
+        cut = draw.randrange(len(words) // 4)
+        texts[i] = " ".join(words[cut:] if i % 2 else words[: len(words) - cut])
+    expected = _jaccard_by_all_pairs(texts)
+    assert 10 < len({component for _, component in expected.values()}) < 230
+    assert _jaccard(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
+
+
 def test_repeats_equal_a_scan_in_order(documents, nothing):
     seen, expected = set(), {}
     for i, text in sorted(TEXTS.items()):
