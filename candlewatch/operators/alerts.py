@@ -18,12 +18,18 @@ How the table before each alert is found without a per-alert scan:
 * Only days that were being polled around the alert's time ("open" days)
   need an as-of lookup; those rare probes are merged into that day's
   applied snapshots and resolved with the bucketed running-last primitive.
-* Days after ``as_of + 1`` can only be in the table if stored or created by
-  a future-dated poll; they are joined separately, pre-filtered per symbol.
+* Days beyond the alert's own time can only be in the table if stored or
+  created by a future-dated poll; only such days are joined by symbol.
+
+``alert_history`` prepares the day index and the alerting polls; a job that
+writes both once gives every later step a short plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,19 +115,22 @@ def table_before(polls: DataFrame, index: DataFrame, states: DataFrame, days_bac
     as_of - days_back``: columns ``seq``, ``symbol``, ``as_of``,
     ``trade_date`` and the candle columns."""
     probe_cols = ["seq", "symbol", "trade_date", "polled_at", *_extra(order), "as_of", "key"]
-    days = F.sequence(F.date_sub("as_of", days_back), F.date_add("as_of", 1))
+    last_day = F.date_add(F.greatest("as_of", utc_date(F.col(order[0]))), 1)
+    days = F.sequence(F.date_sub("as_of", days_back), last_day)
     near = (polls.select(*probe_cols, F.explode(days).alias("day"))
             .where(F.col("day") != F.col("trade_date")))
     indexed = index.withColumnRenamed("trade_date", "day")
     near = near.join(indexed, ["symbol", "day"], "inner")
 
-    # Days beyond as_of + 1: only stored rows or future-dated polls can put
-    # them in the table; pre-filter them by the symbol's earliest alert.
-    earliest = polls.groupBy("symbol").agg(F.min("as_of").alias("_min_as_of"))
-    far_days = (indexed.join(earliest, "symbol")
-                .where(F.col("day") > F.date_add("_min_as_of", 1)).drop("_min_as_of"))
-    far = (polls.select(*probe_cols).join(far_days, "symbol")
-           .where((F.col("day") > F.date_add("as_of", 1)) & (F.col("day") != F.col("trade_date"))))
+    # Later days are in the table only if stored or first polled ahead of their time.
+    earliest = polls.groupBy("symbol").agg(F.min(last_day).alias("_earliest"))
+    ahead = F.col("stored").isNotNull() | (
+        F.col("day") > F.date_add(utc_date(F.col("first_key.t")), 1))
+    far_days = (indexed.where(ahead).join(earliest, "symbol")
+                .where(F.col("day") > F.col("_earliest")).drop("_earliest"))
+    far = (polls.select(*probe_cols, last_day.alias("_last_day")).join(far_days, "symbol")
+           .where((F.col("day") > F.col("_last_day")) & (F.col("day") != F.col("trade_date")))
+           .drop("_last_day"))
     probes = near.unionByName(far)
 
     state, is_open = _resolved_state()
@@ -162,17 +171,11 @@ def table_before(polls: DataFrame, index: DataFrame, states: DataFrame, days_bac
 GROUP = ["symbol", "trade_date", "as_of"]
 
 
-def split_shared(polls: DataFrame, index: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
-    """Split alerting polls into those whose table before them, apart from
-    their own day, is shared by every poll of the same ``(symbol, trade_date,
-    as_of)`` group, and the rest.
-
-    A poll shares its history when every earlier day of its symbol was last
-    polled before it, no later day was polled before it, no later day is
-    stored, and its own day lies in the trailing range: then the earlier
-    days show their final rows and its own day is the newest row. Found with
-    one window per symbol over the day index (one row per day).
-    """
+def with_settled(polls: DataFrame, index: DataFrame) -> DataFrame:
+    """Mark alerting polls whose history is ``settled``: every earlier day of
+    the symbol was last polled before them, no later day was polled before them
+    and no later day is stored. Found with one window per symbol over the day
+    index (one row per day)."""
     by_day = Window.partitionBy("symbol").orderBy("trade_date")
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     after = by_day.rowsBetween(1, Window.unboundedFollowing)
@@ -182,15 +185,49 @@ def split_shared(polls: DataFrame, index: DataFrame, days: int) -> tuple[DataFra
         F.min("first_key").over(after).alias("_next_first"),
         F.max(F.when(F.col("stored").isNotNull(), F.col("trade_date"))).over(after)
         .alias("_later_stored"))
-    marked = polls.join(neighbours, DAY, "left")
-    shared = ((F.col("_prev_last").isNull() | (F.col("key") > F.col("_prev_last")))
-              & (F.col("_next_first").isNull() | (F.col("key") < F.col("_next_first")))
-              & F.col("_later_stored").isNull()
-              & (F.col("trade_date") >= F.date_sub("as_of", days)))
-    marked = marked.withColumn("_shared", F.coalesce(shared, F.lit(False))).drop(
-        "_prev_last", "_next_first", "_later_stored")
-    return (marked.where(F.col("_shared")).drop("_shared"),
-            marked.where(~F.col("_shared")).drop("_shared"))
+    settled = ((F.col("_prev_last").isNull() | (F.col("key") > F.col("_prev_last")))
+               & (F.col("_next_first").isNull() | (F.col("key") < F.col("_next_first")))
+               & F.col("_later_stored").isNull())
+    return polls.join(neighbours, DAY, "left").select(
+        *polls.columns, F.coalesce(settled, F.lit(False)).alias("settled"))
+
+
+@dataclass(frozen=True)
+class AlertHistory:
+    """What the enrichment of a set of alerts reads."""
+
+    #: One row per alerting poll, marked by ``with_settled``.
+    polls: DataFrame
+    #: One row per symbol-day.
+    index: DataFrame
+    states: DataFrame
+    order: tuple[str, str]
+    #: Keeps an intermediate table under a name; see ``alert_history``.
+    save: Callable[[DataFrame, str], DataFrame]
+
+
+def alert_history(alerts: DataFrame, states: DataFrame, stored: DataFrame, order=POLL_ORDER,
+                  save: Callable[[DataFrame, str], DataFrame] = lambda df, name: df
+                  ) -> AlertHistory:
+    """Prepare the enrichment of ``alerts``. ``save`` may write a table that
+    several steps read and return it read back (``Lake.work_table``)."""
+    index = save(day_index(states, stored, order), "day-index")
+    polls = save(with_settled(poll_alerts(alerts, index, order), index), "alerting-polls")
+    return AlertHistory(polls, index, states, order, save)
+
+
+def split_shared(polls: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
+    """Split alerting polls into those whose table before them, apart from
+    their own day, is shared by every poll of the same ``(symbol, trade_date,
+    as_of)`` group, and the rest.
+
+    A settled poll whose own day lies in the trailing range, and not ahead of
+    its time, shares its history: the earlier days show their final rows and
+    its own day is the newest row.
+    """
+    shared = F.col("settled") & F.col("trade_date").between(
+        F.date_sub("as_of", days), F.date_add("as_of", 1))
+    return polls.where(shared), polls.where(~shared)
 
 
 def group_history(shared: DataFrame, index: DataFrame, days: int) -> DataFrame:
@@ -252,9 +289,10 @@ def final_series(index: DataFrame) -> DataFrame:
     return rows.select("*", *lags)
 
 
-def shared_charts(shared: DataFrame, index: DataFrame, days: int = series.CHART_DAYS,
+def shared_charts(shared: DataFrame, fs: DataFrame, days: int = series.CHART_DAYS,
                   n: int = series.CHART_ROWS) -> DataFrame:
-    """Chart series of polls with a shared history, without per-poll windows.
+    """Chart series of polls with a shared history, without per-poll windows;
+    ``fs`` is the ``final_series`` of the day index.
 
     The history rows of such a poll are the final-state rows of its symbol
     numbered ``first_rn .. last_rn`` (its trailing range up to the day before
@@ -263,27 +301,19 @@ def shared_charts(shared: DataFrame, index: DataFrame, days: int = series.CHART_
     inside the range; the own row's sums add its close to the last ones.
     Each poll's rows come from an equi-join on ``(symbol, rn)``.
     """
-    fs = final_series(index)
     zero = F.lit(0).cast(series.MA_DECIMAL)
-    # Row number of the first row on or after each calendar day.
-    prev_day = F.lag("day").over(Window.partitionBy("symbol").orderBy("day"))
-    cover = (fs.select("symbol", "day", "rn", prev_day.alias("_prev"))
-             .select("symbol", "rn", F.explode(F.sequence(
-                 F.coalesce(F.date_add("_prev", 1), F.col("day")), F.col("day"))).alias("cal_day")))
-    bounds = fs.groupBy("symbol").agg(F.min("day").alias("_min_day"),
-                                      F.max("rn").alias("_max_rn"))
+    # Row number of the first row on or after the start of each trailing range.
+    polls = shared.withColumn("_start", F.date_sub("as_of", days))
+    starts = polls.select("symbol", F.col("_start").alias("day"), F.lit(None).cast("int").alias("rn"),
+                          F.lit(True).alias("_wanted")).distinct()
+    onwards = (Window.partitionBy("symbol").orderBy("day")
+               .rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    first_rows = (fs.select("symbol", "day", "rn", F.lit(False).alias("_wanted")).unionByName(starts)
+                  .withColumn("first_rn", F.min("rn").over(onwards)).where("_wanted")
+                  .select("symbol", F.col("day").alias("_start"), "first_rn"))
     own_rn = fs.select("symbol", F.col("day").alias("trade_date"), F.col("rn").alias("_own_rn"))
-    start = F.date_sub("as_of", days)
-    polls = (shared.join(own_rn, DAY, "left").join(bounds, "symbol", "left")
-             .withColumn("_start", start))
-    polls = polls.join(cover.select("symbol", F.col("cal_day").alias("_start"),
-                                    F.col("rn").alias("_start_rn")), ["symbol", "_start"], "left")
-    first_rn = (F.when(F.col("_start_rn").isNotNull(), F.col("_start_rn"))
-                .when(F.col("_start") < F.col("_min_day"), F.lit(1))
-                .otherwise(F.col("_max_rn") + 1))
-    polls = polls.select(
-        "seq", "symbol", "trade_date", "own_row", first_rn.alias("first_rn"),
-        (F.col("_own_rn") - 1).alias("last_rn"))
+    polls = polls.join(own_rn, DAY).join(first_rows, ["symbol", "_start"]).select(
+        "seq", "symbol", "trade_date", "own_row", "first_rn", (F.col("_own_rn") - 1).alias("last_rn"))
     polls = polls.select(
         "*", F.greatest(F.col("last_rn") - F.col("first_rn") + 1, F.lit(0)).alias("m"))
     polls = polls.select("*", (F.col("m") + 1).alias("total"),
@@ -340,19 +370,15 @@ def context_extremes(before: DataFrame, horizons=HORIZONS) -> DataFrame:
     return before.groupBy("seq").agg(*aggs)
 
 
-def period_context(alerts: DataFrame, states: DataFrame, stored: DataFrame,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER,
+def period_context(history: AlertHistory, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                    horizons=HORIZONS) -> DataFrame:
     """Per alerting poll, ``high_N``/``low_N`` of the table just before it.
     Polls with a shared history use their group's extremes; the rest probe
     their own trailing range."""
-    index = day_index(states, stored, order)
-    polls = poll_alerts(alerts, index, order)
     days = max(horizons)
-    shared, other = split_shared(polls, index, days)
-    history = group_history(shared, index, days)
-    before = table_before(other, index, states, days, bucket_seconds, order)
-    return shared_extremes(shared, history, horizons).unionByName(
+    shared, other = split_shared(history.polls, days)
+    before = table_before(other, history.index, history.states, days, bucket_seconds, history.order)
+    return shared_extremes(shared, group_history(shared, history.index, days), horizons).unionByName(
         context_extremes(before, horizons))
 
 
@@ -383,29 +409,25 @@ ENRICHED_COLUMNS = ["alert_id", "symbol", "alert_type", "trade_date", "polled_at
                     *[f"pct_{n}" for n in HORIZONS], "message"]
 
 
-def enrich(alerts: DataFrame, states: DataFrame, stored: DataFrame,
-           bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER) -> DataFrame:
+def enrich(alerts: DataFrame, history: AlertHistory,
+           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Alerts with id, context, distances and message (the alerts table)."""
-    context = alert_context(alerts.select(*ALERT_COLUMNS),
-                            period_context(alerts, states, stored, bucket_seconds, order))
+    context = alert_context(alerts.select(*ALERT_COLUMNS), period_context(history, bucket_seconds))
     return with_message(context).withColumn(
         "alert_id", alert_id(F.col("symbol"), F.col("polled_at"), F.col("seq"),
                              F.col("alert_type"))).select(*ENRICHED_COLUMNS)
 
 
-def outbox_kind(alerts: DataFrame, states: DataFrame, stored: DataFrame,
-                days: int = OUTBOX_HISTORY_DAYS,
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER) -> DataFrame:
+def outbox_kind(history: AlertHistory, days: int = OUTBOX_HISTORY_DAYS,
+                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per alerting poll: ``photo`` when the table before it has a row of the
     symbol in the trailing ``days`` range (a chart can be drawn), else
     ``text``. The alert's own day is always in that table, so only polls
     whose day lies outside the range need the full lookup."""
-    index = day_index(states, stored, order)
-    polls = poll_alerts(alerts, index, order)
     own_ok = F.col("trade_date") >= F.date_sub("as_of", days)
-    quick = polls.where(own_ok).select("seq", F.lit("photo").alias("kind"))
-    rest = polls.where(~own_ok)
-    found = (table_before(rest, index, states, days, bucket_seconds, order)
+    quick = history.polls.where(own_ok).select("seq", F.lit("photo").alias("kind"))
+    rest = history.polls.where(~own_ok)
+    found = (table_before(rest, history.index, history.states, days, bucket_seconds, history.order)
              .select("seq").distinct().withColumn("_found", F.lit(True)))
     slow = rest.join(found, "seq", "left").select(
         "seq", F.when(F.col("_found"), F.lit("photo")).otherwise(F.lit("text")).alias("kind"))
@@ -417,16 +439,15 @@ def outbox_rows(enriched: DataFrame, kinds: DataFrame) -> DataFrame:
         "alert_id", "seq", "alert_type", "symbol", "kind", "message")
 
 
-def alert_chart_series(alerts: DataFrame, states: DataFrame, stored: DataFrame,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=POLL_ORDER
-                       ) -> DataFrame:
+def alert_chart_series(alerts: DataFrame, history: AlertHistory,
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The chart series of each alert, from the table before it."""
-    index = day_index(states, stored, order)
-    polls = poll_alerts(alerts, index, order)
-    shared, other = split_shared(polls, index, series.CHART_DAYS)
-    before = table_before(other, index, states, series.CHART_DAYS, bucket_seconds, order)
+    shared, other = split_shared(history.polls, series.CHART_DAYS)
+    before = table_before(other, history.index, history.states, series.CHART_DAYS, bucket_seconds,
+                          history.order)
     frames = series.chart_frame(before, ["seq"], None).select("seq", *series.CHART_COLUMNS)
-    frames = frames.unionByName(shared_charts(shared, index).select("seq", *series.CHART_COLUMNS))
+    finals = history.save(final_series(history.index), "final-series")
+    frames = frames.unionByName(shared_charts(shared, finals).select("seq", *series.CHART_COLUMNS))
     types = alerts.select("seq", "alert_type").distinct()
     return frames.join(types, "seq").select("seq", "alert_type", *series.CHART_COLUMNS)
 

@@ -67,20 +67,21 @@ def daily_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Alerts --------------------------------------------------------------------
 
-def _replay(spark: SparkSession, data_dir: str) -> tuple[Inputs, Lake, DataFrame, DataFrame]:
-    """Inputs, lake, the replay states written once and read back, and the
-    alerts fired from them. Every enrichment step reads the written states,
+def _replay(spark: SparkSession, data_dir: str
+            ) -> tuple[Inputs, Lake, DataFrame, A.AlertHistory]:
+    """Inputs, lake, the alerts and the history their enrichment reads. The
+    replay states, day index and alerting polls are written once and read back,
     so the poll log is parsed and replayed once per job."""
     inp = Inputs(spark, data_dir)
     lake = _lake(spark, data_dir)
     states = lake.work_table(inp.states, "replay-states")
-    return inp, lake, states, breakouts.fired_alerts(states)
+    fired = breakouts.fired_alerts(states)
+    return inp, lake, fired, A.alert_history(fired, states, inp.stored, save=lake.work_table)
 
 
 def _context(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp, _lake_, states, fired = _replay(spark, data_dir)
-    return A.alert_context(fired.select(*ALERT_COLUMNS),
-                           A.period_context(fired, states, inp.stored))
+    _inp, _lake_, fired, history = _replay(spark, data_dir)
+    return A.alert_context(fired.select(*ALERT_COLUMNS), A.period_context(history))
 
 
 def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,27 +98,26 @@ def alert_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, data_dir: str):
-    inp, lake, states, fired = _replay(spark, data_dir)
-    enriched = lake.work_table(A.enrich(fired, states, inp.stored), "alerts")
-    return inp, lake, states, fired, enriched
+    inp, lake, fired, history = _replay(spark, data_dir)
+    return inp, lake, history, lake.work_table(A.enrich(fired, history), "alerts")
 
 
 def enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the alerts table."""
-    return _enriched(spark, data_dir)[4].select(*A.ENRICHED_COLUMNS)
+    return _enriched(spark, data_dir)[3].select(*A.ENRICHED_COLUMNS)
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends every alert to the delivery outbox once; photo or text."""
-    inp, lake, states, fired, enriched = _enriched(spark, data_dir)
-    rows = A.outbox_rows(enriched, A.outbox_kind(fired, states, inp.stored))
+    _inp, lake, history, enriched = _enriched(spark, data_dir)
+    rows = A.outbox_rows(enriched, A.outbox_kind(history))
     return lake.append_new(rows, "alert_outbox", ["alert_id"]).select(
         "alert_id", "seq", "alert_type", "symbol", "kind", "message")
 
 
 def channel_alert_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends each alert once per watchlist channel naming its symbol."""
-    inp, lake, _states, _fired, enriched = _enriched(spark, data_dir)
+    inp, lake, _history, enriched = _enriched(spark, data_dir)
     rows = A.channel_fanout(enriched, watchlists.watch_entries(inp.watchlists))
     return lake.append_new(rows, "channel_outbox", ["list_id", "alert_id"]).select(
         "list_id", "channel", "alert_id", "seq", "alert_type", "symbol", "message")
@@ -125,8 +125,8 @@ def channel_alert_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart series of each alert from the table just before it."""
-    inp, _lake_, states, fired = _replay(spark, data_dir)
-    return A.alert_chart_series(fired, states, inp.stored)
+    _inp, _lake_, fired, history = _replay(spark, data_dir)
+    return A.alert_chart_series(fired, history)
 
 
 # Ingest --------------------------------------------------------------------

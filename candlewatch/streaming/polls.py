@@ -203,13 +203,11 @@ class BreakoutSink:
     def _enrich(self, fired: DataFrame, applied: DataFrame, table: DataFrame, batch_id: int) -> None:
         lake = self.lake
         # The stream applies polls as they arrive: "before" means by landing.
-        order = A.LANDING_ORDER
-        enriched = lake.overwrite(A.enrich(fired, applied, table, order=order),
-                                  _batch_folder("stream/enriched", batch_id))
-        lake.overwrite(A.alert_chart_series(fired, applied, table, order=order),
-                       _batch_folder("stream/charts", batch_id))
-        kinds = A.outbox_kind(fired, applied, table, order=order)
-        lake.overwrite(A.outbox_rows(enriched, kinds), _batch_folder("stream/outbox", batch_id))
+        history = A.alert_history(fired, applied, table, A.LANDING_ORDER, lake.work_table)
+        enriched = lake.overwrite(A.enrich(fired, history), _batch_folder("stream/enriched", batch_id))
+        lake.overwrite(A.alert_chart_series(fired, history), _batch_folder("stream/charts", batch_id))
+        lake.overwrite(A.outbox_rows(enriched, A.outbox_kind(history)),
+                       _batch_folder("stream/outbox", batch_id))
 
 
 def run_breakouts(spark: SparkSession, source: str, stored: DataFrame, lake: Lake,

@@ -15,11 +15,10 @@ def test_shared_history_charts_equal_general_path(spark, request, folder_fixture
     inp = Inputs(spark, folder)
     states = inp.states.checkpoint()
     fired = breakouts.fired_alerts(states)
-    fast = A.alert_chart_series(fired, states, inp.stored)
+    history = A.alert_history(fired, states, inp.stored, save=inp.lake.work_table)
+    fast = A.alert_chart_series(fired, history)
 
-    index = A.day_index(states, inp.stored)
-    polls = A.poll_alerts(fired, index)
-    before = A.table_before(polls, index, states, series.CHART_DAYS)
+    before = A.table_before(history.polls, history.index, states, series.CHART_DAYS)
     slow = (series.chart_frame(before, ["seq"], None)
             .join(fired.select("seq", "alert_type").distinct(), "seq")
             .select("seq", "alert_type", *series.CHART_COLUMNS))
@@ -29,7 +28,7 @@ def test_shared_history_charts_equal_general_path(spark, request, folder_fixture
     slow_rows = sorted(tuple(r) for r in slow.select(*cols).collect())
     assert len(fast_rows) == len(slow_rows) > 0
     assert fast_rows == slow_rows
-    shared, _other = A.split_shared(polls, index, series.CHART_DAYS)
+    shared, _other = A.split_shared(history.polls, series.CHART_DAYS)
     assert shared.count() > 0
 
 
@@ -37,9 +36,9 @@ def test_shared_context_equals_general_path(spark, sf001):
     inp = Inputs(spark, sf001)
     states = inp.states.checkpoint()
     fired = breakouts.fired_alerts(states)
-    fast = A.period_context(fired, states, inp.stored)
-    index = A.day_index(states, inp.stored)
-    before = A.table_before(A.poll_alerts(fired, index), index, states, 120)
+    history = A.alert_history(fired, states, inp.stored, save=inp.lake.work_table)
+    fast = A.period_context(history)
+    before = A.table_before(history.polls, history.index, states, 120)
     slow = A.context_extremes(before)
     cols = sorted(c for c in slow.columns)
     fast_rows = sorted(tuple(r) for r in fast.select(*cols).collect())

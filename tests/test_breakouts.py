@@ -122,7 +122,7 @@ def test_context_sees_previous_poll_and_earlier_days(spark):
     table = B.stored(spark, stored)
     states = breakouts.replay_states(snaps, table)
     fired = breakouts.fired_alerts(states)
-    enriched = A.enrich(fired, states, table).first()
+    enriched = A.enrich(fired, A.alert_history(fired, states, table)).first()
     assert enriched.alert_type == "HIGH"
     assert enriched.extreme_5 == 300
     assert enriched.extreme_20 == 500
