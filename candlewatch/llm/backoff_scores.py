@@ -27,10 +27,26 @@ BACKOFF = 0.4
 #: N-grams of two or more words seen less often are not in the table.
 LEAST_COUNT = 2
 #: Words of a slice, and n-grams of a shard of the count table.
-SLICE_WORDS = 1_500_000
+SLICE_WORDS = 1_000_000
 SHARD_GRAMS = 3_000_000
 
-_SLICES = "slice string, doc_ids array<long>, sizes array<int>, vocabulary array<long>, words array<int>"
+_SLICES = "slice string, doc_ids array<long>, sizes array<int>, vocabulary binary, words binary"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes: all lowest bytes, then the next ones and so on, as
+    far as any is set. The width comes first. High bytes hardly vary, so they
+    take little room in memory, tables and shuffles."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    width = int(max(np.flatnonzero(planes.any(axis=1)), default=0)) + 1
+    return bytes([width]) + planes[:width].tobytes()
+
+
+def _unpack(raw: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(raw, np.uint8, offset=1).reshape(raw[0], -1)
+    values = np.zeros((planes.shape[1], np.dtype(dtype).itemsize), np.uint8)
+    values[:, :len(planes)] = planes.T
+    return values.view(dtype).ravel()
 
 
 @dataclass
@@ -46,7 +62,7 @@ class _Grams:
 
 def _grams(row: dict, order: int) -> tuple[np.ndarray, list[_Grams]]:
     offsets = np.concatenate([[0], np.cumsum(row["sizes"])])
-    hashes = row["vocabulary"].view(np.uint64)[row["words"]]
+    hashes = _unpack(row["vocabulary"], np.uint64)[_unpack(row["words"], np.int32)]
     words, found = Words(hashes, offsets, offsets, offsets, offsets), []
     for n in range(1, order + 1):
         grams, whole = words.ngrams(n)
@@ -58,11 +74,11 @@ def _grams(row: dict, order: int) -> tuple[np.ndarray, list[_Grams]]:
 
 
 def _rows(batches):
-    """Rows of the slice table as numpy arrays."""
+    """Rows of the slice table, lists of numbers as numpy arrays."""
     for batch in batches:
         for i in range(batch.num_rows):
             yield {name: (column[i].values.to_numpy(zero_copy_only=False)
-                          if pa.types.is_list(column.type) and not pa.types.is_struct(column.type.value_type)
+                          if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)
                           else column[i].as_py())
                    for name, column in zip(batch.schema.names, batch.columns, strict=True)}
 
@@ -71,12 +87,15 @@ def _cut_slices(batches):
     import uuid
 
     def close(ids, hashes, sizes):
-        vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
+        vocabulary, words, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        # Frequent words get the small numbers.
+        frequent = np.argsort(-counts, kind="stable")
+        number = np.empty(len(vocabulary), np.int32)
+        number[frequent] = np.arange(len(vocabulary))
         return pa.RecordBatch.from_arrays(
             [pa.array([uuid.uuid4().hex]), as_lists(np.array(ids, np.int64), [len(ids)], pa.int64()),
              as_lists(np.concatenate(sizes).astype(np.int32), [len(ids)], pa.int32()),
-             as_lists(vocabulary.view(np.int64), [len(vocabulary)], pa.int64()),
-             as_lists(words.astype(np.int32), [len(words)], pa.int32())],
+             pa.array([_pack(vocabulary[frequent])]), pa.array([_pack(number[words])])],
             ["slice", "doc_ids", "sizes", "vocabulary", "words"])
 
     ids, hashes, sizes = [], [], []
@@ -111,26 +130,26 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
             for n, grams in enumerate(_grams(row, order)[1], 1):
                 # Shards are ranges of the hash, so the order within a slice stays.
                 shard = ((grams.distinct >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-                used, lengths = np.unique(shard, return_counts=True)
+                used, starts = np.unique(shard, return_index=True)
+                cuts = np.append(starts, len(shard))
+                counts = grams.counts.astype(np.int32)
                 for begin in range(0, len(used), 64):
-                    some = slice(begin, begin + 64)
-                    first = int(lengths[:begin].sum())
-                    last = first + int(lengths[some].sum())
-                    size = len(used[some])
+                    some = used[begin:begin + 64].astype(np.int64)
+                    parts = [slice(*cuts[i:i + 2]) for i in range(begin, begin + len(some))]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(used[some].astype(np.int64)), pa.array([row["slice"]] * size),
-                         pa.array([n] * size, pa.int32()),
-                         as_lists(grams.distinct[first:last].view(np.int64), lengths[some], pa.int64()),
-                         as_lists(grams.counts[first:last].astype(np.int32), lengths[some], pa.int32())],
+                        [pa.array(some), pa.array([row["slice"]] * len(some)),
+                         pa.array([n] * len(some), pa.int32()),
+                         pa.array([_pack(grams.distinct[part]) for part in parts]),
+                         pa.array([_pack(counts[part]) for part in parts])],
                         ["shard", "slice", "n", "grams", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        lists = table.column("grams").combine_chunks()
-        grams = lists.flatten().to_numpy()
-        counts = table.column("counts").combine_chunks().flatten().to_numpy()
+        parts = [_unpack(part.as_py(), np.uint64) for part in table.column("grams")]
+        lengths = [len(part) for part in parts]
+        grams = np.concatenate(parts)
+        counts = np.concatenate([_unpack(part.as_py(), np.int32) for part in table.column("counts")])
         # The hash of an n-gram doesn't tell its order, so orders count apart.
-        order_of = np.repeat(table.column("n").to_numpy(), lists.value_lengths().to_numpy())
+        order_of = np.repeat(table.column("n").to_numpy(), lengths)
         totals = np.zeros(len(grams), np.int64)
         for n in range(1, order + 1):
             mine = np.flatnonzero(order_of == n)
@@ -138,20 +157,21 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
             totals[mine] = np.bincount(at, counts[mine])[at] if len(mine) else 0
         return pa.table({"shard": table.column("shard"), "slice": table.column("slice"),
                          "n": table.column("n"),
-                         "totals": as_lists(totals, lists.value_lengths().to_numpy(), pa.int64())})
+                         "totals": pa.array([_pack(part) for part in np.split(totals, np.cumsum(lengths)[:-1])])})
 
     answers = slices.mapInArrow(
-        ask, "shard long, slice string, n int, grams array<long>, counts array<int>").groupBy(
-        "shard").applyInArrow(answer, "shard long, slice string, n int, totals array<long>")
+        ask, "shard long, slice string, n int, grams binary, counts binary").groupBy(
+        "shard").applyInArrow(answer, "shard long, slice string, n int, totals binary")
     answers = answers.groupBy("slice").agg(
         F.sort_array(F.collect_list(F.struct("n", "shard", "totals"))).alias("parts")).select(
-        "slice", F.flatten(F.col("parts.totals")).alias("totals"))
+        "slice", F.col("parts.totals").alias("totals"))
 
     def score(batches):
         for row in _rows(batches):
             offsets, tables = _grams(row, order)
             cuts = np.cumsum([len(t.distinct) for t in tables])[:-1]
-            totals = row["totals"] if row["totals"] is not None else np.zeros(0, np.int64)
+            totals = np.concatenate([np.zeros(0, np.int64), *(
+                _unpack(part, np.int64) for part in row["totals"] or [])])
             counts = [part[t.at] if len(part) else np.zeros(len(t.at), np.int64)
                       for part, t in zip(np.split(totals, cuts), tables, strict=True)]
             # counts[n - 1][i] belongs to the n-gram that starts at word i.
