@@ -3,7 +3,7 @@ the one-minute polls cannot see."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewatch.functions import candles as C
@@ -95,3 +95,36 @@ def time_labels(snapshots: DataFrame) -> DataFrame:
     """Poll time in Korean time and the short trading-day label."""
     return snapshots.select("seq", clock_label(F.col("polled_at")).alias("time_label"),
                             L.date_label(F.col("trade_date")).alias("date_label"))
+
+
+def intraday_candles(snapshots: DataFrame) -> DataFrame:
+    """Hourly candles (UTC hours) of the polled prices; each poll comes once.
+
+    The feed's volume counts up over the day, so an hour's volume is what its last
+    snapshot has beyond that of the day's hour before.
+    """
+    key = poll_key(F.col("polled_at"), F.col("seq"))
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("polled_at") / 3_600_000_000) * 3600)
+    hours = snapshots.groupBy("symbol", "trade_date", hour.alias("hour_start")).agg(
+        F.min_by("close_price", key).alias("open_price"),
+        F.max("close_price").alias("high_price"),
+        F.min("close_price").alias("low_price"),
+        F.max_by("close_price", key).alias("close_price"),
+        F.max_by("volume", key).alias("_volume"),
+        F.count(F.lit(1)).alias("polls"))
+    before = F.lag("_volume", 1, 0.0).over(
+        Window.partitionBy("symbol", "trade_date").orderBy("hour_start"))
+    return hours.withColumn("volume", F.col("_volume") - before).select(
+        "symbol", "trade_date", "hour_start", "open_price", "high_price", "low_price",
+        "close_price", "volume", "polls")
+
+
+def alert_delivery_latency(alerts: DataFrame, commits: DataFrame,
+                           target_seconds: int = POLL_INTERVAL_SECONDS) -> DataFrame:
+    """Time from each alert's poll to the first run that committed it; null where
+    no run did."""
+    first = commits.groupBy("seq").agg(F.min("committed_at").alias("outbox_at"))
+    latency = seconds_between(F.col("outbox_at"), F.col("polled_at"))
+    return alerts.join(first, "seq", "left").select(
+        "seq", "alert_type", "symbol", "polled_at", "outbox_at", latency.alias("latency_seconds"),
+        (latency <= target_seconds).alias("within_target"))

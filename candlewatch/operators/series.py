@@ -346,3 +346,26 @@ def reconcile_history(stored: DataFrame, history: DataFrame) -> DataFrame:
                         F.col("s.close_price").alias("store_close"),
                         F.col("h.close_price").alias("history_close"))
             .where(F.col("status").isNotNull()))
+
+
+def market_breadth(stored: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """Per trading day: stored symbols, how many closed above, below or at their
+    previous row's close, and how many set a new high or low.
+
+    A new extreme lies beyond all rows of the ``N`` calendar days before. A symbol
+    counts only with a row in that range and a history of at least ``N`` days.
+    """
+    day = F.unix_date("trade_date")
+    dated = Window.partitionBy("symbol").orderBy(day)
+    before = F.lag("close_price").over(by_day())
+    marks = {"up": F.col("close_price") > before, "down": F.col("close_price") < before,
+             "flat": F.col("close_price") == before}
+    first = F.min(day).over(dated.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    for side in ("high", "low"):
+        for n in horizons:
+            span, price = dated.rangeBetween(-n, -1), F.col(f"{side}_price")
+            beyond = price > F.max(price).over(span) if side == "high" else price < F.min(price).over(span)
+            marks[f"new_{side}_{n}"] = beyond & (first <= day - n)
+    marked = stored.select("trade_date", *[mark.alias(name) for name, mark in marks.items()])
+    return marked.groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("symbols"), *[F.count_if(name).alias(name) for name in marks])

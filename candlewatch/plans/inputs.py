@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewatch.operators import breakouts, ingest
+from candlewatch.operators import breakouts, ingest, settled
 from candlewatch.plans.lake import Lake
 from candlewatch.sources import landing
 
@@ -40,6 +40,12 @@ class Inputs:
     def pages(self) -> DataFrame:
         return landing.history_pages(self.spark, self.data_dir)
 
+    @cached_property
+    def final_candles(self) -> DataFrame:
+        """The feed's final candle of each ended day, written once."""
+        pages = landing.settled_pages(self.spark, self.data_dir)
+        return self.lake.work_table(settled.final_candles(pages), "final-candles")
+
     @cached_property
     def stored(self) -> DataFrame:
         return landing.daily_candles(self.spark, self.data_dir)

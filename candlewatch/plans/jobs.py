@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewatch.operators import alerts as A
-from candlewatch.operators import breakouts, feed, ingest, series, store, watchlists
+from candlewatch.operators import breakouts, feed, ingest, series, settled, store, watchlists
 from candlewatch.plans.bootstrap import bootstrap_table, bulk_load, latest_history
 from candlewatch.plans.inputs import Inputs
 from candlewatch.plans.lake import Lake
@@ -235,6 +235,26 @@ def upsert_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lake(spark, data_dir).overwrite(table, "upserted_candles").select(*STORED_COLUMNS)
 
 
+def settle_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrects the upserted table with final candles; writes and returns it."""
+    inp = Inputs(spark, data_dir)
+    table = settled.settle_candles(store.upsert_candles(inp.stored, inp.snapshots), inp.final_candles)
+    return _lake(spark, data_dir).overwrite(table, "settled_candles").select(*STORED_COLUMNS)
+
+
+def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the price moved after each alert, by the settled candles."""
+    inp = Inputs(spark, data_dir)
+    table = settled.settle_candles(store.upsert_candles(inp.stored, inp.snapshots), inp.final_candles)
+    return settled.alert_outcomes(inp.alerts, table)
+
+
+def symbol_day_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final candles against the last snapshot of each polled day."""
+    inp = Inputs(spark, data_dir)
+    return settled.symbol_day_ranges(inp.distinct_snapshots, inp.final_candles)
+
+
 def candles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table as it stood at the configured cutoff."""
     inp = Inputs(spark, data_dir)
@@ -313,6 +333,11 @@ def approx_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.move_quantiles(Inputs(spark, data_dir).stored)
 
 
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising, falling and record-setting symbols per trading day."""
+    return series.market_breadth(Inputs(spark, data_dir).stored)
+
+
 def extreme_distance_board(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return series.extreme_distance_board(inp.stored, inp.as_of)
@@ -355,6 +380,11 @@ def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.poll_gaps(Inputs(spark, data_dir).snapshots)
 
 
+def intraday_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly candles of the polled prices."""
+    return feed.intraday_candles(Inputs(spark, data_dir).distinct_snapshots)
+
+
 def unseen_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.unseen_extremes(Inputs(spark, data_dir).snapshots)
 

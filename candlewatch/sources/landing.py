@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewatch.sources import schemas
 
@@ -18,6 +19,8 @@ TABLES = {
     "history_pages": schemas.HISTORY_PAGES,
     "daily_candles": schemas.DAILY_CANDLES,
     "watchlists": schemas.WATCHLISTS,
+    "settled_pages": schemas.SETTLED_PAGES,
+    "poll_commits": schemas.POLL_COMMITS,
 }
 
 
@@ -60,6 +63,17 @@ def history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_scan(spark, read_table(spark, data_dir, "history_pages"))
 
 
+def settled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages fetched after their days ended, numbered like history pages."""
+    pages = read_table(spark, data_dir, "settled_pages").withColumn("page_no", F.lit(0))
+    return spread_scan(spark, pages)
+
+
+def poll_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When monitor runs committed each poll."""
+    return read_table(spark, data_dir, "poll_commits")
+
+
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily candle table, unique on ``(symbol, trade_date)``."""
     return read_table(spark, data_dir, "daily_candles")

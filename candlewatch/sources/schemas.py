@@ -30,6 +30,23 @@ HISTORY_PAGES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Candles fetched again after their days ended; one page per fetch.
+SETTLED_PAGES = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("market", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
+# Which monitor run handled which poll; a run that died has no commit time.
+POLL_COMMITS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
 # The stored daily candle table. last_polled_at / last_seq identify the last
 # poll applied to a row; both are null for rows loaded from history.
 DAILY_CANDLES = T.StructType([

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewatch.operators import series
+from candlewatch.operators import feed, series
 from candlewatch.plans.lake import Lake
 from candlewatch.sources import landing
 from candlewatch.sources.schemas import ALERT_COLUMNS
@@ -53,6 +53,12 @@ def stream_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select(*ALERT_COLUMNS)
 
 
+def alert_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from each streamed alert's poll to the run that committed it."""
+    return feed.alert_delivery_latency(stream_breakouts(spark, data_dir),
+                                       landing.poll_commits(spark, data_dir))
+
+
 def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed alert with its message in the delivery outbox, once."""
     outbox = P.read_table(_breakouts(spark, data_dir), "stream/outbox")
