@@ -12,6 +12,7 @@ n-gram is one entry per slice, not one row per document or occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from .words import LOWER, Words, as_lists, split_words, table_slices
 from .work import keep
 
-ORDER = 2
+ORDER = 5
 BACKOFF = 0.4
 #: N-grams of two or more words seen less often are not in the table.
 LEAST_COUNT = 2
@@ -49,6 +50,10 @@ def _unpack(raw: bytes, dtype: type) -> np.ndarray:
     return values.view(dtype).ravel()
 
 
+def _offsets(row: dict) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(row["sizes"])])
+
+
 @dataclass
 class _Grams:
     """Distinct n-grams of a slice in order, how often it has each, and the one
@@ -60,17 +65,17 @@ class _Grams:
     whole: np.ndarray
 
 
-def _grams(row: dict, order: int) -> tuple[np.ndarray, list[_Grams]]:
-    offsets = np.concatenate([[0], np.cumsum(row["sizes"])])
+def _grams(row: dict, order: int) -> Iterator[_Grams]:
+    """The n-grams of a slice, one order after the other: all at once take much memory."""
+    offsets = _offsets(row)
     hashes = _unpack(row["vocabulary"], np.uint64)[_unpack(row["words"], np.int32)]
-    words, found = Words(hashes, offsets, offsets, offsets, offsets), []
+    words = Words(hashes, offsets, offsets, offsets, offsets)
     for n in range(1, order + 1):
         grams, whole = words.ngrams(n)
         distinct, at, counts = np.unique(grams[whole], return_inverse=True, return_counts=True)
         place = np.zeros(len(grams), np.int64)
         place[whole] = at
-        found.append(_Grams(distinct, counts, place, whole))
-    return offsets, found
+        yield _Grams(distinct, counts, place, whole)
 
 
 def _rows(batches):
@@ -127,7 +132,7 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
 
     def ask(batches):
         for row in _rows(batches):
-            for n, grams in enumerate(_grams(row, order)[1], 1):
+            for n, grams in enumerate(_grams(row, order), 1):
                 # Shards are ranges of the hash, so the order within a slice stays.
                 shard = ((grams.distinct >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
                 used, starts = np.unique(shard, return_index=True)
@@ -168,18 +173,21 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
 
     def score(batches):
         for row in _rows(batches):
-            offsets, tables = _grams(row, order)
-            cuts = np.cumsum([len(t.distinct) for t in tables])[:-1]
+            offsets = _offsets(row)
             totals = np.concatenate([np.zeros(0, np.int64), *(
                 _unpack(part, np.int64) for part in row["totals"] or [])])
-            counts = [part[t.at] if len(part) else np.zeros(len(t.at), np.int64)
-                      for part, t in zip(np.split(totals, cuts), tables, strict=True)]
-            # counts[n - 1][i] belongs to the n-gram that starts at word i.
-            scores = np.log(np.maximum(counts[0], 1) / max(total, 1))
-            for n in range(2, order + 1):
-                scores += np.log(BACKOFF) * _has_before(offsets, n - 1)
-                known = np.flatnonzero(tables[n - 1].whole & (counts[n - 1] >= LEAST_COUNT))
-                scores[known + n - 1] = np.log(counts[n - 1][known] / counts[n - 2][known])
+            scores = shorter = np.zeros(0)
+            for n, grams in enumerate(_grams(row, order), 1):
+                part, totals = np.split(totals, [len(grams.distinct)])
+                # counts[i] belongs to the n-gram that starts at word i.
+                counts = part[grams.at] if len(part) else np.zeros(len(grams.at), np.int64)
+                if n == 1:
+                    scores = np.log(np.maximum(counts, 1) / max(total, 1))
+                else:
+                    scores += np.log(BACKOFF) * _has_before(offsets, n - 1)
+                    known = np.flatnonzero(grams.whole & (counts >= LEAST_COUNT))
+                    scores[known + n - 1] = np.log(counts[known] / shorter[known])
+                shorter = counts
             sums = np.concatenate([[0.0], np.cumsum(scores)])
             sums = sums[offsets[1:]] - sums[offsets[:-1]]
             sizes = np.diff(offsets)

@@ -123,24 +123,26 @@ def test_repeats_equal_a_scan_in_order(documents, nothing):
 
 
 def test_backoff_scores_equal_counts(documents, nothing):
+    """Five-word n-grams, with every number of words dropped on the way to a known one."""
     words = {i: _words(t) for i, t in TEXTS.items()}
-    counts = Counter(tuple(w[k: k + n]) for w in words.values() for n in (1, 2)
+    counts = Counter(tuple(w[k: k + n]) for w in words.values() for n in range(1, 6)
                      for k in range(len(w) - n + 1))
-    total = sum(map(len, words.values()))
+    total, dropped_words = sum(map(len, words.values())), set()
 
     def score(w: list[bytes]) -> float:
         out = 0.0
-        for k, word in enumerate(w):
-            pair = tuple(w[k - 1: k + 1]) if k else ()
-            if counts[pair] >= 2:
-                out += math.log(counts[pair] / counts[pair[:1]])
-            else:
-                out += math.log(counts[(word,)] / total) + (math.log(0.4) if k else 0)
+        for end in range(1, len(w) + 1):
+            longest = min(5, end)
+            n = next((n for n in range(longest, 1, -1) if counts[tuple(w[end - n: end])] >= 2), 1)
+            gram = tuple(w[end - n: end])
+            out += math.log(counts[gram] / (counts[gram[:-1]] if n > 1 else total)) + (longest - n) * math.log(0.4)
+            dropped_words.add(longest - n)
         return out
 
     for r in backoff_scores.score_documents(documents).collect():
         assert r.log_score == pytest.approx(score(words[r.doc_id]))
         assert (r.mean_log_score is None) == (r.n_words == 0)
+    assert dropped_words == {0, 1, 2, 3, 4}
     assert backoff_scores.score_documents(nothing).isEmpty()
 
 
