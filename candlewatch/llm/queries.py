@@ -26,15 +26,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-#: Documents whose findings train the forest of the secret scan.
-TRAINING_DOCUMENTS = 10_000
-
-
 def secret_model(documents: DataFrame) -> secret_scan.SecretModel:
-    """A model of secrets, from findings labelled by how they are assigned."""
-    share = min(1.0, TRAINING_DOCUMENTS / max(documents.count(), 1))
-    some = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    return secret_scan.fit_secrets(secret_scan.label_by_assignment(secret_scan.candidates(some)))
+    """A model of secrets, from the findings of all documents, labelled by how they are assigned."""
+    return secret_scan.fit_secrets(secret_scan.label_by_assignment(secret_scan.candidates(documents)))
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

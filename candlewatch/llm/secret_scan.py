@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .words import PLAIN, split_words, table_slices, text_bytes
 
 LEAST_LENGTH = 16
-#: Largest number of labelled findings that a fit looks at.
+#: About how many findings of each label a fit looks at.
 MOST_FINDINGS = 40_000
 TREES, DEPTH = 24, 8
 REPLACEMENT = "[SECRET]"
@@ -115,15 +115,27 @@ def _described(found: DataFrame, model: SecretModel) -> DataFrame:
     return found.mapInArrow(run, f"{schema}, features array<double>")
 
 
+def _draw(labelled: DataFrame) -> DataFrame:
+    """All findings of a rare label, and about ``MOST_FINDINGS`` of a frequent one."""
+    sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
+    draw = F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30))
+    kept = F.lit(False)
+    for label, size in sizes.items():
+        share = min(1.0, MOST_FINDINGS / size)
+        kept |= (F.col("label") == label) & (draw < int(share * (1 << 30)))
+    return labelled.where(kept)
+
+
 def fit_secrets(labelled: DataFrame) -> SecretModel:
     """Learn from findings ``value, word, before`` with a ``label`` of 0 or 1.
 
-    Looks at up to ``MOST_FINDINGS`` rows. With labels of one kind only there is
-    nothing to tell apart, and ``find_secrets`` will report nothing.
+    Secrets are rare, so each label is thinned out by itself, and only beyond
+    ``MOST_FINDINGS`` rows. Rows that are equal in all columns are drawn together.
+    With labels of one kind only there is nothing to tell apart, and
+    ``find_secrets`` will report nothing.
     """
     spark = labelled.sparkSession
-    rows = labelled.where("label is not null").select("value", "word", "before", "label").limit(
-        MOST_FINDINGS).collect()
+    rows = _draw(labelled.where("label is not null")).select("value", "word", "before", "label").collect()
     harmless = [r for r in rows if r["label"] == 0]
     counts = np.ones((256, 256))
     dictionary: Counter = Counter()

@@ -20,6 +20,7 @@ from candlewatch.llm import (
     language,
     packing,
     quality,
+    queries,
     repeated_spans,
     secret_scan,
 )
@@ -205,3 +206,21 @@ def test_secrets_are_redacted_and_other_text_stays(spark, documents):
         spark.createDataFrame([(99, text)], "doc_id long, text string"))
     got = {r.doc_id: r.text for r in secret_scan.redact(asked, secret_scan.find_secrets(asked, model)).collect()}
     assert got == TEXTS | {99: text.replace(made_up, "[SECRET]")}
+
+
+def test_rare_secrets_train_the_forest(spark):
+    """Six secrets among 60,000 documents. The credentials are made up for the test."""
+    harmless = F.concat(F.lit("read docs/guide/chapter_"), F.col("doc_id"), F.lit("/index_page"))
+    secret = F.concat(F.lit("token = "), F.sha1(F.col("doc_id").cast("string")))
+    rare = F.col("doc_id") % 10_000 == 77
+    documents = spark.range(60_000).withColumnRenamed("id", "doc_id").withColumn(
+        "text", F.when(rare, secret).otherwise(harmless))
+    found = secret_scan.find_secrets(documents, queries.secret_model(documents))
+    assert sorted(r.doc_id for r in found.collect()) == [77 + 10_000 * i for i in range(6)]
+
+
+def test_frequent_labels_are_thinned_out_and_rare_ones_are_not(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "MOST_FINDINGS", 1000)
+    labelled = spark.range(20_000).withColumn("label", (F.col("id") % 1000 == 0).cast("int"))
+    sizes = {r["label"]: r["count"] for r in secret_scan._draw(labelled).groupBy("label").count().collect()}
+    assert sizes[1] == 20 and 800 < sizes[0] < 1200
