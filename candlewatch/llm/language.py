@@ -14,6 +14,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +117,11 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
                          reliability / max(reliability.mean(), 1e-9) if len(reliability) else reliability)
 
 
+def has_letter(texts: pa.Array) -> np.ndarray:
+    """Whether each text has a letter of any script; null has none."""
+    return pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+
+
 def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
     """Language and score of each text."""
     n = len(model.languages)
@@ -129,9 +135,7 @@ def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarra
                      for word in model.code], axis=1) if n else np.zeros((len(texts), 0))
     chance = np.exp(loss.min(1, initial=np.inf)[:, None] - loss)
     chance /= chance.sum(1, keepdims=True)
-    known = seen > 0
-    for row in np.flatnonzero(~known | (seen < 40)):
-        known[row] = any(letter.isalpha() for letter in texts[row].as_py() or "")
+    known = has_letter(texts)
     if not n:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     best = chance.argmax(1)

@@ -177,10 +177,12 @@ def test_languages_learn_from_labels_only(spark, documents):
     invented = {"aa": "bado kimu rela ", "bb": "schtro gnurf plix ", "cc": "oueille auxoi étion "}
     rows = [(i, invented[lang] * (1 + i % 7), lang) for i in range(30) for lang in invented]
     model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    asked = spark.createDataFrame([(1, "kimu bado", "bb"), (2, "plix", None), (3, None, "aa"), (4, "12 !", "aa")],
+    asked = spark.createDataFrame([(1, "kimu bado", "bb"), (2, "plix", None), (3, None, "aa"), (4, "12 !", "aa"),
+                                   (5, "\U0001f600" * 50, "aa"), (6, "12,50 € " * 9, None), (7, "€ " * 50 + "plix", None)],
                                   "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang_pred for r in language.identify(asked, model).collect()}
-    assert found == {1: "aa", 2: "bb", 3: "und", 4: "und"}
+    assert found.pop(7) != "und"
+    assert found == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: "und", 6: "und"}
     unlearned = language.fit_languages(asked.limit(0))
     assert {r.lang_pred for r in language.identify(documents, unlearned).collect()} == {"und"}
 
