@@ -5,6 +5,8 @@ hashed byte trigrams tells the languages with a 1 from those with a 0; its
 weights are log ratios of trigram counts, which all training texts contribute
 to. The codeword with the smallest weighted loss over the bits names the
 language, and a text whose best two codewords are close is flagged as ambiguous.
+The nearest codeword may still be far: a long text whose trigrams are much rarer in
+the named language than in that language's own texts is in none that was learned.
 """
 
 from __future__ import annotations
@@ -28,8 +30,14 @@ UNKNOWN = "und"
 #: Mean margins are about 1; this turns them into losses that tell codewords apart.
 SHARPNESS = 4.0
 AMBIGUOUS = 0.6
+#: Texts of so many trigrams or more can be in no learned language.
+LONG = 200
+#: How much rarer their trigrams are then, as a mean logarithm. Most texts of a language
+#: stay within 1 of its mean, and other languages in the same script are 4 to 6 away.
+FAR = 3.3
 
 _LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()), lower=True)
+_SYMBOLS = r"[^\p{L}\p{M}\x00-\x7F]+"
 
 
 @dataclass
@@ -41,6 +49,9 @@ class LanguageModel:
     weights: np.ndarray
     #: What a wrong bit costs: how well its two sides differ.
     reliability: np.ndarray
+    #: Log share of each trigram, a row per language, and its mean over texts of the language.
+    shares: np.ndarray
+    usual: np.ndarray
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,9 +113,12 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
                                    F.collect_list("seen").alias("seen"), F.sum("seen").alias("n"))
               .orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect())
     counts = sorted(counts, key=lambda row: row["lang"])
-    shares = np.full((len(counts), BUCKETS), 0.5)
-    for row, found in zip(shares, counts, strict=True):
-        row[found["buckets"]] += found["seen"]
+    shares, usual = np.full((len(counts), BUCKETS), 0.5), np.zeros(len(counts))
+    for i, found in enumerate(counts):
+        seen = np.array(found["seen"], float)
+        shares[i, found["buckets"]] += seen
+        # Each trigram is judged by the others, as one of a new text would be.
+        usual[i] = (seen * np.log((seen - 0.5) / (shares[i].sum() - 1))).sum() / seen.sum()
     shares /= shares.sum(1, keepdims=True)
     code = codewords(len(counts))
     weights, reliability = np.zeros((BUCKETS, code.shape[1]), np.float32), np.zeros(code.shape[1])
@@ -114,7 +128,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
         reliability[bit] = ((ones - zeros) * ratio).sum() / 2
         weights[:, bit] = ratio / max(reliability[bit], 1e-9)
     return LanguageModel([row["lang"] for row in counts], code, weights,
-                         reliability / max(reliability.mean(), 1e-9) if len(reliability) else reliability)
+                         reliability / max(reliability.mean(), 1e-9) if len(reliability) else reliability,
+                         np.log(shares).astype(np.float32), usual)
 
 
 def has_letter(texts: pa.Array) -> np.ndarray:
@@ -122,9 +137,8 @@ def has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text."""
-    n = len(model.languages)
+def _decode(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nearest language of each text, its score, and whether the text is long and far even from it."""
     buckets, text = _trigrams(texts)
     seen = np.bincount(text, minlength=len(texts))
     margins = np.zeros((len(texts), model.code.shape[1]))
@@ -132,22 +146,35 @@ def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarra
         margins[:, bit] = np.bincount(text, model.weights[:, bit][buckets], minlength=len(texts))
     margins /= np.maximum(seen, 1)[:, None]
     loss = np.stack([(np.logaddexp(0, -SHARPNESS * margins * word) * model.reliability).sum(1)
-                     for word in model.code], axis=1) if n else np.zeros((len(texts), 0))
+                     for word in model.code], axis=1)
     chance = np.exp(loss.min(1, initial=np.inf)[:, None] - loss)
     chance /= chance.sum(1, keepdims=True)
-    known = has_letter(texts)
-    if not n:
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
     best = chance.argmax(1)
+    closeness = np.bincount(text, model.shares[best[text], buckets], minlength=len(texts)) / np.maximum(seen, 1)
+    return best, chance.max(1), (seen >= LONG) & (closeness < model.usual[best] - FAR)
+
+
+def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text."""
+    if not model.languages:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+    best, score, far = _decode(texts, model)
+    again = np.flatnonzero(far)
+    if len(again):
+        # Trigrams take symbols outside ASCII for letters. Many emoji don't make a text foreign.
+        plain = pc.replace_substring_regex(texts.take(pa.array(again)), _SYMBOLS, " ")
+        best[again], score[again], far[again] = _decode(plain, model)
+    known = has_letter(texts) & ~far
     return ([model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)],
-            np.where(known, chance.max(1), 0.0))
+            np.where(known, score, 0.0))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to ``doc_id``.
 
     Only ``text`` is looked at. Texts that are null or have no letter get
-    ``und`` and a score of 0, as does every text if no language was learned.
+    ``und`` and a score of 0, as do long texts far from every learned language,
+    and every text if none was learned.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

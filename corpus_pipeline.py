@@ -8,14 +8,19 @@ All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewatch.llm import decontaminate, jaccard_join, language, packing, queries, secret_scan
 from candlewatch.llm.work import keep
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, or without a letter."""
-    found = language.identify(docs, language.fit_languages(docs))
+    """Drop documents without a recognisable language: null, without a letter, or long
+    and far from every language that the labels teach. Without labels only the first two."""
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return docs.join(found.where(found.lang_pred == language.UNKNOWN).select("doc_id"), "doc_id",
                      "left_anti").select(*docs.columns)
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from candlewatch.llm import (
     backoff_scores,
     decontaminate,
@@ -187,6 +188,29 @@ def test_languages_learn_from_labels_only(spark, documents):
     assert {r.lang_pred for r in language.identify(documents, unlearned).collect()} == {"und"}
 
 
+def _invented_language(seed: int, syllables: str) -> list[str]:
+    """Texts of 300 words from 400 invented ones."""
+    draw, parts = random.Random(seed), syllables.split()
+    words = ["".join(draw.choices(parts, k=draw.randint(1, 3))) for _ in range(400)]
+    return [" ".join(draw.choices(words, k=300)) for _ in range(40)]
+
+
+def test_long_texts_of_unlearned_languages_are_dropped(spark):
+    learned = {"aa": _invented_language(1, "ba do ki mu re la so"), "bb": _invented_language(2, "schtr gnu pli xen orf")}
+    other = [*_invented_language(3, "jy vqu hwe zzi fao"), *_invented_language(4, "жы ще бло гри")]
+    learned["bb"][-1] = learned["bb"][-1].replace(" ", " \U0001f600\U0001f680\U0001f389 ")
+    rows = [(text, lang) for lang, texts in learned.items() for text in texts] + [(text, None) for text in other]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
+
+
+def test_documents_without_labels_keep_all_texts_with_letters(spark):
+    rows = [(1, "clean text", None), (2, None, None), (3, "12,50 €", None), (4, "été", None), (5, "日本語\n", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [1, 4, 5]
+
+
 def test_quality_tells_noise_from_text(spark):
     rows = [(i, _text(50) if i % 4 else " ".join(w + "###" for w in _text(50).split())) for i in range(400)]
     documents = spark.createDataFrame([*rows, (1000, None), (1001, "")], "doc_id long, text string")
