@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from . import (
     backoff_scores,
+    centroid_clusters,
     decontaminate,
+    fill_in_middle,
     jaccard_join,
     language,
     lattice,
+    nearest_vectors,
     packing,
     quality,
     repeated_spans,
@@ -98,3 +101,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stupid-backoff score of every document against the counts of all."""
     return backoff_scores.score_documents(_table(spark, data_dir, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents cut for filling in the middle, as digests of the result and of the text rebuilt from it."""
+    stored = fill_in_middle.store_frames(_table(spark, data_dir, "documents"))
+    return fill_in_middle.digests(fill_in_middle.fill_in_middle(stored))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors grouped around 16 centroids."""
+    return centroid_clusters.cluster_vectors(_table(spark, data_dir, "embeddings")).drop("centroid")
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one, among all."""
+    return nearest_vectors.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
