@@ -38,6 +38,8 @@ MORE_ORDERS = (1, 2)
 COMMON_SHARE = 0.0005
 LEAST_COMMON = 25
 MOST_COMMON = 1_000_000
+#: Up to this many document ids go to every executor; more are joined by a shuffle.
+MOST_SENT = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -120,10 +122,17 @@ def _prefixes(documents: DataFrame, common: DataFrame, width: int, percent: int)
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _paired(table: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose document is in one of the pairs ``a, b``."""
+    ids = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    return table.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, "doc_id", "left_semi")
+
+
 def _verified(pairs: DataFrame, prefixes: DataFrame, documents: DataFrame, width: int,
               percent: int) -> DataFrame:
     """The candidate pairs ``a, b`` that pass every further order and are similar."""
     orders = [f"order{k}" for k in MORE_ORDERS]
+    prefixes = _paired(prefixes.select("doc_id", *orders), pairs)
     sides = [prefixes.select(F.col("doc_id").alias(side),
                              *[F.col(o).alias(f"{side}_{o}") for o in orders])
              for side in "ab"]
@@ -150,9 +159,8 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, documents: DataFrame, width
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    wanted = passed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    shingled = (documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                .mapInArrow(sets, "doc_id long, shingles array<long>"))
+    shingled = _paired(documents.select("doc_id", "text"), passed).mapInArrow(
+        sets, "doc_id long, shingles array<long>")
     return (passed.join(shingled.toDF("b", "b_set"), "b").join(shingled.toDF("a", "a_set"), "a")
             .select("a", "b", "a_set", "b_set").mapInArrow(similar, "a long, b long"))
 
