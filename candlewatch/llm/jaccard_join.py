@@ -33,11 +33,12 @@ from .work import keep
 
 #: Orders besides the first, as seeds of hash orders.
 MORE_ORDERS = (1, 2)
-#: Shingles in at least this share of all documents go last in the first order.
-#: With n shingles a document on average there are at most n / share of them.
-COMMON_SHARE = 0.0005
+#: Shingles found in this many documents go last in the first order, the most frequent
+#: ones if there are more than ``MOST_COMMON``.
 LEAST_COMMON = 25
 MOST_COMMON = 1_000_000
+#: Shingles that a task counts at a time.
+COUNTED = 4_000_000
 #: Up to this many document ids go to every executor; more are joined by a shuffle.
 MOST_SENT = 2_000_000
 
@@ -62,27 +63,31 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def _common_shingles(documents: DataFrame, width: int) -> np.ndarray:
-    """Shingles that a large share of documents holds.
+    """Shingles that many documents hold.
 
-    Each task reports those frequent among its own documents. The list only
-    decides the order of shingles, so a miss costs time and never a link.
+    Tasks report the shingles that repeat within some thousand documents. One that many
+    documents share does so again and again, wherever they lie. The list only decides the
+    order of shingles, so a miss costs time and never a link.
     """
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, seen = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_pydict({
+            "shingle": shingles[seen > 1].view(np.int64), "seen": seen[seen > 1]})
+
     def count(batches):
-        sets, documents = [], 0
+        sets, size = [], 0
         for batch in table_slices(batches):
-            sets.extend(shingle_sets(batch.column("text"), width))
-            documents += batch.num_rows
-        if not sets:
-            return
-        shingles, seen = np.unique(np.concatenate(sets), return_counts=True)
-        often = seen >= max(3, documents * COMMON_SHARE)
-        yield pa.RecordBatch.from_pydict({
-            "shingle": shingles[often].view(np.int64), "seen": seen[often]})
+            for found in shingle_sets(batch.column("text"), width):
+                sets.append(found)
+                size += len(found)
+            if size >= COUNTED:
+                yield repeated(sets)
+                sets, size = [], 0
+        if sets:
+            yield repeated(sets)
 
-    total = documents.count()
     common = (documents.select("text").mapInArrow(count, "shingle long, seen long")
-              .groupBy("shingle").agg(F.sum("seen").alias("seen"))
-              .where(F.col("seen") >= max(LEAST_COMMON, total * COMMON_SHARE))
+              .groupBy("shingle").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= LEAST_COMMON)
               .orderBy(F.desc("seen")).limit(MOST_COMMON).select("shingle"))
     return np.sort(common.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
