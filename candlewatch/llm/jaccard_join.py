@@ -2,9 +2,9 @@
 
 Prefix filtering under several global token orders: in any fixed order of all
 shingles, two sets of similarity t share one of their first
-``size - ceil(t * size) + 1`` shingles. A pair is a candidate only if that
-holds under every order used; candidates are then compared in full, so the
-result is exact.
+``size - ceil(t * size) + 1`` shingles, and differ in few of them. A pair is a
+candidate only if that holds under every order used; candidates are then compared
+in full, so the result is exact.
 
 * Documents with equal sets are one class; only its smallest id is compared.
 * The first order puts shingles that very many documents share last, the rest
@@ -117,33 +117,49 @@ def _prefixes(documents: DataFrame, common: DataFrame, width: int, percent: int)
                 first.append(shingles[:end])
             columns.append(as_lists(np.concatenate(first).view(np.int64), ends, pa.int64()))
             for k in MORE_ORDERS:
-                parts = [np.partition(reorder(s, k), end - 1)[:end] if end else s
+                # 31 bits of each are enough: where two shingles agree, sets differ by less, never more.
+                parts = [np.unique(np.partition(reorder(s, k), end - 1)[:end] >> np.uint64(33)) if end else s
                          for s, end in zip(sets, ends, strict=True)]
-                short = (np.concatenate(parts) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                columns.append(as_lists(short, ends, pa.int32()))
+                columns.append(as_lists(np.concatenate(parts).astype(np.int32), [len(p) for p in parts],
+                                        pa.int32()))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = [part.split()[0] for part in schema.split(", ")]
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _paired(table: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose document is in one of the pairs ``a, b``."""
-    ids = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-    return table.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, "doc_id", "left_semi")
+def _filtered(table: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Rows of ``table`` by whether ``ids`` has their document (``left_semi`` or ``left_anti``)."""
+    ids = keep(ids, "chosen")
+    return table.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, "doc_id", how)
+
+
+def _paired(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
+def _close_in(order: str, percent: int):
+    """Sets ``a`` and ``b`` can be similar enough by their first shingles in an order.
+
+    Up to where the shorter prefix ends both sets are known in full. The shingles that
+    only one of them has there must not be more than similar sets may differ in.
+    """
+    a, b = F.col(f"a_{order}"), F.col(f"b_{order}")
+    end = F.least(F.element_at(a, -1), F.element_at(b, -1))
+    known = F.size(F.filter(a, lambda x: x <= end)) + F.size(F.filter(b, lambda x: x <= end))
+    differ = known - 2 * F.size(F.array_intersect(a, b))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
 
 
 def _verified(pairs: DataFrame, prefixes: DataFrame, documents: DataFrame, width: int,
               percent: int) -> DataFrame:
     """The candidate pairs ``a, b`` that pass every further order and are similar."""
     orders = [f"order{k}" for k in MORE_ORDERS]
-    prefixes = _paired(prefixes.select("doc_id", *orders), pairs)
-    sides = [prefixes.select(F.col("doc_id").alias(side),
-                             *[F.col(o).alias(f"{side}_{o}") for o in orders])
-             for side in "ab"]
+    prefixes = _filtered(prefixes.select("doc_id", "n_shingles", *orders), _paired(pairs), "left_semi")
+    sides = [prefixes.toDF(side, f"{side}_size", *[f"{side}_{o}" for o in orders]) for side in "ab"]
     passed = pairs.join(sides[0], "a").join(sides[1], "b")
     for order in orders:
-        passed = passed.where(F.arrays_overlap(f"a_{order}", f"b_{order}"))
+        passed = passed.where(_close_in(order, percent))
     passed = keep(passed.select("a", "b"), "candidates")
 
     def sets(batches):
@@ -164,7 +180,7 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, documents: DataFrame, width
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    shingled = _paired(documents.select("doc_id", "text"), passed).mapInArrow(
+    shingled = _filtered(documents.select("doc_id", "text"), _paired(passed), "left_semi").mapInArrow(
         sets, "doc_id long, shingles array<long>")
     return (passed.join(shingled.toDF("b", "b_set"), "b").join(shingled.toDF("a", "a_set"), "a")
             .select("a", "b", "a_set", "b_set").mapInArrow(similar, "a long, b long"))
@@ -196,8 +212,8 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
         classes, ["n_shingles", "mark", "mark2"], "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
     members = keep(members, "classes")
-    prefixes = table.where("n_shingles > 0").join(
-        members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    copies = members.where("doc_id <> class_id").select("doc_id")
+    prefixes = _filtered(table.where("n_shingles > 0"), copies, "left_anti")
 
     listed = prefixes.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_size"),
                              F.posexplode("first").alias("b_place", "shingle"))
