@@ -12,7 +12,9 @@ How the table before each alert is found without a per-alert scan:
 * ``day_index`` holds one row per symbol-day known anywhere: the stored row
   and, from the applied snapshots, the first and last poll key, the first
   open and the last values (an aggregation with map-side combine).
-* Each alert probes the calendar days of its range with an equi-join on
+* Nearly always the earlier days were last polled before the alert. Their
+  extremes come from one window over the day index, joined on the alert's day.
+* Other alerts probe the calendar days of their range with an equi-join on
   ``(symbol, day)``. A day whose polls all came before the alert shows its
   last values; a day first polled after the alert shows its stored row.
 * Only days that were being polled around the alert's time ("open" days)
@@ -168,9 +170,6 @@ def table_before(polls: DataFrame, index: DataFrame, states: DataFrame, days_bac
                        *[F.col(f"_state.{c}").alias(c) for c in CANDLE_COLUMNS])
 
 
-GROUP = ["symbol", "trade_date", "as_of"]
-
-
 def with_settled(polls: DataFrame, index: DataFrame) -> DataFrame:
     """Mark alerting polls whose history is ``settled``: every earlier day of
     the symbol was last polled before them, no later day was polled before them
@@ -218,65 +217,59 @@ def alert_history(alerts: DataFrame, states: DataFrame, stored: DataFrame, order
 
 def split_shared(polls: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """Split alerting polls into those whose table before them, apart from
-    their own day, is shared by every poll of the same ``(symbol, trade_date,
-    as_of)`` group, and the rest.
+    their own day, is shared by every poll of that symbol-day, and the rest.
 
-    A settled poll whose own day lies in the trailing range, and not ahead of
-    its time, shares its history: the earlier days show their final rows and
-    its own day is the newest row.
+    A settled poll whose own day lies in the trailing range of ``days``, and not
+    ahead of its time, shares its history: the earlier days show their final
+    rows and its own day is the newest row.
     """
     shared = F.col("settled") & F.col("trade_date").between(
         F.date_sub("as_of", days), F.date_add("as_of", 1))
     return polls.where(shared), polls.where(~shared)
 
 
-def group_history(shared: DataFrame, index: DataFrame, days: int) -> DataFrame:
-    """Per group, the rows of the days before its own day in the trailing
-    range, each at its final state (or stored row when never polled)."""
-    groups = shared.select(*GROUP).distinct()
-    span = F.sequence(F.date_sub("as_of", days), F.date_sub("trade_date", 1))
-    probes = (groups.where(F.col("trade_date") > F.date_sub("as_of", days))
-              .select(*GROUP, F.explode(span).alias("day")))
-    joined = probes.join(index.withColumnRenamed("trade_date", "day"), ["symbol", "day"])
+def final_rows(index: DataFrame) -> DataFrame:
+    """Each symbol-day at its final state, or as stored when it was never polled."""
     final = F.struct(
         F.coalesce(F.col("stored.open_price"), F.col("first_open")).alias("open_price"),
         *[F.col(f"last.{c}").alias(c) for c in CANDLE_COLUMNS[1:]])
     state = F.when(F.col("last_key").isNotNull(), final).otherwise(F.col("stored"))
-    return (joined.select(*GROUP, "day", state.alias("_s")).where(F.col("_s").isNotNull())
-            .select(*GROUP, "day", *[F.col(f"_s.{c}").alias(c) for c in CANDLE_COLUMNS]))
+    return index.select(*DAY, state.alias("_s")).where(F.col("_s").isNotNull()).select(*DAY, "_s.*")
 
 
-def shared_extremes(shared: DataFrame, history: DataFrame, horizons=HORIZONS) -> DataFrame:
-    """Context extremes of polls with a shared history: the group's extremes
-    combined with the poll's own row."""
-    aggs = []
-    for n in horizons:
-        cond = F.col("day") >= F.date_sub("as_of", n)
-        aggs.append(F.max(F.when(cond, F.col("high_price"))).alias(f"_gh_{n}"))
-        aggs.append(F.min(F.when(cond, F.col("low_price"))).alias(f"_gl_{n}"))
-    per_group = history.groupBy(*GROUP).agg(*aggs)
-    joined = shared.join(per_group, GROUP, "left")
-    cols = []
-    for n in horizons:
-        own_in = F.col("trade_date") >= F.date_sub("as_of", n)
-        own_high = F.when(own_in, F.col("own_row.high_price"))
-        own_low = F.when(own_in, F.col("own_row.low_price"))
-        cols.append(F.nullif(F.greatest(F.col(f"_gh_{n}"), own_high), F.lit(0.0)).alias(f"high_{n}"))
-        cols.append(F.nullif(F.least(F.col(f"_gl_{n}"), own_low), F.lit(0.0)).alias(f"low_{n}"))
-    return joined.select("seq", *cols)
+def day_extremes(index: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """Per symbol-day, the extremes of the days before it in each trailing range.
+
+    ``_high_N_0`` counts from the day itself and ``_high_N_1`` from the day before, for
+    polls made while the UTC date was still that one. All ranges share one sorted window
+    over a table with one row per day.
+    """
+    by_date = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date"))
+    ranges = [(n, late, by_date.rangeBetween(-(n + late), -1)) for n in horizons for late in (0, 1)]
+    return final_rows(index).select(
+        *DAY, *[F.max("high_price").over(span).alias(f"_high_{n}_{late}") for n, late, span in ranges],
+        *[F.min("low_price").over(span).alias(f"_low_{n}_{late}") for n, late, span in ranges])
+
+
+def shared_extremes(shared: DataFrame, extremes: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """Context extremes of polls with a shared history: those of the days before,
+    from ``day_extremes``, combined with the poll's own row."""
+    late = F.col("trade_date") > F.col("as_of")
+
+    def whole(side: str, n: int, combine) -> Column:
+        before = F.when(late, F.col(f"_{side}_{n}_1")).otherwise(F.col(f"_{side}_{n}_0"))
+        return F.nullif(combine(before, F.col(f"own_row.{side}_price")), F.lit(0.0)).alias(f"{side}_{n}")
+
+    return shared.join(extremes, DAY, "left").select(
+        "seq", *[whole(side, n, combine) for n in horizons
+                 for side, combine in (("high", F.greatest), ("low", F.least))])
 
 
 def final_series(index: DataFrame) -> DataFrame:
     """Each symbol's days at their final state, numbered oldest first, with
     exact decimal running sums of the close and the running sums ``w`` and
     ``w - 1`` rows back (one row per symbol-day, a small table)."""
-    final = F.struct(
-        F.coalesce(F.col("stored.open_price"), F.col("first_open")).alias("open_price"),
-        *[F.col(f"last.{c}").alias(c) for c in CANDLE_COLUMNS[1:]])
-    state = F.when(F.col("last_key").isNotNull(), final).otherwise(F.col("stored"))
-    rows = (index.select("symbol", F.col("trade_date").alias("day"), state.alias("_s"))
-            .where(F.col("_s").isNotNull())
-            .select("symbol", "day", *[F.col(f"_s.{c}").alias(c) for c in CANDLE_COLUMNS]))
+    rows = final_rows(index).withColumnRenamed("trade_date", "day")
     by_day = Window.partitionBy("symbol").orderBy("day")
     zero = F.lit(0).cast(series.MA_DECIMAL)
     rows = rows.select("*", F.row_number().over(by_day).alias("rn"),
@@ -373,13 +366,15 @@ def context_extremes(before: DataFrame, horizons=HORIZONS) -> DataFrame:
 def period_context(history: AlertHistory, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                    horizons=HORIZONS) -> DataFrame:
     """Per alerting poll, ``high_N``/``low_N`` of the table just before it.
-    Polls with a shared history use their group's extremes; the rest probe
+    Polls with a shared history use the extremes of their day; the rest probe
     their own trailing range."""
-    days = max(horizons)
-    shared, other = split_shared(history.polls, days)
-    before = table_before(other, history.index, history.states, days, bucket_seconds, history.order)
-    return shared_extremes(shared, group_history(shared, history.index, days), horizons).unionByName(
-        context_extremes(before, horizons))
+    shared, other = split_shared(history.polls, 0)
+    found = shared_extremes(shared, day_extremes(history.index, horizons), horizons)
+    if other.isEmpty():
+        return found
+    before = table_before(other, history.index, history.states, max(horizons), bucket_seconds,
+                          history.order)
+    return found.unionByName(context_extremes(before, horizons))
 
 
 def alert_context(alerts: DataFrame, extremes: DataFrame, horizons=HORIZONS) -> DataFrame:
@@ -427,6 +422,8 @@ def outbox_kind(history: AlertHistory, days: int = OUTBOX_HISTORY_DAYS,
     own_ok = F.col("trade_date") >= F.date_sub("as_of", days)
     quick = history.polls.where(own_ok).select("seq", F.lit("photo").alias("kind"))
     rest = history.polls.where(~own_ok)
+    if rest.isEmpty():
+        return quick
     found = (table_before(rest, history.index, history.states, days, bucket_seconds, history.order)
              .select("seq").distinct().withColumn("_found", F.lit(True)))
     slow = rest.join(found, "seq", "left").select(
@@ -443,11 +440,13 @@ def alert_chart_series(alerts: DataFrame, history: AlertHistory,
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The chart series of each alert, from the table before it."""
     shared, other = split_shared(history.polls, series.CHART_DAYS)
-    before = table_before(other, history.index, history.states, series.CHART_DAYS, bucket_seconds,
-                          history.order)
-    frames = series.chart_frame(before, ["seq"], None).select("seq", *series.CHART_COLUMNS)
     finals = history.save(final_series(history.index), "final-series")
-    frames = frames.unionByName(shared_charts(shared, finals).select("seq", *series.CHART_COLUMNS))
+    frames = shared_charts(shared, finals).select("seq", *series.CHART_COLUMNS)
+    if not other.isEmpty():
+        before = table_before(other, history.index, history.states, series.CHART_DAYS, bucket_seconds,
+                              history.order)
+        frames = frames.unionByName(
+            series.chart_frame(before, ["seq"], None).select("seq", *series.CHART_COLUMNS))
     types = alerts.select("seq", "alert_type").distinct()
     return frames.join(types, "seq").select("seq", "alert_type", *series.CHART_COLUMNS)
 

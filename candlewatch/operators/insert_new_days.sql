@@ -30,31 +30,9 @@ FROM typed
 WHERE status = 200 AND trade_date IS NOT NULL
   AND isfinite(open_price) AND isfinite(high_price) AND isfinite(low_price)
   AND isfinite(close_price) AND isfinite(volume)
-),
-folds AS (
-    SELECT symbol, trade_date,
-           arg_min(open_price, (polled_at, seq)) AS first_open,
-           arg_max(high_price, (polled_at, seq)) AS l_high, arg_max(low_price, (polled_at, seq)) AS l_low,
-           arg_max(close_price, (polled_at, seq)) AS l_close, arg_max(volume, (polled_at, seq)) AS l_volume,
-           max((polled_at, seq)) AS l_key
-    FROM snapshots  GROUP BY symbol, trade_date
-), merged AS (
-    SELECT coalesce(d.symbol, f.symbol) AS symbol, coalesce(d.trade_date, f.trade_date) AS trade_date,
-           CASE WHEN d.symbol IS NULL THEN 'insert'
-                WHEN f.symbol IS NOT NULL AND (d.last_polled_at IS NULL OR f.l_key > (d.last_polled_at, d.last_seq)) THEN 'update'
-                ELSE 'keep' END AS action,
-           d.open_price, d.high_price, d.low_price, d.close_price, d.volume, d.last_polled_at, d.last_seq,
-           f.first_open, f.l_high, f.l_low, f.l_close, f.l_volume, f.l_key
-    FROM daily_candles d FULL OUTER JOIN folds f ON d.symbol = f.symbol AND d.trade_date = f.trade_date
-), result AS (
-    SELECT symbol, trade_date, action,
-           CASE WHEN action = 'insert' THEN first_open ELSE open_price END AS open_price,
-           CASE WHEN action = 'keep' THEN high_price ELSE l_high END AS high_price,
-           CASE WHEN action = 'keep' THEN low_price ELSE l_low END AS low_price,
-           CASE WHEN action = 'keep' THEN close_price ELSE l_close END AS close_price,
-           CASE WHEN action = 'keep' THEN volume ELSE l_volume END AS volume,
-           CASE WHEN action = 'keep' THEN last_polled_at ELSE l_key[1] END AS last_polled_at,
-           CASE WHEN action = 'keep' THEN last_seq ELSE l_key[2] END AS last_seq
-    FROM merged
 )
-SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume, last_polled_at, last_seq FROM result WHERE action = 'insert'
+SELECT s.symbol, s.trade_date, s.open_price, s.high_price, s.low_price, s.close_price, s.volume,
+       s.polled_at AS last_polled_at, s.seq AS last_seq
+FROM snapshots s
+WHERE NOT EXISTS (SELECT 1 FROM daily_candles d WHERE d.symbol = s.symbol AND d.trade_date = s.trade_date)
+QUALIFY row_number() OVER (PARTITION BY s.symbol, s.trade_date ORDER BY s.polled_at, s.seq) = 1

@@ -17,7 +17,7 @@ hot symbols do not gather in one task) and one join of two day-level tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.functions.clocks import poll_key
@@ -26,60 +26,69 @@ from candlewatch.sources.schemas import CANDLE_COLUMNS, STORED_COLUMNS
 
 
 def day_folds(snapshots: DataFrame) -> DataFrame:
-    """Per symbol-day: the earliest snapshot's open and the latest snapshot."""
+    """Per symbol-day, its ``earliest`` and ``latest`` snapshot by poll time."""
     key = poll_key(F.col("polled_at"), F.col("seq"))
-    latest = F.struct(*[F.col(c) for c in CANDLE_COLUMNS], F.col("polled_at"), F.col("seq"))
-    return snapshots.groupBy(*DAY).agg(
-        F.min_by("open_price", key).alias("first_open"),
-        F.max_by(latest, key).alias("latest"),
-        F.max(key).alias("latest_key"),
-    )
+    row = F.struct(*CANDLE_COLUMNS, "polled_at", "seq")
+    return snapshots.groupBy(*DAY).agg(F.min_by(row, key).alias("earliest"),
+                                       F.max_by(row, key).alias("latest"))
+
+
+def _fold_key(fold: str) -> Column:
+    return poll_key(F.col(f"{fold}.polled_at"), F.col(f"{fold}.seq"))
+
 
+def merge_folds(folds: DataFrame) -> DataFrame:
+    """The folds of a whole poll log from the folds of its parts, in any order."""
+    return folds.groupBy(*DAY).agg(F.min_by("earliest", _fold_key("earliest")).alias("earliest"),
+                                   F.max_by("latest", _fold_key("latest")).alias("latest"))
 
-def _merge(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    folds = day_folds(snapshots)
+
+def _merge(stored: DataFrame, folds: DataFrame) -> DataFrame:
     marked = stored.select(*STORED_COLUMNS, F.lit(True).alias("_stored"),
                            stored_key(stored).alias("_stored_key"))
-    joined = marked.join(folds, DAY, "full_outer")
+    joined = marked.join(folds.select(*DAY, "earliest", "latest"), DAY, "full_outer")
     newer = F.col("latest").isNotNull() & (
-        F.col("_stored_key").isNull() | (F.col("latest_key") > F.col("_stored_key")))
+        F.col("_stored_key").isNull() | (_fold_key("latest") > F.col("_stored_key")))
     is_stored = F.coalesce(F.col("_stored"), F.lit(False))
     action = (F.when(~is_stored, F.lit("insert"))
               .when(newer, F.lit("update"))
               .otherwise(F.lit("keep")))
 
-    def pick(col: str) -> F.Column:
-        return F.when(F.col("_action") == "keep", F.col(col)).otherwise(F.col(f"latest.{col}"))
+    def pick(col: str, source: str | None = None) -> Column:
+        return F.when(F.col("_action") == "keep", F.col(col)).otherwise(
+            F.col(f"latest.{source or col}")).alias(col)
 
     return joined.withColumn("_action", action).select(
         *DAY,
-        F.when(F.col("_action") == "insert", F.col("first_open"))
+        F.when(F.col("_action") == "insert", F.col("earliest.open_price"))
         .otherwise(F.col("open_price")).alias("open_price"),
-        pick("high_price").alias("high_price"),
-        pick("low_price").alias("low_price"),
-        pick("close_price").alias("close_price"),
-        pick("volume").alias("volume"),
-        F.when(F.col("_action") == "keep", F.col("last_polled_at"))
-        .otherwise(F.col("latest.polled_at")).alias("last_polled_at"),
-        F.when(F.col("_action") == "keep", F.col("last_seq"))
-        .otherwise(F.col("latest.seq")).alias("last_seq"),
+        *[pick(c) for c in CANDLE_COLUMNS[1:]],
+        pick("last_polled_at", "polled_at"), pick("last_seq", "seq"),
         F.col("_action").alias("action"),
     )
 
 
+def upsert_folds(stored: DataFrame, folds: DataFrame) -> DataFrame:
+    """The whole table after applying every snapshot that the folds stand for."""
+    return _merge(stored, folds).drop("action")
+
+
 def upsert_candles(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The whole table after applying every snapshot."""
-    return _merge(stored, snapshots).drop("action")
+    return upsert_folds(stored, day_folds(snapshots))
 
 
 def insert_new_days(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Only the rows that snapshots add for days the table does not have."""
-    return _merge(stored, snapshots).where(F.col("action") == "insert").drop("action")
+    """Rows for the days that the table does not have, as their first snapshot gives them."""
+    new = day_folds(snapshots).join(stored.select(*DAY), DAY, "left_anti")
+    return new.select(*DAY, *[f"earliest.{c}" for c in CANDLE_COLUMNS],
+                      F.col("earliest.polled_at").alias("last_polled_at"),
+                      F.col("earliest.seq").alias("last_seq"))
 
 
 def update_stored_days(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Only the stored rows that newer snapshots overwrite (open kept)."""
-    return _merge(stored, snapshots).where(F.col("action") == "update").drop("action")
+    return _merge(stored, day_folds(snapshots)).where(F.col("action") == "update").drop("action")
 
 
 def candles_as_of(stored: DataFrame, snapshots: DataFrame, cutoff) -> DataFrame:

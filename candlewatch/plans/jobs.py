@@ -204,7 +204,7 @@ def bulk_load_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, repeated = bulk_load(inp.pages)
     lake = _lake(spark, data_dir)
     append_errors(lake, repeated)
-    return lake.overwrite(rows, "bulk_loaded_candles").select(*STORED_COLUMNS)
+    return lake.publish(rows, "bulk_loaded_candles").select(*STORED_COLUMNS)
 
 
 def bootstrap_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def bootstrap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table, errors = bootstrap_table(inp.watchlists, inp.pages, inp.stored)
     lake = _lake(spark, data_dir)
     append_errors(lake, errors)
-    return lake.overwrite(table, "bootstrapped_candles").select(*STORED_COLUMNS)
+    return lake.publish(table, "bootstrapped_candles").select(*STORED_COLUMNS)
 
 
 def insert_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,14 +232,14 @@ def upsert_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all valid polls; writes and returns the whole table."""
     inp = Inputs(spark, data_dir)
     table = store.upsert_candles(inp.stored, inp.snapshots)
-    return _lake(spark, data_dir).overwrite(table, "upserted_candles").select(*STORED_COLUMNS)
+    return _lake(spark, data_dir).publish(table, "upserted_candles").select(*STORED_COLUMNS)
 
 
 def settle_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrects the upserted table with final candles; writes and returns it."""
     inp = Inputs(spark, data_dir)
     table = settled.settle_candles(store.upsert_candles(inp.stored, inp.snapshots), inp.final_candles)
-    return _lake(spark, data_dir).overwrite(table, "settled_candles").select(*STORED_COLUMNS)
+    return _lake(spark, data_dir).publish(table, "settled_candles").select(*STORED_COLUMNS)
 
 
 def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +310,7 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the chart series table as of the report date."""
     inp = Inputs(spark, data_dir)
     frame = series.chart_series(inp.stored, inp.as_of)
-    return _lake(spark, data_dir).overwrite(frame, "chart_series").select(*series.CHART_COLUMNS)
+    return _lake(spark, data_dir).publish(frame, "chart_series").select(*series.CHART_COLUMNS)
 
 
 def history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +325,7 @@ def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes rows that break price rules to a quarantine table."""
     flagged = series.quality_flags(Inputs(spark, data_dir).stored)
-    return _lake(spark, data_dir).overwrite(flagged, "quarantine").select(
+    return _lake(spark, data_dir).publish(flagged, "quarantine").select(
         "symbol", "trade_date", "reason")
 
 
@@ -377,7 +377,7 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.poll_gaps(Inputs(spark, data_dir).snapshots)
+    return feed.poll_gaps(Inputs(spark, data_dir).distinct_snapshots)
 
 
 def intraday_candles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ All outputs of one input folder live under one lake folder:
 
 Writes are plain Parquet:
 
-* ``overwrite`` replaces a derived table and returns it read back, which also
-  cuts the lineage of long plans.
+* ``publish`` writes a new version of a derived table and returns it read back;
+  ``overwrite`` replaces a table that only one job reads.
 * ``append_new`` appends only rows whose key is not in the table yet, so a
   rerun appends nothing (outboxes, dead letters).
 * ``commit_version`` writes a new numbered version of a stateful table; a
@@ -68,9 +68,6 @@ class Lake:
     def path(self, table: str) -> str:
         return posixpath.join(self.root, table)
 
-    def exists(self, table: str) -> bool:
-        return path_exists(self.spark, posixpath.join(self.path(table), "_SUCCESS"))
-
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
@@ -98,16 +95,22 @@ class Lake:
     def append_new(self, df: DataFrame, table: str, key: list[str]) -> DataFrame:
         """Append the rows of ``df`` whose ``key`` the table does not hold yet;
         returns the table's rows for the keys of ``df``."""
-        if self.exists(table):
-            existing = self.read(table).select(*key)
+        df = self.work_table(df, table)
+        new = df
+        if path_exists(self.spark, self.path(table)):
+            # The schema is given, as a first write that broke off may have left no file.
+            existing = self.spark.read.schema(df.schema).parquet(self.path(table)).select(*key)
             new = df.join(existing, key, "left_anti")
-        else:
-            new = df
         new.write.mode("append").parquet(self.path(table))
         return self.read(table).join(df.select(*key).distinct(), key, "left_semi")
 
     # Versioned tables -------------------------------------------------
 
+    def publish(self, df: DataFrame, table: str) -> DataFrame:
+        """Write the next version of a derived table; results that still read an
+        earlier version stay valid."""
+        return self.commit_version(df, table, max(self.versions(table), default=0) + 1)
+
     def versions(self, table: str) -> list[int]:
         found = []
         for name in list_names(self.spark, self.path(table)):
