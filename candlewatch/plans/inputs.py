@@ -19,6 +19,9 @@ CUTOFF_CONF = "spark.candlewatch.cutoff"
 DEFAULT_AS_OF = dt.date(2025, 2, 28)
 # Moment for rebuilding the table as it stood, when none is configured.
 DEFAULT_CUTOFF = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
+LAST_RUN_CONF = "spark.candlewatch.lastRunAt"
+# When the monitor last ran, when neither the caller nor the session says so.
+DEFAULT_LAST_RUN = dt.datetime(2025, 3, 16, 10, tzinfo=dt.timezone.utc)
 
 
 class Inputs:
@@ -84,10 +87,17 @@ class Inputs:
         value = self.spark.conf.get(AS_OF_CONF, None)
         return dt.date.fromisoformat(value) if value else DEFAULT_AS_OF
 
-    @property
-    def cutoff(self) -> dt.datetime:
-        value = self.spark.conf.get(CUTOFF_CONF, None)
+    def _moment(self, conf: str, default: dt.datetime) -> dt.datetime:
+        value = self.spark.conf.get(conf, None)
         if not value:
-            return DEFAULT_CUTOFF
+            return default
         parsed = dt.datetime.fromisoformat(value)
         return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
+
+    @property
+    def cutoff(self) -> dt.datetime:
+        return self._moment(CUTOFF_CONF, DEFAULT_CUTOFF)
+
+    @property
+    def last_run_at(self) -> dt.datetime:
+        return self._moment(LAST_RUN_CONF, DEFAULT_LAST_RUN)

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewatch.operators import feed, series
+from candlewatch.operators import feed, watchlists
+from candlewatch.plans.bootstrap import bootstrap_table
+from candlewatch.plans.inputs import Inputs
+from candlewatch.plans.jobs import append_errors
 from candlewatch.plans.lake import Lake
-from candlewatch.sources import landing
-from candlewatch.sources.schemas import ALERT_COLUMNS
+from candlewatch.sources import landing, schemas
+from candlewatch.sources.schemas import STORED_COLUMNS
 from candlewatch.streaming import polls as P
 
 
@@ -47,10 +50,7 @@ def _breakouts(spark: SparkSession, data_dir: str) -> Lake:
 
 def stream_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakout alerts raised as polls arrive, with state per symbol-day."""
-    alerts = P.read_table(_breakouts(spark, data_dir), "stream/alerts")
-    if alerts is None:
-        return spark.createDataFrame([], P.ALERT_SCHEMA)
-    return alerts.select(*ALERT_COLUMNS)
+    return P.read_alerts(_breakouts(spark, data_dir))
 
 
 def alert_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,20 +61,13 @@ def alert_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed alert with its message in the delivery outbox, once."""
-    outbox = P.read_table(_breakouts(spark, data_dir), "stream/outbox")
-    if outbox is None:
-        return spark.createDataFrame([], "alert_id string, seq bigint, alert_type string, "
-                                         "symbol string, kind string, message string")
-    return outbox.select("alert_id", "seq", "alert_type", "symbol", "kind", "message")
+    return P.read_standing(_breakouts(spark, data_dir), "stream/outbox", P.OUTBOX_SCHEMA)
 
 
 def stream_alert_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart series of each streamed alert, from the table the stream
     had left just before it."""
-    charts = P.read_table(_breakouts(spark, data_dir), "stream/charts")
-    if charts is None:
-        return spark.createDataFrame([], P.CHART_SCHEMA)
-    return charts.select("seq", "alert_type", *series.CHART_COLUMNS)
+    return P.read_standing(_breakouts(spark, data_dir), "stream/charts", P.CHART_SCHEMA)
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +76,23 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = landing.daily_candles(spark, data_dir)
     return P.run_upsert(spark, _source(data_dir), stored, lake)
 
+
+def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets up the monitor without stored candles: backfills every watched symbol, then
+    applies the poll stream. Writes alerts, outbox and dead letters; returns the table.
+
+    A later run goes on from the saved backfill and the batches handled, and backfills
+    only symbols that have been watched since.
+    """
+    inp = Inputs(spark, data_dir)
+    lake = Lake(spark, inp.lake.path("first_run"))
+    saved = lake.versions("backfill")
+    stored = (lake.read_version("backfill", saved[-1]) if saved
+              else spark.createDataFrame([], schemas.DAILY_CANDLES))
+    table, errors = bootstrap_table(inp.watchlists, inp.pages, stored)
+    append_errors(lake, errors)
+    start = lake.publish(table.select(*STORED_COLUMNS), "backfill")
+    watched = watchlists.watchlist_filter(inp.watchlists)
+    P.run_breakouts(spark, _source(data_dir), start, lake, symbols=watched)
+    append_errors(lake, P.read_arrival_errors(lake))
+    return lake.publish(P.streamed_candles(lake, start), "candles").select(*STORED_COLUMNS)

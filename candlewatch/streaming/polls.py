@@ -9,9 +9,12 @@ read from those folders.
 * Copies of a landing share ``seq`` and ``landed_at``, so a batch is compared with
   what earlier batches saved for its own span of landing times. Nothing is too
   late to count, and no state is kept besides the saved tables.
-* The candle tables are versioned: batch N reads what batch N-1 left and writes the
-  months it touches into a folder of its own. A repeated batch therefore sees the
-  same table again, and one that stopped halfway leaves nothing that is read.
+* Each batch saves the earliest and latest snapshot per symbol-day. These merge in any
+  order, so Spark derives the candle table after (or before) any batch from the starting
+  table and the batches below, and a repeated batch sees the same table again.
+* Alerts follow landing time. Where a poll turns up that landed before polls that earlier
+  batches applied to its symbol, that symbol is replayed from the start, and what earlier
+  batches raised for it no longer counts.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from candlewatch.operators import breakouts, feed, ingest, store
 from candlewatch.operators.ordered import running_value, time_bucket
 from candlewatch.plans.lake import Lake, list_names
 from candlewatch.sources import landing
-from candlewatch.sources.schemas import ALERT_COLUMNS, SNAPSHOT_COLUMNS, STORED_COLUMNS
+from candlewatch.sources.schemas import ALERT_COLUMNS, CANDLE_COLUMNS, SNAPSHOT_COLUMNS
 
 #: Landing files that one batch takes at most.
 FILES_PER_BATCH = 200
@@ -175,198 +178,126 @@ def newest_on_arrival(snapshots: DataFrame) -> DataFrame:
     return seen.where(F.col("_newest").isNull() | (key > F.col("_newest"))).drop("_newest")
 
 
+_LANDING = T.StructType([T.StructField("t", T.TimestampType()), T.StructField("seq", T.LongType())])
+_FOLDED = T.StructType([*[T.StructField(c, T.DoubleType()) for c in CANDLE_COLUMNS],
+                        T.StructField("polled_at", T.TimestampType()), T.StructField("seq", T.LongType())])
+FOLD_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("trade_date", T.DateType()),
+    T.StructField("earliest", _FOLDED), T.StructField("latest", _FOLDED)])
+APPLIED_SCHEMA = T.StructType([*FOLD_SCHEMA.fields, T.StructField("last_landed", _LANDING)])
+
+CHART_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("alert_type", T.StringType()),
+    T.StructField("symbol", T.StringType()), T.StructField("trade_date", T.DateType()),
+    *[T.StructField(c, T.DoubleType()) for c in
+      ("open_price", "high_price", "low_price", "close_price", "volume",
+       "ma5", "ma20", "ma60", "ma120")],
+    T.StructField("position", T.IntegerType()), T.StructField("direction", T.StringType()),
+    T.StructField("date_label", T.StringType()), T.StructField("close_label", T.StringType()),
+    T.StructField("is_tick", T.BooleanType()),
+])
+
+OUTBOX_SCHEMA = T.StructType([
+    T.StructField("alert_id", T.StringType()), T.StructField("seq", T.LongType()),
+    *[T.StructField(c, T.StringType()) for c in ("alert_type", "symbol", "kind", "message")]])
+
+
+def read_standing(lake: Lake, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """What the batches (those below ``before``) wrote to ``table``, without rows of a
+    symbol from before its last replay."""
+    batch = T.StructField("batch_id", T.LongType())
+    rows = _read_batches(lake, table, T.StructType([*schema.fields, batch]))
+    replays = _read_batches(lake, "stream/replayed", T.StructType([T.StructField("symbol", T.StringType()), batch]))
+    if before is not None:
+        rows, replays = rows.where(F.col("batch_id") < before), replays.where(F.col("batch_id") < before)
+    last = replays.groupBy("symbol").agg(F.max("batch_id").alias("_replayed"))
+    return (rows.join(last, "symbol", "left")
+            .where(F.col("_replayed").isNull() | (F.col("batch_id") >= F.col("_replayed")))
+            .select(*schema.fieldNames()))
+
+
 class BreakoutSink:
-    """``foreachBatch`` body of the breakout stream.
+    """``foreachBatch`` body of the breakout stream, over classified polls.
 
-    The batch's snapshots are replayed on the candle table as the batch before
-    left it, in the order they landed. Alerts, their outbox rows and chart series
-    go into one folder per batch, and the applied snapshots into the next
-    version of the table.
+    The batch's snapshots are replayed on the candle table as the batches before
+    left it, in the order they landed. Alerts, their outbox rows, chart series and
+    the snapshots applied go into one folder per batch.
     """
 
     def __init__(self, lake: Lake, stored: DataFrame):
-        self.lake = lake
-        self.table = MonthlyTable(lake, "stream/applied_candles", stored)
+        self.lake, self.stored = lake, stored
+
+    def _write(self, df: DataFrame, table: str, batch_id: int) -> DataFrame:
+        return self.lake.overwrite(df, _batch_folder(f"stream/{table}", batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lake = self.lake
-        snapshots = lake.work_table(batch.dropDuplicates(["seq"]), "stream-batch")
-        table = self.table.before(batch_id).select(*STORED_COLUMNS)
-        applied = lake.overwrite(breakouts.replay_states(newest_on_arrival(snapshots), table),
-                                 _batch_folder("stream/steps", batch_id))
+        new = _save_new_polls(self.lake, "stream/arrivals", batch, batch_id)
+        polls = new.where(F.col("class") == C.OK).select(*SNAPSHOT_COLUMNS)
+        self._write(store.day_folds(polls), "day_folds", batch_id)
+        earlier = read_standing(self.lake, "stream/applied_days", APPLIED_SCHEMA, batch_id)
+        landed = earlier.groupBy("symbol").agg(F.max("last_landed").alias("_last"))
+        first = polls.groupBy("symbol").agg(F.min(A.order_key(A.LANDING_ORDER)).alias("_first"))
+        replayed = self._write(first.join(landed, "symbol").where(F.col("_first") < F.col("_last"))
+                               .select("symbol"), "replayed", batch_id)
+        if not replayed.isEmpty():
+            with_batch = T.StructType([*POLL_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+            again = _read_batches(self.lake, "stream/arrivals", with_batch).where(
+                (F.col("batch_id") < batch_id) & (F.col("class") == C.OK))
+            polls = polls.unionByName(
+                again.join(replayed, "symbol", "left_semi").select(*SNAPSHOT_COLUMNS))
+            earlier = earlier.join(replayed, "symbol", "left_anti")
+        table = store.upsert_folds(self.stored, store.merge_folds(earlier))
+        applied = self._write(breakouts.replay_states(newest_on_arrival(polls), table), "steps", batch_id)
         fired = breakouts.fired_alerts(applied)
-        alerts = lake.overwrite(fired.select(*ALERT_COLUMNS), _batch_folder("stream/alerts", batch_id))
+        alerts = self._write(fired.select(*ALERT_COLUMNS), "alerts", batch_id)
         if not alerts.isEmpty():
             self._enrich(fired, applied, table, batch_id)
-        self.table.merge(applied.select(*SNAPSHOT_COLUMNS), batch_id, store.upsert_candles)
+        last = applied.groupBy("symbol", "trade_date").agg(
+            F.max(A.order_key(A.LANDING_ORDER)).alias("last_landed"))
+        self._write(store.day_folds(applied).join(last, ["symbol", "trade_date"]), "applied_days", batch_id)
 
     def _enrich(self, fired: DataFrame, applied: DataFrame, table: DataFrame, batch_id: int) -> None:
-        lake = self.lake
         # The stream applies polls as they arrive: "before" means by landing.
-        history = A.alert_history(fired, applied, table, A.LANDING_ORDER, lake.work_table)
-        enriched = lake.overwrite(A.enrich(fired, history), _batch_folder("stream/enriched", batch_id))
-        lake.overwrite(A.alert_chart_series(fired, history), _batch_folder("stream/charts", batch_id))
-        lake.overwrite(A.outbox_rows(enriched, A.outbox_kind(history)),
-                       _batch_folder("stream/outbox", batch_id))
+        history = A.alert_history(fired, applied, table, A.LANDING_ORDER, self.lake.work_table)
+        enriched = self._write(A.enrich(fired, history), "enriched", batch_id)
+        self._write(A.alert_chart_series(fired, history), "charts", batch_id)
+        self._write(A.outbox_rows(enriched, A.outbox_kind(history)), "outbox", batch_id)
 
 
 def run_breakouts(spark: SparkSession, source: str, stored: DataFrame, lake: Lake,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = None, symbols: DataFrame | None = None) -> None:
+    """Stream the polls (of ``symbols`` only, if given) into the tables of ``BreakoutSink``."""
     polls = poll_stream(spark, source, max_files_per_trigger)
-    snaps = ingest.classify_polls(polls).where(F.col("class") == C.OK).select(*SNAPSHOT_COLUMNS)
-    sink = BreakoutSink(lake, stored)
-    sink.table.ensure()
-    _run(snaps.writeStream.foreachBatch(sink), lake.path("stream/_checkpoints/applied"))
+    if symbols is not None:
+        polls = polls.join(symbols.select("symbol"), "symbol", "left_semi")
+    _run(ingest.classify_polls(polls).writeStream.foreachBatch(BreakoutSink(lake, stored)),
+         lake.path("stream/_checkpoints/applied"))
 
 
-def read_table(lake: Lake, table: str) -> DataFrame | None:
-    names = [n for n in list_names(lake.spark, lake.path(table)) if n.startswith("batch_id=")]
-    if not names:
-        return None
-    return lake.read(table)
+def read_alerts(lake: Lake) -> DataFrame:
+    return read_standing(lake, "stream/alerts", ALERT_SCHEMA)
 
 
-CHART_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("alert_type", T.StringType()),
-    T.StructField("symbol", T.StringType()), T.StructField("trade_date", T.DateType()),
-    *[T.StructField(c, T.DoubleType()) for c in
-      ("open_price", "high_price", "low_price", "close_price", "volume",
-       "ma5", "ma20", "ma60", "ma120")],
-    T.StructField("position", T.IntegerType()), T.StructField("direction", T.StringType()),
-    T.StructField("date_label", T.StringType()), T.StructField("close_label", T.StringType()),
-    T.StructField("is_tick", T.BooleanType()),
-])
+def read_arrival_errors(lake: Lake) -> DataFrame:
+    """Dead letters of the failed polls that the breakout stream saved."""
+    return ingest.poll_failures(_read_batches(lake, "stream/arrivals", POLL_SCHEMA))
 
 
 # Candle table upsert -------------------------------------------------------------
 
-UPSERT_COLUMNS = [*STORED_COLUMNS, "open_polled_at", "open_seq"]
-
-
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("trade_month", F.date_format("trade_date", "yyyy-MM"))
-
-
-def merge_polls(table: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Merge a batch of snapshots into the streamed candle table.
-
-    Rows that were stored before the stream keep their open. Rows the stream
-    inserted remember the poll that gave their open, so an earlier poll that
-    arrives later still sets it: the result equals applying all polls at
-    once, whatever the batch split or arrival order.
-    """
-    key = F.struct(F.col("polled_at"), F.col("seq"))
-    folds = snapshots.groupBy("symbol", "trade_date").agg(
-        F.min_by(F.struct("open_price", "polled_at", "seq"), key).alias("_first"),
-        F.max_by(F.struct("high_price", "low_price", "close_price", "volume", "polled_at", "seq"),
-                 key).alias("_last"))
-    joined = table.join(folds, ["symbol", "trade_date"], "full_outer")
-    cur_key = F.when(F.col("last_polled_at").isNotNull(),
-                     F.struct(F.col("last_polled_at").alias("polled_at"),
-                              F.coalesce("last_seq", F.lit(-(2 ** 63))).alias("seq")))
-    last_key = F.struct(F.col("_last.polled_at").alias("polled_at"),
-                        F.col("_last.seq").alias("seq"))
-    first_key = F.struct(F.col("_first.polled_at").alias("polled_at"),
-                         F.col("_first.seq").alias("seq"))
-    open_key = F.struct(F.col("open_polled_at").alias("polled_at"),
-                        F.col("open_seq").alias("seq"))
-    exists = F.col("open_price").isNotNull()
-    inserted_row = exists & F.col("open_polled_at").isNotNull()
-    newer = F.col("_last").isNotNull() & (cur_key.isNull() | (last_key > cur_key))
-    earlier_open = F.col("_first").isNotNull() & inserted_row & (first_key < open_key)
-
-    def take(col: str) -> F.Column:
-        return F.when(newer | ~exists, F.col(f"_last.{col}")).otherwise(F.col(col))
-
-    return joined.select(
-        "symbol", "trade_date",
-        F.when(~exists | earlier_open, F.col("_first.open_price"))
-        .otherwise(F.col("open_price")).alias("open_price"),
-        take("high_price").alias("high_price"), take("low_price").alias("low_price"),
-        take("close_price").alias("close_price"), take("volume").alias("volume"),
-        F.when(newer | ~exists, F.col("_last.polled_at")).otherwise(F.col("last_polled_at"))
-        .alias("last_polled_at"),
-        F.when(newer | ~exists, F.col("_last.seq")).otherwise(F.col("last_seq")).alias("last_seq"),
-        F.when(~exists | earlier_open, F.col("_first.polled_at"))
-        .otherwise(F.col("open_polled_at")).alias("open_polled_at"),
-        F.when(~exists | earlier_open, F.col("_first.seq"))
-        .otherwise(F.col("open_seq")).alias("open_seq"))
-
-
-class MonthlyTable:
-    """A candle table that a stream merges batches into, month by month.
-
-    Version 0 is the starting table and batch N writes version N + 1: the months
-    it touched, in a new folder, and then an index that names the folder of each
-    month. A version counts once its index is complete.
-    """
-
-    def __init__(self, lake: Lake, name: str, stored: DataFrame, extra: dict | None = None):
-        self.lake, self.name, self.stored, self.extra = lake, name, stored, extra or {}
-        self.start = stored.select(*STORED_COLUMNS, *[c.alias(n) for n, c in self.extra.items()])
-
-    def _write(self, table: DataFrame, version: int, months: dict[str, int]) -> None:
-        folder = f"{self.name}/v={version:010d}"
-        _with_month(table).write.mode("overwrite").partitionBy("trade_month").parquet(
-            self.lake.path(folder))
-        found = [n.partition("=")[2] for n in list_names(self.lake.spark, self.lake.path(folder))
-                 if n.startswith("trade_month=")]
-        rows = list((months | dict.fromkeys(found, version)).items())
-        self.lake.commit_version(self.lake.spark.createDataFrame(
-            rows, "trade_month string, version long").coalesce(1), f"{self.name}_index", version)
-
-    def ensure(self) -> None:
-        if 0 not in self.lake.versions(f"{self.name}_index"):
-            self._write(self.start, 0, {})
-
-    def _months(self, last: int | None = None) -> dict[str, int]:
-        self.ensure()
-        version = max(v for v in self.lake.versions(f"{self.name}_index") if last is None or v <= last)
-        return {r["trade_month"]: r["version"]
-                for r in self.lake.read_version(f"{self.name}_index", version).collect()}
-
-    def _read(self, months: dict[str, int]) -> DataFrame:
-        spark = self.lake.spark
-        if not months:
-            return spark.createDataFrame([], self.start.schema)
-        return spark.read.schema(self.start.schema).parquet(*[
-            self.lake.path(f"{self.name}/v={version:010d}/trade_month={month}")
-            for month, version in months.items()])
-
-    def current(self) -> DataFrame:
-        return self._read(self._months())
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The table as the batches before ``batch_id`` left it."""
-        return self._read(self._months(batch_id))
-
-    def merge(self, snapshots: DataFrame, batch_id: int, merge_fn) -> None:
-        months = self._months(batch_id)
-        touched = [r[0] for r in _with_month(snapshots).select("trade_month").distinct().collect()]
-        merged = merge_fn(self._read({m: v for m, v in months.items() if m in touched}), snapshots)
-        self._write(merged, batch_id + 1, months)
-
-
-class UpsertSink:
-    """``foreachBatch`` body: merge the batch's snapshots into the streamed
-    candle table (see ``MonthlyTable``)."""
-
-    def __init__(self, lake: Lake, stored: DataFrame):
-        self.table = MonthlyTable(lake, "stream/candles", stored, {
-            "open_polled_at": F.lit(None).cast("timestamp"),
-            "open_seq": F.lit(None).cast("bigint")})
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        snapshots = self.table.lake.work_table(batch.dropDuplicates(["seq"]), "stream-batch")
-        self.table.merge(snapshots, batch_id, merge_polls)
+def streamed_candles(lake: Lake, stored: DataFrame, folds: str = "stream/day_folds") -> DataFrame:
+    """The candle table after all batches, whatever their split and order."""
+    return store.upsert_folds(stored, store.merge_folds(_read_batches(lake, folds, FOLD_SCHEMA)))
 
 
 def run_upsert(spark: SparkSession, source: str, stored: DataFrame, lake: Lake,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    polls = poll_stream(spark, source, max_files_per_trigger)
-    snaps = (ingest.classify_polls(polls).where(F.col("class") == C.OK)
-             .select(*SNAPSHOT_COLUMNS))
-    sink = UpsertSink(lake, stored)
-    sink.table.ensure()
-    _run(snaps.writeStream.foreachBatch(sink), lake.path("stream/_checkpoints/candles"))
-    return sink.table.current().select(*STORED_COLUMNS)
+    """Keep the candle table current: each batch saves its folds, and the table
+    they give with ``stored`` is published at the end."""
+    snapshots = ingest.valid_snapshots(poll_stream(spark, source, max_files_per_trigger))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lake.overwrite(store.day_folds(batch), _batch_folder("stream/upserts", batch_id))
+
+    _run(snapshots.writeStream.foreachBatch(write), lake.path("stream/_checkpoints/candles"))
+    return lake.publish(streamed_candles(lake, stored, "stream/upserts"), "streamed_candles")

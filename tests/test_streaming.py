@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import candlewatch
+from candlewatch.operators import ingest
 from candlewatch.plans.lake import Lake
 from candlewatch.sources import landing, schemas
 from candlewatch.streaming import polls as P
@@ -83,9 +84,9 @@ def test_split_batches_and_restart(spark, sf0001, split_landing, tmp_path):
     assert_same(P.read_stream_errors(lake), con, _sql("stream_error_outbox"))
     assert_same(table, con, _sql("stream_upsert"))
     assert_same(health, con, _sql("stream_feed_health"))
-    alerts = P.read_table(lake, "stream/alerts").drop("batch_id")
+    alerts = P.read_alerts(lake)
     assert_same(alerts, con, _sql("stream_breakouts"))
-    outbox = P.read_table(lake, "stream/outbox")
+    outbox = P.read_standing(lake, "stream/outbox", P.OUTBOX_SCHEMA)
     assert outbox.count() == alerts.count()
     assert outbox.select("alert_id").distinct().count() == outbox.count()
 
@@ -93,7 +94,7 @@ def test_split_batches_and_restart(spark, sf0001, split_landing, tmp_path):
     again = P.run_snapshots(spark, source, lake, max_files_per_trigger=2)
     P.run_breakouts(spark, source, stored, lake, max_files_per_trigger=2)
     assert again.count() == snaps.count()
-    assert P.read_table(lake, "stream/outbox").count() == outbox.count()
+    assert P.read_standing(lake, "stream/outbox", P.OUTBOX_SCHEMA).count() == outbox.count()
 
 
 def _poll(seq: int, polled: str, landed: str, price: float, day: str = "2025-03-02") -> tuple:
@@ -105,14 +106,18 @@ def _poll(seq: int, polled: str, landed: str, price: float, day: str = "2025-03-
     return seq, "X", "KRW-X", *at, 200, body
 
 
-def test_stale_and_late_polls_from_an_empty_table(spark, tmp_path):
-    """A stale date, a poll that lands 7 hours late, and a batch run again after
-    its merge, on a candle table without rows."""
+def test_alerts_follow_landing_time_across_batches(spark, tmp_path):
+    """Poll 3 is made before poll 5 and lands after it, but in an earlier batch: it comes
+    too late to count. Poll 4 has a stale date. The last batch is run again after its end."""
     batches = [[_poll(1, "02 01:00", "02 01:00", 10.0), _poll(2, "02 01:01", "02 01:01", 12.0)],
                [_poll(3, "02 01:02", "02 09:00", 13.0), _poll(4, "02 09:00", "02 09:00", 5.0, "2020-01-01")],
                [_poll(5, "02 01:03", "02 08:00", 14.0), _poll(2, "02 01:01", "02 01:01", 12.0)]]
     source, lake = str(tmp_path / "landing"), Lake(spark, str(tmp_path / "lake"))
     stored = spark.createDataFrame([], schemas.DAILY_CANDLES)
+
+    def found() -> list[tuple]:
+        return sorted((r.seq, r.alert_type, r.prev_high) for r in P.read_alerts(lake).collect())
+
     for rows in batches:
         spark.createDataFrame(rows, schemas.QUOTE_POLLS).coalesce(1).write.mode("append").parquet(source)
         snapshots = P.run_snapshots(spark, source, lake)
@@ -120,11 +125,10 @@ def test_stale_and_late_polls_from_an_empty_table(spark, tmp_path):
         P.run_breakouts(spark, source, stored, lake)
     assert sorted(r.seq for r in snapshots.collect()) == [1, 2, 3, 4, 5]
     assert sum(r.polls for r in health.collect()) == 5
-    alerts = P.read_table(lake, "stream/alerts").collect()
-    assert sorted((r.seq, r.alert_type, r.prev_high) for r in alerts) == [
-        (2, "HIGH", 10.0), (3, "HIGH", 12.0), (5, "HIGH", 13.0)]
-
-    snaps = snapshots.where("seq in (3, 4)")
-    P.BreakoutSink(lake, stored)(snaps, 1)
-    again = P.read_table(lake, "stream/alerts").collect()
-    assert sorted(map(str, again)) == sorted(map(str, alerts))
+    assert found() == [(2, "HIGH", 10.0), (5, "HIGH", 12.0)]
+    outbox = P.read_standing(lake, "stream/outbox", P.OUTBOX_SCHEMA)
+    assert sorted(r.seq for r in outbox.collect()) == [2, 5]
+
+    last = ingest.classify_polls(spark.createDataFrame(batches[2], schemas.QUOTE_POLLS))
+    P.BreakoutSink(lake, stored)(last, 2)
+    assert found() == [(2, "HIGH", 10.0), (5, "HIGH", 12.0)]
