@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from candlewatch.functions import candles as C
 from candlewatch.functions import labels as L
 from candlewatch.functions.clocks import clock_label, kst_date, poll_key, seconds_between
-from candlewatch.operators.ordered import DEFAULT_BUCKET_SECONDS, running_value, time_bucket
+from candlewatch.operators.ordered import (
+    DEFAULT_BUCKET_SECONDS,
+    previous_value,
+    running_value,
+    time_bucket,
+)
 
 POLL_INTERVAL_SECONDS = 60
 HEALTH_CLASSES = (C.OK, C.NO_RESPONSE, C.HTTP_ERROR, C.INVALID_JSON, C.NOT_ARRAY, C.EMPTY,
@@ -128,3 +133,38 @@ def alert_delivery_latency(alerts: DataFrame, commits: DataFrame,
     return alerts.join(first, "seq", "left").select(
         "seq", "alert_type", "symbol", "polled_at", "outbox_at", latency.alias("latency_seconds"),
         (latency <= target_seconds).alias("within_target"))
+
+
+def uncommitted_polls(polls: DataFrame, commits: DataFrame) -> DataFrame:
+    """Polls that no run has committed, each once."""
+    done = commits.where(F.col("committed_at").isNotNull()).select("seq")
+    return polls.select("seq", "symbol", "polled_at", "landed_at").dropDuplicates(["seq"]).join(
+        done, "seq", "left_anti")
+
+
+def monitor_run_report(commits: DataFrame, classified: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per monitor run: polls handled, those it was the first to commit, failed ones, the
+    alerts of its new polls, the longest wait of one, and the time since the run before.
+
+    ``commits`` says which run handled which poll, ``classified`` has the class of each
+    landed poll; copies in either count once. A run that died has no ``committed_at``.
+    """
+    handled = commits.groupBy("run_id", "seq").agg(F.max("committed_at").alias("committed_at"))
+    first = handled.where(F.col("committed_at").isNotNull()).groupBy("seq").agg(
+        F.min(F.struct("committed_at", "run_id")).alias("first"))
+    polls = classified.select("seq", "landed_at", (F.col("class") != "ok").alias("failed")).dropDuplicates(["seq"])
+    raised = alerts.groupBy("seq").agg(F.count(F.lit(1)).alias("raised"))
+    told = handled.join(first, "seq", "left").join(polls, "seq", "left").join(raised, "seq", "left")
+    is_new = F.coalesce(F.col("first.run_id") == F.col("run_id"), F.lit(False))
+    wait = seconds_between(F.col("first.committed_at"), F.col("landed_at"))
+    runs = told.groupBy("run_id").agg(
+        F.max("committed_at").alias("committed_at"), F.count(F.lit(1)).alias("polls"),
+        F.count_if(is_new).alias("new_polls"), F.count_if("failed").alias("failed_polls"),
+        F.coalesce(F.sum(F.when(is_new, F.col("raised"))), F.lit(0)).alias("alerts"),
+        F.max(F.when(is_new, wait)).alias("max_wait_seconds"))
+    times = runs.select("committed_at", F.lit(0).alias("_all")).where(F.col("committed_at").isNotNull()).distinct()
+    times = previous_value(times, ["_all"], ["committed_at"], F.col("committed_at"),
+                           time_bucket(F.col("committed_at"), 86_400), "_before").drop("_all")
+    return runs.join(times, "committed_at", "left").select(
+        "run_id", "committed_at", "polls", "new_polls", "failed_polls", "alerts", "max_wait_seconds",
+        seconds_between(F.col("committed_at"), F.col("_before")).alias("gap_seconds"))

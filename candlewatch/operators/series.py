@@ -255,8 +255,8 @@ def candle_gaps(stored: DataFrame) -> DataFrame:
         (F.datediff("_next", "trade_date") - 1).cast("int").alias("missing_days"))
 
 
-def quality_flags(stored: DataFrame) -> DataFrame:
-    """One row per stored row and broken price rule."""
+def broken_rules() -> Column:
+    """The price rules that a candle breaks, as an array of names."""
     o, h, lo, c = (F.col(x) for x in ("open_price", "high_price", "low_price", "close_price"))
     rules = F.array(
         F.when((o == 0) | (h == 0) | (lo == 0) | (c == 0), F.lit("zero_price")),
@@ -265,8 +265,12 @@ def quality_flags(stored: DataFrame) -> DataFrame:
         F.when(lo > F.least(o, c), F.lit("low_above_body")),
         F.when(F.col("volume") < 0, F.lit("negative_volume")),
     )
-    return stored.select("symbol", "trade_date",
-                         F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("reason"))
+    return F.filter(rules, lambda r: r.isNotNull())
+
+
+def quality_flags(stored: DataFrame) -> DataFrame:
+    """One row per stored row and broken price rule."""
+    return stored.select("symbol", "trade_date", F.explode(broken_rules()).alias("reason"))
 
 
 def move_quantiles(stored: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000

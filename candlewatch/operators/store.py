@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewatch.functions.clocks import poll_key
+from candlewatch.functions.clocks import kst_date, poll_key
 from candlewatch.operators.breakouts import DAY, stored_key
+from candlewatch.operators.series import broken_rules
 from candlewatch.sources.schemas import CANDLE_COLUMNS, STORED_COLUMNS
 
 
@@ -111,3 +112,31 @@ def enforce_stored_rules(rows: DataFrame) -> DataFrame:
     for col in CANDLE_COLUMNS:
         cond = cond & F.col(col).isNotNull()
     return rows.where(cond).dropDuplicates(DAY)
+
+
+def is_broken() -> Column:
+    """Whether a candle breaks a price rule or holds a number that isn't finite."""
+    odd = [F.isnan(c) | (F.abs(F.col(c)) == float("inf")) for c in CANDLE_COLUMNS]
+    return (F.size(broken_rules()) > 0) | F.array_contains(F.array(*odd), True)
+
+
+def repair_candles(stored: DataFrame, history: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The stored table with broken candles replaced and missed days added from re-fetched
+    history, and the ``action`` taken on each row.
+
+    ``history`` has the candles that each fetch delivers, ``fetches`` the ``started_at`` of
+    each. Only sound candles of days that had ended count, from the latest fetch that has
+    one. Sound stored candles stay, even where the history differs; broken ones without a
+    replacement are ``unrepaired``. Symbols without stored rows get nothing.
+    """
+    row = F.struct(*CANDLE_COLUMNS)
+    found = (history.join(fetches.select("fetch_id", "started_at"), "fetch_id")
+             .where((F.col("trade_date") < kst_date(F.col("started_at"))) & ~is_broken())
+             .join(stored.select("symbol").distinct(), "symbol", "left_semi")
+             .groupBy(*DAY).agg(F.max_by(row, F.struct("started_at", "fetch_id")).alias("_found")))
+    kept = stored.select(*DAY, row.alias("_stored"), "last_polled_at", "last_seq", is_broken().alias("_broken"))
+    action = (F.when(F.col("_stored").isNull(), "added").when(~F.col("_broken"), "kept")
+              .when(F.col("_found").isNull(), "unrepaired").otherwise("replaced"))
+    taken = F.when(F.col("action").isin("added", "replaced"), F.col("_found")).otherwise(F.col("_stored"))
+    return (kept.join(found, DAY, "full_outer").withColumn("action", action).withColumn("_row", taken)
+            .select(*DAY, "_row.*", "last_polled_at", "last_seq", "action"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewatch.operators import alerts as A
-from candlewatch.operators import breakouts, feed, ingest, series, settled, store, watchlists
+from candlewatch.operators import breakouts, feed, ingest, series, settled, store, trials, watchlists
 from candlewatch.plans.bootstrap import bootstrap_table, bulk_load, latest_history
 from candlewatch.plans.inputs import Inputs
 from candlewatch.plans.lake import Lake
@@ -249,6 +249,15 @@ def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return settled.alert_outcomes(inp.alerts, table)
 
 
+def alert_cooldown_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages saved and price movement hidden by waiting times between alerts."""
+    inp = Inputs(spark, data_dir)
+    table = settled.settle_candles(store.upsert_candles(inp.stored, inp.snapshots), inp.final_candles)
+    alerts = inp.lake.work_table(inp.alerts.select(*ALERT_COLUMNS), "fired-alerts")
+    held = settled.alert_outcomes(alerts, table).select("seq", "alert_type", "held")
+    return trials.alert_cooldown_trial(alerts.join(held, ["seq", "alert_type"]))
+
+
 def symbol_day_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final candles against the last snapshot of each polled day."""
     inp = Inputs(spark, data_dir)
@@ -366,6 +375,29 @@ def store_vs_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.reconcile_history(inp.stored, history)
 
 
+def repair_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs the stored table from re-fetched history; writes it, and the broken rows left
+    to a quarantine table."""
+    inp = Inputs(spark, data_dir)
+    elements, _classes, scan = ingest.history_candidates(inp.pages)
+    history, _repeated = ingest.history_from_scan(elements, scan)
+    lake = _lake(spark, data_dir)
+    repaired = lake.publish(store.repair_candles(inp.stored, history, scan), "repaired_candles")
+    lake.publish(repaired.where("action = 'unrepaired'").drop("action"), "unrepaired_candles")
+    return repaired
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades that crossings of the moving averages would have triggered."""
+    return trials.crossover_backtest(Inputs(spark, data_dir).stored)
+
+
+def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each pair of symbols on a watchlist moves together."""
+    inp = Inputs(spark, data_dir)
+    return trials.watchlist_correlations(inp.watchlists, inp.stored)
+
+
 # Feed health ---------------------------------------------------------------
 
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,15 @@ def alert_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
                                        landing.poll_commits(spark, data_dir))
 
 
+def monitor_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each monitor run handled, raised and how late it was; writes the polls that
+    no run committed."""
+    inp = Inputs(spark, data_dir)
+    commits = landing.poll_commits(spark, data_dir)
+    inp.lake.publish(feed.uncommitted_polls(inp.polls, commits), "uncommitted_polls")
+    return feed.monitor_run_report(commits, inp.classified, stream_breakouts(spark, data_dir))
+
+
 def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed alert with its message in the delivery outbox, once."""
     return P.read_standing(_breakouts(spark, data_dir), "stream/outbox", P.OUTBOX_SCHEMA)
