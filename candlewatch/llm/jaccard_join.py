@@ -38,7 +38,7 @@ MORE_ORDERS = (1, 2)
 LEAST_COMMON = 25
 MOST_COMMON = 1_000_000
 #: Shingles that a task counts at a time.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 #: Up to this many document ids go to every executor; more are joined by a shuffle.
 MOST_SENT = 2_000_000
 

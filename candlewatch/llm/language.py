@@ -154,36 +154,37 @@ def _decode(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarr
     return best, chance.max(1), (seen >= LONG) & (closeness < model.usual[best] - FAR)
 
 
-def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text."""
+def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Nearest language of each text, its score, and whether the text is in none that was learned."""
     if not model.languages:
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
     best, score, far = _decode(texts, model)
     again = np.flatnonzero(far)
     if len(again):
         # Trigrams take symbols outside ASCII for letters. Many emoji don't make a text foreign.
         plain = pc.replace_substring_regex(texts.take(pa.array(again)), _SYMBOLS, " ")
         best[again], score[again], far[again] = _decode(plain, model)
-    known = has_letter(texts) & ~far
-    return ([model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)],
-            np.where(known, score, 0.0))
+    written = has_letter(texts)
+    return ([model.languages[b] if w else UNKNOWN for b, w in zip(best, written, strict=True)],
+            np.where(written, score, 0.0), far & written)
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to ``doc_id``.
+    """Add ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``unlearned`` to ``doc_id``.
 
-    Only ``text`` is looked at. Texts that are null or have no letter get
-    ``und`` and a score of 0, as do long texts far from every learned language,
-    and every text if none was learned.
+    Only ``text`` is looked at. ``lang_pred`` is the nearest learned language. Texts that
+    are null or have no letter get ``und`` and a score of 0, as does every text if no
+    language was learned. ``unlearned`` marks long texts that are far even from the nearest.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in table_slices(batches):
-            names, score = predict(batch.column("text"), shared.value)
+            names, score, far = predict(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score),
-                 pa.array(score < AMBIGUOUS)], ["doc_id", "lang_pred", "score", "ambiguous"])
+                 pa.array(score < AMBIGUOUS), pa.array(far)],
+                ["doc_id", "lang_pred", "score", "ambiguous", "unlearned"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, lang_pred string, score double, ambiguous boolean")
+        run, "doc_id long, lang_pred string, score double, ambiguous boolean, unlearned boolean")

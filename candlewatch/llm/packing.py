@@ -27,9 +27,6 @@ OPEN_SEQUENCES = 256
 GROUP = 50_000
 #: Words whose token ids a Python worker remembers.
 MOST_WORDS = 1_500_000
-#: Text that is encoded at a time.
-TEXT_BYTES = 3 << 20
-
 
 class WordTokenizer:
     """Token ids of texts, word by word.
@@ -72,7 +69,8 @@ class WordTokenizer:
         distinct, first, of = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > MOST_WORDS:
             self._forget()
-        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.flatnonzero(np.append(self.hashes, ~distinct[-1:])[at] != distinct)
         if len(new):
             raw = words.data.tobytes()
             self._learn(distinct[new], [raw[words.starts[i]: words.ends[i]].decode()
@@ -141,7 +139,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: i
 
     def cut(batches):
         words = _tokenizer(path)
-        for batch in table_slices(batches, limit=TEXT_BYTES):
+        for batch in table_slices(batches):
             ids, sizes = words.encode(batch.column("text"))
             ends = np.cumsum(sizes)
             rows = []

@@ -67,7 +67,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     model = language.fit_languages(documents.where(_fold(5) != 0))
     return language.identify(documents, model).select(
-        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous", "unlearned")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A batch of texts is one Arrow string array. Its UTF-8 bytes are handled as one
 numpy array, so the cost is a few vector passes over the bytes and no Python
-object is made per word. Batches are cut into slices of a few MB (a longer
+object is made per word. Batches are cut into slices of half a MB (a longer
 single text is a slice of its own), which bounds the memory of a task.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 #: Keeps the first 0 to 8 bytes of a little-endian 64-bit number.
@@ -145,7 +145,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 def table_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                  limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches again, cut so that each holds a few MB of text."""
+    """The batches again, cut so that each holds little text at a time."""
     for batch in batches:
         for start, end in slices(batch.column(column), limit):
             yield batch.slice(start, end - start)

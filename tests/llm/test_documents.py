@@ -203,6 +203,9 @@ def test_long_texts_of_unlearned_languages_are_dropped(spark):
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
+    found = language.identify(docs, language.fit_languages(docs)).collect()
+    assert {r.lang_pred for r in found} == {"aa", "bb"}
+    assert sorted(r.doc_id for r in found if r.unlearned) == list(range(80, len(rows)))
 
 
 def test_documents_without_labels_keep_all_texts_with_letters(spark):
