@@ -21,7 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model)
-    return docs.join(found.where(found.lang_pred == language.UNKNOWN).select("doc_id"), "doc_id",
+    return docs.join(found.where((found.lang_pred == language.UNKNOWN) | found.unlearned).select("doc_id"), "doc_id",
                      "left_anti").select(*docs.columns)
 
 
