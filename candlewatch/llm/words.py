@@ -8,6 +8,7 @@ single text is a slice of its own), which bounds the memory of a task.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -149,6 +150,20 @@ def table_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     for batch in batches:
         for start, end in slices(batch.column(column), limit):
             yield batch.slice(start, end - start)
+    batch = None
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark reuses its Python workers. What their allocators hold on to after a task
+    would stand beside the memory of the next stage.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim is not None:
+        trim(0)
 
 
 def as_lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.ListArray:
