@@ -11,12 +11,18 @@ parsed rows, never by shuffling raw bodies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewatch.functions import candles as C
 from candlewatch.sources.schemas import CANDLE_COLUMNS, SNAPSHOT_COLUMNS
 
+#: Writes a table under a name and reads it back.
+Save = Callable[[DataFrame, str], DataFrame]
+
+
 def _all_not_null(names) -> F.Column:
     cond = None
     for name in names:
@@ -183,17 +189,17 @@ def fetch_scan(classes: DataFrame) -> DataFrame:
         .withColumn("yields", F.coalesce(F.col("first_bad_class") != C.NOT_ARRAY, F.lit(True))))
 
 
-def history_candidates(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def history_candidates(pages: DataFrame, save: Save | None = None
+                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Shared steps of the history scan.
 
-    Returns ``(elements, classes, scan)``: parsed element rows (copies not yet
-    collapsed), distinct page classes and the per-fetch scan outcome.
+    Returns ``(elements, classes, scan)``: parsed element rows (one per page and
+    position), distinct page classes and the per-fetch scan outcome. ``save`` writes
+    the parsed rows and reads them back, so that bodies are parsed once for all that
+    a job derives from them; without it each Spark job that reads them parses again.
     """
-    # Copies collapse first (map-side combine); then one shuffle by fetch
-    # serves every consumer (page classes, the scan and the kept candles), so
-    # the bodies are parsed once.
-    elements = (page_elements(pages).dropDuplicates(["fetch_id", "page_no", "position"])
-                .repartition("fetch_id"))
+    elements = page_elements(pages).dropDuplicates(["fetch_id", "page_no", "position"])
+    elements = save(elements, "history-pages") if save else elements.repartition("fetch_id")
     classes = page_classes(elements)
     return elements, classes, fetch_scan(classes)
 
@@ -231,23 +237,26 @@ def history_from_scan(elements: DataFrame, scan: DataFrame, count: int = 365
     return history, repeated
 
 
-def candle_history(pages: DataFrame, count: int = 365) -> tuple[DataFrame, DataFrame]:
+def candle_history(pages: DataFrame, count: int = 365, save: Save | None = None
+                   ) -> tuple[DataFrame, DataFrame]:
     """Per fetch, the newest ``count`` distinct days it delivers, keeping
     earlier pages when a later page fails; plus the repeated-day dead letters."""
-    elements, _classes, scan = history_candidates(pages)
+    elements, _classes, scan = history_candidates(pages, save)
     return history_from_scan(elements, scan, count)
 
 
-def latest_fetches(scan: DataFrame) -> DataFrame:
+def latest_fetches(pages: DataFrame) -> DataFrame:
     """Per symbol, its latest fetch: greatest earliest ``fetched_at``, ties to
-    the larger ``fetch_id``."""
-    return (scan.groupBy("symbol")
+    the larger ``fetch_id``. Bodies are not read."""
+    fetches = pages.groupBy("fetch_id").agg(F.first("symbol").alias("symbol"),
+                                            F.min("fetched_at").alias("started_at"))
+    return (fetches.groupBy("symbol")
             .agg(F.max_by("fetch_id", F.struct("started_at", "fetch_id")).alias("fetch_id")))
 
 
-def fetch_outcomes(pages: DataFrame, count: int = 365) -> DataFrame:
+def fetch_outcomes(pages: DataFrame, count: int = 365, save: Save | None = None) -> DataFrame:
     """Per fetch: pages landed, first failing page and class, candles kept."""
-    elements, _classes, scan = history_candidates(pages)
+    elements, _classes, scan = history_candidates(pages, save)
     history, _repeated = history_from_scan(elements, scan, count)
     kept = history.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("candles_kept"))
     return (scan.join(kept, "fetch_id", "left")
@@ -302,9 +311,10 @@ def dedupe_landings(polls: DataFrame, pages: DataFrame) -> DataFrame:
                                           "symbol", "landed_at", "copies")))
 
 
-def error_rows(polls: DataFrame, pages: DataFrame, count: int = 365) -> DataFrame:
+def error_rows(polls: DataFrame, pages: DataFrame, count: int = 365, save: Save | None = None
+               ) -> DataFrame:
     """Dead letters: failed polls, failed pages and days a fetch repeated."""
-    elements, classes, scan = history_candidates(pages)
+    elements, classes, scan = history_candidates(pages, save)
     _history, repeated = history_from_scan(elements, scan, count)
     return (poll_failures(classify_polls(polls))
             .unionByName(page_failures(classes))

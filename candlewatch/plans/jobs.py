@@ -161,20 +161,22 @@ def dedupe_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest 365 days per history fetch; repeated days go to the dead letters."""
     inp = Inputs(spark, data_dir)
-    history, repeated = ingest.candle_history(inp.pages)
+    history, repeated = ingest.candle_history(inp.pages, save=inp.lake.work_table)
     append_errors(_lake(spark, data_dir), repeated)
     return history
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each history fetch's page scan got."""
-    return ingest.fetch_outcomes(Inputs(spark, data_dir).pages)
+    inp = Inputs(spark, data_dir)
+    return ingest.fetch_outcomes(inp.pages, save=inp.lake.work_table)
 
 
 def error_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends every failed poll, failed page and repeated day once."""
     inp = Inputs(spark, data_dir)
-    return append_errors(_lake(spark, data_dir), ingest.error_rows(inp.polls, inp.pages))
+    rows = ingest.error_rows(inp.polls, inp.pages, save=inp.lake.work_table)
+    return append_errors(_lake(spark, data_dir), rows)
 
 
 # Watchlists ----------------------------------------------------------------
@@ -201,7 +203,7 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_load_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the candle table loaded from each symbol's latest history fetch."""
     inp = Inputs(spark, data_dir)
-    rows, repeated = bulk_load(inp.pages)
+    rows, repeated = bulk_load(inp.pages, save=inp.lake.work_table)
     lake = _lake(spark, data_dir)
     append_errors(lake, repeated)
     return lake.publish(rows, "bulk_loaded_candles").select(*STORED_COLUMNS)
@@ -210,7 +212,7 @@ def bulk_load_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfills watched symbols without stored candles; writes the table."""
     inp = Inputs(spark, data_dir)
-    table, errors = bootstrap_table(inp.watchlists, inp.pages, inp.stored)
+    table, errors = bootstrap_table(inp.watchlists, inp.pages, inp.stored, save=inp.lake.work_table)
     lake = _lake(spark, data_dir)
     append_errors(lake, errors)
     return lake.publish(table, "bootstrapped_candles").select(*STORED_COLUMNS)
@@ -371,7 +373,7 @@ def compact_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_vs_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored candles reconciled with each symbol's latest re-fetched history."""
     inp = Inputs(spark, data_dir)
-    history, _repeated = latest_history(inp.pages)
+    history, _repeated = latest_history(inp.pages, save=inp.lake.work_table)
     return series.reconcile_history(inp.stored, history)
 
 
@@ -379,7 +381,7 @@ def repair_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repairs the stored table from re-fetched history; writes it, and the broken rows left
     to a quarantine table."""
     inp = Inputs(spark, data_dir)
-    elements, _classes, scan = ingest.history_candidates(inp.pages)
+    elements, _classes, scan = ingest.history_candidates(inp.pages, inp.lake.work_table)
     history, _repeated = ingest.history_from_scan(elements, scan)
     lake = _lake(spark, data_dir)
     repaired = lake.publish(store.repair_candles(inp.stored, history, scan), "repaired_candles")

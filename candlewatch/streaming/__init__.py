@@ -98,7 +98,7 @@ def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = lake.versions("backfill")
     stored = (lake.read_version("backfill", saved[-1]) if saved
               else spark.createDataFrame([], schemas.DAILY_CANDLES))
-    table, errors = bootstrap_table(inp.watchlists, inp.pages, stored)
+    table, errors = bootstrap_table(inp.watchlists, inp.pages, stored, save=inp.lake.work_table)
     append_errors(lake, errors)
     start = lake.publish(table.select(*STORED_COLUMNS), "backfill")
     watched = watchlists.watchlist_filter(inp.watchlists)
