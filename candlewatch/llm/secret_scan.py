@@ -184,17 +184,18 @@ def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
 def redact(documents: DataFrame, found: DataFrame) -> DataFrame:
     """The documents with each found secret replaced by ``[SECRET]``.
 
-    Columns and their order stay as they are; ``n_chars``, if there is one,
-    follows the new text.
+    Columns and their order stay as they are, whatever they are called; ``n_chars``, if
+    there is one, follows the new text. Null texts stay null, and no findings change nothing.
     """
     names = documents.columns
+    added = "_".join(["spans", *names])  # longer than any column, so like none of them
     spans = found.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(added))
 
     def cut(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("_spans").to_pylist()):
+            for i, spans in enumerate(batch.column(added).to_pylist()):
                 if spans and texts[i] is not None:
                     raw, parts, end = texts[i].encode(), [], 0
                     for span in spans:
@@ -205,7 +206,7 @@ def redact(documents: DataFrame, found: DataFrame) -> DataFrame:
             columns["text"] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(list(columns.values()), names)
 
-    out = documents.join(spans, "doc_id", "left").select(*names, "_spans").mapInArrow(
+    out = documents.join(spans, "doc_id", "left").select(*names, added).mapInArrow(
         cut, documents.schema)
     if "n_chars" in names:
         kind = documents.schema["n_chars"].dataType

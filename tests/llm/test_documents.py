@@ -165,6 +165,43 @@ def test_packing_is_gapless_and_complete(documents, nothing):
     assert packing.pack_documents(nothing).isEmpty()
 
 
+def test_packing_takes_the_fullest_sequence_with_room():
+    """Against a search through all open sequences, for each piece."""
+    draw = random.Random(8)
+    for most_open in (1, 3, 40):
+        lengths = [draw.choice((draw.randint(1, 100), draw.randint(1, 12), 100)) for _ in range(600)]
+        free: dict[int, int] = {}  # room in each open sequence, the last one filled at the end
+        for size, into, at in zip(lengths, *(x.tolist() for x in packing.pack(np.array(lengths), 100, most_open)),
+                                  strict=True):
+            fitting = [room for room in free.values() if room >= size]
+            if fitting:
+                assert free[into] == min(fitting)
+            else:
+                if len(free) == most_open:
+                    fullest = min(free.values())
+                    del free[[s for s, room in free.items() if room == fullest][-1]]
+                assert into not in free
+                free[into] = 100
+            room = free.pop(into)
+            assert at == 100 - room
+            if room > size:
+                free[into] = room - size
+
+
+def test_pipeline_stages_handle_odd_and_empty_tables(spark):
+    """Nulls, a repeated text and one document; then no documents at all."""
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    text = _text(40)
+    docs = spark.createDataFrame([(1, text, None, None, None), (2, text, "aa", "x", 3), (3, None, "aa", None, None),
+                                  (4, "", None, "x", 0), (5, "one", "aa", "x", 3)], schema)
+    for table, kept in ((docs, [1, 3, 4, 5]), (docs.limit(0), [])):
+        for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.redact_secrets):
+            table = stage(spark, table, "")
+            assert table.columns == docs.columns
+            assert sorted(r.doc_id for r in table.collect()) == kept
+        assert sorted(r.doc_id for r in corpus_pipeline.pack(spark, table, "").collect()) == kept
+
+
 def test_benchmark_items_are_found_in_long_texts(spark, documents, nothing):
     inside = " ".join(TEXTS[6].split()[2000:2025])
     items = spark.createDataFrame([(1, inside.upper() + "!"), (2, _text(30)), (3, None), (4, "two words")],
@@ -235,6 +272,10 @@ def test_secrets_are_redacted_and_other_text_stays(spark, documents):
         spark.createDataFrame([(99, text)], "doc_id long, text string"))
     got = {r.doc_id: r.text for r in secret_scan.redact(asked, secret_scan.find_secrets(asked, model)).collect()}
     assert got == TEXTS | {99: text.replace(made_up, "[SECRET]")}
+    clashing = asked.where("doc_id = 99").selectExpr("doc_id", "'x' _spans", "'y' spans", "text", "0 n_chars")
+    found = secret_scan.find_secrets(clashing, model)
+    assert [tuple(r) for r in secret_scan.redact(clashing, found).collect()] == [
+        (99, "x", "y", got[99], len(got[99]))]
 
 
 def test_rare_secrets_train_the_forest(spark):
