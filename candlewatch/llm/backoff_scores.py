@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .words import LOWER, Words, as_lists, split_words, table_slices
-from .work import keep
+from .work import keep, small_batches
 
 ORDER = 5
 BACKOFF = 0.4
@@ -125,7 +125,8 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
     words' scores, summed and per word. Null and empty texts have no words, a
     sum of 0 and no mean.
     """
-    slices = keep(documents.select("doc_id", "text").mapInArrow(_cut_slices, _SLICES), "slices")
+    slices = keep(documents.select("doc_id", "text").transform(small_batches).mapInArrow(
+        _cut_slices, _SLICES), "slices")
     total = slices.select(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x)
                           .alias("n")).agg(F.sum("n")).head()[0] or 0
     shards = max(1, -(-total * order // SHARD_GRAMS))
@@ -164,7 +165,7 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
                          "n": table.column("n"),
                          "totals": pa.array([_pack(part) for part in np.split(totals, np.cumsum(lengths)[:-1])])})
 
-    answers = slices.mapInArrow(
+    answers = slices.transform(small_batches).mapInArrow(
         ask, "shard long, slice string, n int, grams binary, counts binary").groupBy(
         "shard").applyInArrow(answer, "shard long, slice string, n int, totals binary")
     answers = answers.groupBy("slice").agg(
@@ -196,7 +197,7 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
                  pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)],
                 ["doc_id", "n_words", "log_score", "mean_log_score"])
 
-    return slices.join(answers, "slice", "left").mapInArrow(
+    return slices.join(answers, "slice", "left").transform(small_batches).mapInArrow(
         score, "doc_id long, n_words long, log_score double, mean_log_score double")
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .words import byte_table, split_words, table_slices
+from .work import small_batches
 
 #: MinHash values of each window and item. An item that is whole in its window
 #: has a similarity of at least 1/4 to it, so 48 values miss one in a million.
@@ -136,7 +137,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, width: int = 5,
                         [pa.array(column) for column in zip(*rows, strict=True)],
                         ["doc_id", "item_id", "containment"])
 
-        return documents.select("doc_id", "text").mapInArrow(run, schema)
+        return documents.select("doc_id", "text").transform(small_batches).mapInArrow(run, schema)
 
     if not blocks:
         return spark.createDataFrame([], schema)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from .words import PLAIN, as_lists, table_slices, text_bytes
-from .work import keep
+from .work import keep, small_batches
 
 #: Bytes of text in a frame; the unit that passes this size ends it.
 FRAME_BYTES = 64 << 10
@@ -91,7 +91,7 @@ def store_frames(documents: DataFrame, frame_bytes: int = FRAME_BYTES) -> DataFr
                  as_lists(frames, counts, pa.binary())],
                 ["doc_id", "n", "marked", "units", "chars", "frames"])
 
-    return keep(documents.select("doc_id", "text").mapInArrow(run, _STORED), "frames")
+    return keep(documents.select("doc_id", "text").transform(small_batches).mapInArrow(run, _STORED), "frames")
 
 
 def draws(doc_id: int, seed: int) -> list[int]:
@@ -171,7 +171,7 @@ def fill_in_middle(stored: DataFrame, seed: int = 42, percent: int = 50, percent
 
     names = ["doc_id", "n", "form", "prefix_chars", "middle_chars", "frames"]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.binary())]
-    return stored.mapInArrow(run, _RESULT)
+    return stored.transform(small_batches).mapInArrow(run, _RESULT)
 
 
 def original_order(frames: list[bytes], form: str, contents) -> Iterator[bytes]:
@@ -207,10 +207,12 @@ def output_texts(rearranged: DataFrame) -> DataFrame:
                 rows = batch.slice(start, 500)
                 texts = [b"".join(map(reader.decompress, frames)).decode()
                          for frames in rows.column("frames").to_pylist()]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("form"), pa.array(texts, pa.string())],
-                                                 ["doc_id", "form", "text"])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), rows.column("form"), pa.array(texts, pa.string())],
+                    ["doc_id", "form", "text"])
 
-    return rearranged.select("doc_id", "form", "frames").mapInArrow(run, "doc_id long, form string, text string")
+    return rearranged.select("doc_id", "form", "frames").transform(small_batches).mapInArrow(
+        run, "doc_id long, form string, text string")
 
 
 def digests(rearranged: DataFrame) -> DataFrame:
@@ -241,5 +243,5 @@ def digests(rearranged: DataFrame) -> DataFrame:
                                              [*kept, "output_sha256", "restored_sha256"])
 
     kept = ["doc_id", "n", "form", "prefix_chars", "middle_chars"]
-    return rearranged.select(*kept, "frames").mapInArrow(
+    return rearranged.select(*kept, "frames").transform(small_batches).mapInArrow(
         run, _RESULT.replace("frames array<binary>", "output_sha256 string, restored_sha256 string"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .words import LOWER, as_lists, reorder, sequence_hash, split_words, table_slices
-from .work import keep
+from .work import keep, small_batches
 
 #: Orders besides the first, as seeds of hash orders.
 MORE_ORDERS = (1, 2)
@@ -86,7 +86,7 @@ def _common_shingles(documents: DataFrame, width: int) -> np.ndarray:
         if sets:
             yield repeated(sets)
 
-    common = (documents.select("text").mapInArrow(count, "shingle long, seen long")
+    common = (documents.select("text").transform(small_batches).mapInArrow(count, "shingle long, seen long")
               .groupBy("shingle").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= LEAST_COMMON)
               .orderBy(F.desc("seen")).limit(MOST_COMMON).select("shingle"))
     return np.sort(common.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
@@ -125,7 +125,7 @@ def _prefixes(documents: DataFrame, common: DataFrame, width: int, percent: int)
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = [part.split()[0] for part in schema.split(", ")]
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return documents.select("doc_id", "text").transform(small_batches).mapInArrow(run, schema)
 
 
 def _filtered(table: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -180,10 +180,10 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, documents: DataFrame, width
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    shingled = _filtered(documents.select("doc_id", "text"), _paired(passed), "left_semi").mapInArrow(
-        sets, "doc_id long, shingles array<long>")
+    compared = _filtered(documents.select("doc_id", "text"), _paired(passed), "left_semi")
+    shingled = compared.transform(small_batches).mapInArrow(sets, "doc_id long, shingles array<long>")
     return (passed.join(shingled.toDF("b", "b_set"), "b").join(shingled.toDF("a", "a_set"), "a")
-            .select("a", "b", "a_set", "b_set").mapInArrow(similar, "a long, b long"))
+            .select("a", "b", "a_set", "b_set").transform(small_batches).mapInArrow(similar, "a long, b long"))
 
 
 def _in_reach(percent: int):

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .words import text_bytes, byte_table, table_slices
+from .work import small_batches
 
 BUCKETS = 1 << 15
 #: Up to this many languages each split of them is a bit; beyond, random splits.
@@ -107,7 +108,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
             yield pa.RecordBatch.from_pydict(
                 {"lang": [name] * len(some), "bucket": some, "seen": row[some]})
 
-    counts = (labelled.mapInArrow(count, "lang string, bucket long, seen long")
+    counts = (labelled.transform(small_batches).mapInArrow(count, "lang string, bucket long, seen long")
               .groupBy("lang", "bucket").agg(F.sum("seen").alias("seen"))
               .groupBy("lang").agg(F.collect_list("bucket").alias("buckets"),
                                    F.collect_list("seen").alias("seen"), F.sum("seen").alias("n"))
@@ -186,5 +187,5 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                  pa.array(score < AMBIGUOUS), pa.array(far)],
                 ["doc_id", "lang_pred", "score", "ambiguous", "unlearned"])
 
-    return documents.select("doc_id", "text").mapInArrow(
+    return documents.select("doc_id", "text").transform(small_batches).mapInArrow(
         run, "doc_id long, lang_pred string, score double, ambiguous boolean, unlearned boolean")

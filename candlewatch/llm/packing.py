@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .words import PLAIN, split_words, table_slices
-from .work import keep
+from .work import keep, small_batches
 
 LENGTH = 2048
 OPEN_SEQUENCES = 256
@@ -154,7 +154,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: i
 
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    pieces = keep(documents.select("doc_id", "text").mapInArrow(
+    pieces = keep(documents.select("doc_id", "text").transform(small_batches).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
     groups = max(1, -(-pieces.count() // GROUP))
 

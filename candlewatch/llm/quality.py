@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .words import PLAIN, split_words, table_slices, text_bytes
+from .work import small_batches
 
 #: Largest numbers of good and of unlabelled texts that a fit looks at.
 MOST_GOOD = 10_000
@@ -68,7 +69,7 @@ def _described(documents: DataFrame) -> np.ndarray:
             found = features(batch.column("text")).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in found])], ["row"])
 
-    rows = documents.select("text").mapInArrow(run, "row binary").toPandas()["row"]
+    rows = documents.select("text").transform(small_batches).mapInArrow(run, "row binary").toPandas()["row"]
     width = features(pa.array([""])).shape[1]
     return np.array([np.frombuffer(row, np.float32) for row in rows], float).reshape(-1, width)
 
@@ -126,5 +127,5 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
                 [batch.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                 ["doc_id", "score", "predicted"])
 
-    return documents.select("doc_id", "text").mapInArrow(
+    return documents.select("doc_id", "text").transform(small_batches).mapInArrow(
         run, "doc_id long, score double, predicted int")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .words import PLAIN, Words, mix, split_words, table_slices
-from .work import keep
+from .work import keep, small_batches
 
 WINDOW = 20
 ANCHOR = 5
@@ -78,7 +78,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                  pa.array((starts - words.offsets[document]).astype(np.int32)),
                  pa.array(counts.astype(np.int32))], ["anchor", "path", "doc_id", "start", "n"])
 
-    every = keep(documents.select("doc_id", "text").mapInArrow(
+    every = keep(documents.select("doc_id", "text").transform(small_batches).mapInArrow(
         paths, "anchor long, path long, doc_id long, start int, n int"), "paths")
     again = every.groupBy("anchor").agg(
         F.count("*").alias("seen"), (F.min("path") != F.max("path")).alias("branches")
@@ -108,7 +108,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 ["window", "doc_id", "start"])
 
     branching = spans(placed.where("branches and is_first"))
-    compared = keep(documents.select("doc_id", "text").join(branching, "doc_id").mapInArrow(
+    compared = keep(documents.select("doc_id", "text").join(branching, "doc_id").transform(small_batches).mapInArrow(
         windows, "window long, doc_id long, start int"), "branch-windows")
     earliest = compared.groupBy("window").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("seen")).where("seen > 1")
@@ -137,5 +137,5 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                  pa.array(np.diff(words.offsets)), pa.array(removed, pa.int64())],
                 ["doc_id", "kept_text", "n_words", "n_removed"])
 
-    return documents.select("doc_id", "text").join(repeated, "doc_id", "left").mapInArrow(
+    return documents.select("doc_id", "text").join(repeated, "doc_id", "left").transform(small_batches).mapInArrow(
         cut, "doc_id long, kept_text string, n_words long, n_removed long")

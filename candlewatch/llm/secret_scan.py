@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .words import PLAIN, split_words, table_slices, text_bytes
+from .work import small_batches
 
 LEAST_LENGTH = 16
 #: About how many findings of each label a fit looks at.
@@ -70,7 +71,7 @@ def candidates(documents: DataFrame) -> DataFrame:
                     [pa.array(c) for c in zip(*rows, strict=True)],
                     ["doc_id", "start", "stop", "value", "word", "before"])
 
-    return documents.select("doc_id", "text").mapInArrow(
+    return documents.select("doc_id", "text").transform(small_batches).mapInArrow(
         find, "doc_id long, start long, stop long, value string, word string, before string")
 
 
@@ -112,7 +113,7 @@ def _described(found: DataFrame, model: SecretModel) -> DataFrame:
                 [*batch.columns, pa.array(rows, pa.list_(pa.float64()))], [*names, "features"])
 
     schema = ", ".join(f"`{n}` {t}" for n, t in found.dtypes)
-    return found.mapInArrow(run, f"{schema}, features array<double>")
+    return found.transform(small_batches).mapInArrow(run, f"{schema}, features array<double>")
 
 
 def _draw(labelled: DataFrame) -> DataFrame:
@@ -206,7 +207,7 @@ def redact(documents: DataFrame, found: DataFrame) -> DataFrame:
             columns["text"] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(list(columns.values()), names)
 
-    out = documents.join(spans, "doc_id", "left").select(*names, added).mapInArrow(
+    out = documents.join(spans, "doc_id", "left").select(*names, added).transform(small_batches).mapInArrow(
         cut, documents.schema)
     if "n_chars" in names:
         kind = documents.schema["n_chars"].dataType

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .work import keep, shared_folder
+from .work import keep, shared_folder, small_batches
 
 #: Marks the skippable frame that holds the dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -180,7 +180,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
         if records:
             yield close(records)
 
-    written = keep(told.mapInArrow(write, "name string, records long"), "archive-names")
+    written = keep(told.transform(small_batches).mapInArrow(write, "name string, records long"), "archive-names")
     if written.isEmpty():
         return spark.createDataFrame(
             [], "path string, modificationTime timestamp, length long, content binary")
@@ -224,6 +224,6 @@ def read_archives(files: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("path", "content").mapInArrow(
+    return files.select("path", "content").transform(small_batches).mapInArrow(
         read, "path string, page_id long, url string, record_type string, payload_bytes long, "
         "payload_digest string, refers_to long, payload binary, error string")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from candlewatch.llm import lattice, warc
+from candlewatch.llm.work import BATCH_BYTES, small_batches
 
 
 def test_vector_links_equal_all_pairs(spark):
@@ -55,3 +57,14 @@ def test_damaged_records_are_reported(spark):
     got = {path: [r.error for r in warc.read_archives(table).where(f"path = '{path}'").collect()] for path in "abc"}
     assert got["a"][0] is None and all(got["a"][1:]) and len(got["a"]) == 3
     assert got["b"][-1].startswith("damaged archive") and got["c"] == []
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat(cast(id % 10 as string), 10000) as text")
+    found = texts.transform(small_batches).mapInArrow(sizes, "rows long, size long").toPandas()
+    assert found["rows"].sum() == 3000
+    assert found["size"].max() < 2 * BATCH_BYTES
