@@ -133,13 +133,23 @@ def parse_record(raw: bytes) -> dict:
             "payload": payload if kind == "response" else None}
 
 
+def address(folder: str) -> str:
+    """A folder of Hadoop's file systems as Arrow's name it: ``s3a`` is ``s3`` there, and
+    what has no scheme, or ``file:`` with one slash, is a mounted folder."""
+    scheme, colon, path = folder.partition(":")
+    if not colon or scheme == "file":
+        return "file:///" + (path if colon else folder).lstrip("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{path}"
+
+
 def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int = 0,
                    date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` (``page_id, url, html``) as archives; returns them as files.
 
     Of equal payloads of at least ``least_bytes``, the page with the smallest
     id is the response. A null html is an empty payload. ``folder`` is a new folder
-    that driver and executors share, by default under the checkpoint folder.
+    that driver and executors share, by default under the checkpoint folder. Object
+    stores are written with the credentials that Arrow finds on the executors.
     The result has the columns of Spark's ``binaryFile`` source and holds only
     archives of tasks that ended well, so a repeated task leaves nothing double.
     """
@@ -158,7 +168,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
     def write(batches):
         from pyarrow.fs import FileSystem
 
-        store, root = FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+        store, root = FileSystem.from_uri(address(folder))
         store.create_dir(root, recursive=True)
 
         def close(records: list[bytes]) -> pa.RecordBatch:

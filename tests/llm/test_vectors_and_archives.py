@@ -59,6 +59,12 @@ def test_damaged_records_are_reported(spark):
     assert got["b"][-1].startswith("damaged archive") and got["c"] == []
 
 
+def test_archive_folders_of_hadoop_are_named_as_arrow_does():
+    assert warc.address("s3a://bucket/a/b") == "s3://bucket/a/b"
+    assert warc.address("hdfs://name:8020/a") == "hdfs://name:8020/a"
+    assert warc.address("file:/mnt/a") == warc.address("file:///mnt/a") == warc.address("/mnt/a") == "file:///mnt/a"
+
+
 def test_long_texts_reach_python_in_small_batches(spark):
     def sizes(batches):
         for batch in batches:
