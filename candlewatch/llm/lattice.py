@@ -35,6 +35,8 @@ CELL = 1.8
 #: Cells of more vectors than this are compared block by block.
 CROWD = 64
 BLOCK = 1500
+#: Cells of a group that its rows are compared in at a time, which bounds its memory.
+CELLS_AT_ONCE = 2048
 SEED = 8
 
 
@@ -111,6 +113,17 @@ def _component_of(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
         low = new
 
 
+def _holds(lists: pd.Series, cells: np.ndarray) -> np.ndarray:
+    """1 where a row's list holds one of the sorted ``cells``, as a table of rows and cells."""
+    values = np.concatenate(lists.to_numpy())
+    row = np.repeat(np.arange(len(lists)), lists.str.len().to_numpy())
+    place = np.minimum(np.searchsorted(cells, values), len(cells) - 1)
+    held = cells[place] == values
+    out = np.zeros((len(lists), len(cells)), np.float32)
+    out[row[held], place[held]] = 1
+    return out
+
+
 def _links_in_group(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     """Links between (or, with one part, within) the parts of one crowded cell.
 
@@ -126,19 +139,15 @@ def _links_in_group(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     linked = vectors[a] @ vectors[b].T >= cosine
     if not split:
         linked = np.triu(linked, 1)
-    # In which crowded cells up to this one the rows lie, and which of them they probe.
-    cells = np.unique(np.concatenate(rows["crowded"].to_numpy()))
-    cells = cells[cells <= here]
-    flags = {}
-    for name in ("crowded_own", "crowded"):
-        lengths = rows[name].str.len().to_numpy()
-        values = np.concatenate(rows[name].to_numpy())
-        row = np.repeat(np.arange(len(rows)), lengths)[values <= here]
-        flags[name] = np.zeros((len(rows), len(cells)), np.float32)
-        flags[name][row, np.searchsorted(cells, values[values <= here])] = 1
-    own, probed = flags["crowded_own"], flags["crowded"]
-    linked &= (own[a, -1:] + own[b, -1] > 0)
-    linked &= (own[a, :-1] @ probed[b, :-1].T + probed[a, :-1] @ own[b, :-1].T) == 0
+    owns = _holds(rows["crowded_own"], np.array([here]))[:, 0]
+    linked &= owns[a][:, None] + owns[b] > 0
+    # A cell that only one row probes can't be where two have met.
+    cells, seen = np.unique(np.concatenate(rows["crowded"].to_numpy()), return_counts=True)
+    cells = cells[(cells < here) & (seen > 1)]
+    for start in range(0, len(cells), CELLS_AT_ONCE):
+        own, probed = (_holds(rows[name], cells[start: start + CELLS_AT_ONCE])
+                       for name in ("crowded_own", "crowded"))
+        linked &= own[a] @ probed[b].T + probed[a] @ own[b].T == 0
     left, right = np.nonzero(linked)
     right = right + (cut if split else 0)
     links = np.zeros(len(rows), np.int64)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pytest
 
 from candlewatch.llm import lattice, warc
 from candlewatch.llm.work import BATCH_BYTES, small_batches
@@ -30,6 +34,29 @@ def test_vector_links_equal_all_pairs(spark):
     assert lattice.near_duplicate_vectors(table.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("at_once", [1, 3, 2048])
+@pytest.mark.parametrize("cut", [0, 25])
+def test_pairs_count_in_the_first_crowded_cell_where_they_meet(monkeypatch, at_once, cut):
+    """One cell's group against a loop over all its pairs, with one part and with two."""
+    monkeypatch.setattr(lattice, "CELLS_AT_ONCE", at_once)
+    rng = np.random.default_rng(5)
+    unit = rng.standard_normal((60, 3))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    probed = [sorted({7, *rng.choice(12, 3).tolist()}) for _ in unit]
+    own = [[c for c in cells if rng.random() < 0.5] for cells in probed]
+    copies = rng.integers(1, 4, len(unit))
+    group = pd.DataFrame({"vec_id": np.arange(60), "copies": copies, "cell": 7, "part": (np.arange(60) < cut) * -1,
+                          "unit": list(unit), "crowded": probed, "crowded_own": own})
+    links = np.zeros(60, int)
+    for i, j in combinations(range(60), 2):
+        met = [c for c in set(probed[i]) & set(probed[j]) if c in own[i] or c in own[j]]
+        if min(met, default=99) == 7 and unit[i] @ unit[j] >= 0.5 and (not cut or i < cut <= j):
+            links[i] += copies[j]
+            links[j] += copies[i]
+    found = lattice._links_in_group(group, 0.5)
+    assert dict(zip(found["vec_id"], found["links"], strict=True)) == {i: n for i, n in enumerate(links) if n}
+
+
 def test_archives_give_back_all_pages(spark):
     pages = [(i, None if i == 3 else f"http://example.com/{i}\r\nx", None if i in (5, 6) else f"<p>{i // 2}</p>" * 50)
              for i in range(40)]
