@@ -17,6 +17,7 @@ from candlewatch.plans.lake import Lake
 from candlewatch.sources import landing, schemas
 from candlewatch.streaming import polls as P
 
+from . import builders
 from .compare import assert_same
 from .conftest import duck_for
 
@@ -132,3 +133,24 @@ def test_alerts_follow_landing_time_across_batches(spark, tmp_path):
     last = ingest.classify_polls(spark.createDataFrame(batches[2], schemas.QUOTE_POLLS))
     P.BreakoutSink(lake, stored)(last, 2)
     assert found() == [(2, "HIGH", 10.0), (5, "HIGH", 12.0)]
+
+
+def test_charts_show_the_table_just_before_each_alert(spark, tmp_path):
+    """Two stored days, then three polls of the next one; the last two raise an alert each."""
+    source, lake = str(tmp_path / "landing"), Lake(spark, str(tmp_path / "lake"))
+    table = builders.stored(spark, [
+        ("X", "2025-02-28", 10, 12, 8, 11, 1), ("X", "2025-03-01", 11, 13, 9, 12, 1), ("Y", "2025-03-01", 1, 1, 1, 1, 1)])
+    for rows in ([_poll(1, "02 01:00", "02 01:00", 10.0)],
+                 [_poll(2, "02 01:01", "02 01:01", 12.0), _poll(3, "02 01:02", "02 01:02", 14.0)]):
+        spark.createDataFrame(rows, schemas.QUOTE_POLLS).coalesce(1).write.mode("append").parquet(source)
+        P.run_breakouts(spark, source, table, lake)
+    charts = P.read_standing(lake, "stream/charts", P.CHART_SCHEMA).orderBy("seq", "trade_date").collect()
+    assert [(r.seq, r.alert_type, r.symbol, r.trade_date.isoformat(), r.open_price, r.high_price, r.low_price,
+             r.close_price, r.position, r.direction) for r in charts] == [
+        (2, "HIGH", "X", "2025-02-28", 10, 12, 8, 11, 0, "up"),
+        (2, "HIGH", "X", "2025-03-01", 11, 13, 9, 12, 1, "up"),
+        (2, "HIGH", "X", "2025-03-02", 10, 10, 10, 10, 2, "flat"),
+        (3, "HIGH", "X", "2025-02-28", 10, 12, 8, 11, 0, "up"),
+        (3, "HIGH", "X", "2025-03-01", 11, 13, 9, 12, 1, "up"),
+        (3, "HIGH", "X", "2025-03-02", 10, 12, 12, 12, 2, "up")]
+    assert {r.ma5 for r in charts} == {None}
