@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,12 @@ def test_only_one_whole_json_value_is_valid(spark):
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = {r.body: r.ok for r in rows.select("body", C.parse_body(F.col("body")).isNotNull().alias("ok")).collect()}
     assert got == bodies
+
+
+def test_elements_are_taken_out_once_per_body(spark):
+    """Each time copies the whole body, which for a page with 200 candles costs 200 times as much."""
+    polls = B.polls(spark, [B.poll_row(1, "BTC", T0, PAGE0)])
+    pages = B.pages(spark, [(1, 0, "BTC", T0, 200, PAGE0)])
+    for parsed in (ingest.classify_polls(polls), ingest.page_elements(pages)):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall(r"_v#\d+ as array<variant>", plan)) == 1
