@@ -266,35 +266,46 @@ def shared_extremes(shared: DataFrame, extremes: DataFrame, horizons=HORIZONS) -
 
 
 def final_series(index: DataFrame) -> DataFrame:
-    """Each symbol's days at their final state, numbered oldest first, with
-    exact decimal running sums of the close and the running sums ``w`` and
-    ``w - 1`` rows back (one row per symbol-day, a small table)."""
+    """Each symbol's days at their final state, numbered ``rn`` oldest first, as rows of a
+    chart: moving averages over all rows so far, direction and labels. ``tail_N`` is the exact
+    sum of the newest ``N - 1`` closes (one row per symbol-day, a small table)."""
     rows = final_rows(index).withColumnRenamed("trade_date", "day")
     by_day = Window.partitionBy("symbol").orderBy("day")
     zero = F.lit(0).cast(series.MA_DECIMAL)
     rows = rows.select("*", F.row_number().over(by_day).alias("rn"),
                        F.sum(F.col("close_price").cast(series.MA_DECIMAL)).over(
                            by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
-    lags = []
-    for w in series.MA_WINDOWS:
-        lags.append(F.coalesce(F.lag("cum", w).over(by_day), zero).alias(f"cum_back_{w}"))
-        lags.append(F.coalesce(F.lag("cum", w - 1).over(by_day), zero).alias(f"cum_tail_{w}"))
-    return rows.select("*", *lags)
+
+    def newest(n: int) -> Column:
+        return F.col("cum") - F.coalesce(F.lag("cum", n).over(by_day), zero)
+
+    return rows.select(
+        *[c for c in rows.columns if c != "cum"],
+        *[(newest(w).cast("double") / F.lit(float(w))).alias(f"ma{w}") for w in series.MA_WINDOWS],
+        *[newest(w - 1).alias(f"tail_{w}") for w in series.MA_WINDOWS],
+        *_row_labels(F.col("day"), F.col("open_price"), F.col("close_price")))
+
+
+def _row_labels(day: Column, open_price: Column, close_price: Column) -> list[Column]:
+    return [L.direction(open_price, close_price).alias("direction"), L.date_label(day).alias("date_label"),
+            L.compact_label(close_price).alias("close_label")]
 
 
 def shared_charts(shared: DataFrame, fs: DataFrame, days: int = series.CHART_DAYS,
                   n: int = series.CHART_ROWS) -> DataFrame:
-    """Chart series of polls with a shared history, without per-poll windows;
+    """Chart series of alerts with a shared history, without per-alert windows;
     ``fs`` is the ``final_series`` of the day index.
 
-    The history rows of such a poll are the final-state rows of its symbol
+    The history rows of such an alert are the final-state rows of its symbol
     numbered ``first_rn .. last_rn`` (its trailing range up to the day before
-    its own day), and its own row comes last. Window sums over history rows
-    are differences of the symbol's running sums, valid when the window lies
-    inside the range; the own row's sums add its close to the last ones.
-    Each poll's rows come from an equi-join on ``(symbol, rn)``.
+    its own day), and its own row comes last. An average over history rows is
+    that of the symbol's series, valid when its rows lie inside the range; the
+    own row's averages add its close to the newest ones.
+
+    Each alert meets its symbol's series as one array and takes its part of it. Chart rows
+    outnumber alerts a hundred times, so they are made last and never shuffled. The merge join
+    puts those of a symbol together, where Parquet stores their repeated values once.
     """
-    zero = F.lit(0).cast(series.MA_DECIMAL)
     # Row number of the first row on or after the start of each trailing range.
     polls = shared.withColumn("_start", F.date_sub("as_of", days))
     starts = polls.select("symbol", F.col("_start").alias("day"), F.lit(None).cast("int").alias("rn"),
@@ -306,50 +317,39 @@ def shared_charts(shared: DataFrame, fs: DataFrame, days: int = series.CHART_DAY
                   .select("symbol", F.col("day").alias("_start"), "first_rn"))
     own_rn = fs.select("symbol", F.col("day").alias("trade_date"), F.col("rn").alias("_own_rn"))
     polls = polls.join(own_rn, DAY).join(first_rows, ["symbol", "_start"]).select(
-        "seq", "symbol", "trade_date", "own_row", "first_rn", (F.col("_own_rn") - 1).alias("last_rn"))
+        "seq", "alert_type", "symbol", "trade_date", "own_row", "first_rn",
+        (F.col("_own_rn") - 1).alias("last_rn"))
     polls = polls.select(
-        "*", F.greatest(F.col("last_rn") - F.col("first_rn") + 1, F.lit(0)).alias("m"))
-    polls = polls.select("*", (F.col("m") + 1).alias("total"),
-                         F.least(F.col("m") + 1, F.lit(n)).alias("kept"))
-
-    # History rows: the newest kept - 1 rows of the range.
-    span = F.sequence(F.col("last_rn") - F.col("kept") + 2, F.col("last_rn"))
-    wanted = (polls.where(F.col("kept") > 1)
-              .select("seq", "symbol", "first_rn", "total", "kept", F.explode(span).alias("rn")))
-    hist = wanted.join(fs.select("symbol", "rn", "day", *CANDLE_COLUMNS, "cum",
-                                 *[f"cum_back_{w}" for w in series.MA_WINDOWS]),
-                       ["symbol", "rn"])
-    rank = F.col("rn") - F.col("first_rn") + 1
-    hist_ma = [F.when(rank >= w, (F.col("cum") - F.col(f"cum_back_{w}")).cast("double")
-                      / F.lit(float(w))).alias(f"ma{w}") for w in series.MA_WINDOWS]
-    hist_rows = hist.select(
-        "seq", "symbol", F.col("day").alias("trade_date"), *CANDLE_COLUMNS, *hist_ma,
-        (rank - (F.col("total") - F.col("kept")) - 1).cast("int").alias("position"),
-        F.col("kept").cast("int").alias("kept"))
-
-    # The poll's own row, newest.
-    last = fs.select("symbol", F.col("rn").alias("last_rn"), F.col("cum").alias("_last_cum"),
-                     *[f"cum_tail_{w}" for w in series.MA_WINDOWS])
-    own = polls.join(last, ["symbol", "last_rn"], "left")
-    own_close = F.col("own_row.close_price").cast(series.MA_DECIMAL)
-    own_ma = []
-    for w in series.MA_WINDOWS:
-        prior = F.coalesce(F.col("_last_cum"), zero) - F.coalesce(F.col(f"cum_tail_{w}"), zero)
-        own_ma.append(F.when(F.col("total") >= w, (prior + own_close).cast("double")
-                             / F.lit(float(w))).alias(f"ma{w}"))
-    own_rows = own.select(
-        "seq", "symbol", "trade_date", *[F.col(f"own_row.{c}").alias(c) for c in CANDLE_COLUMNS],
-        *own_ma, (F.col("kept") - 1).cast("int").alias("position"),
-        F.col("kept").cast("int").alias("kept"))
-
-    rows = own_rows.unionByName(hist_rows)
+        "*", (F.greatest(F.col("last_rn") - F.col("first_rn") + 1, F.lit(0)) + 1).alias("total"))
+    polls = polls.select("*", F.least("total", F.lit(n)).alias("kept"))
+
+    row = F.struct("rn", *[c for c in fs.columns if c not in ("symbol", "rn")])
+    whole = fs.groupBy("symbol").agg(F.sort_array(F.collect_list(row)).alias("_series"))
+    met = polls.join(whole.hint("merge"), "symbol")
+
+    # The newest kept - 1 rows of the range, then the alert's own row.
+    history = F.slice("_series", F.greatest(F.col("last_rn") - F.col("kept") + 2, F.lit(1)), F.col("kept") - 1)
+    newest = F.get("_series", F.col("last_rn") - 1)
+    own_open, own_close = F.col("own_row.open_price"), F.col("own_row.close_price")
+    zero = F.lit(0).cast(series.MA_DECIMAL)
+    own = F.struct(
+        (F.col("last_rn") + 1).alias("rn"), F.col("trade_date").alias("day"),
+        *[F.col(f"own_row.{c}").alias(c) for c in CANDLE_COLUMNS],
+        *[((F.coalesce(newest[f"tail_{w}"], zero) + own_close.cast(series.MA_DECIMAL)).cast("double")
+           / F.lit(float(w))).alias(f"ma{w}") for w in series.MA_WINDOWS],
+        *[F.lit(None).cast(fs.schema[f"tail_{w}"].dataType).alias(f"tail_{w}") for w in series.MA_WINDOWS],
+        *_row_labels(F.col("trade_date"), own_open, own_close))
+    rows = met.select("seq", "alert_type", "symbol", "last_rn", "total", "kept",
+                      series.tick_positions(F.col("kept")).alias("_ticks"),
+                      F.inline(F.concat(history, F.array(own))))
+
+    back = F.col("last_rn") + 1 - F.col("rn")
+    position = (F.col("kept") - 1 - back).cast("int")
     return rows.select(
-        "seq", "symbol", "trade_date", *CANDLE_COLUMNS, *[f"ma{w}" for w in series.MA_WINDOWS],
-        "position",
-        L.direction(F.col("open_price"), F.col("close_price")).alias("direction"),
-        L.date_label(F.col("trade_date")).alias("date_label"),
-        L.compact_label(F.col("close_price")).alias("close_label"),
-        F.array_contains(series.tick_positions(F.col("kept")), F.col("position")).alias("is_tick"))
+        "seq", "alert_type", "symbol", F.col("day").alias("trade_date"), *CANDLE_COLUMNS,
+        *[F.when(F.col("total") - back >= w, F.col(f"ma{w}")).alias(f"ma{w}") for w in series.MA_WINDOWS],
+        position.alias("position"), "direction", "date_label", "close_label",
+        F.array_contains("_ticks", position).alias("is_tick"))
 
 
 def context_extremes(before: DataFrame, horizons=HORIZONS) -> DataFrame:
@@ -440,15 +440,15 @@ def alert_chart_series(alerts: DataFrame, history: AlertHistory,
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The chart series of each alert, from the table before it."""
     shared, other = split_shared(history.polls, series.CHART_DAYS)
-    finals = history.save(final_series(history.index), "final-series")
-    frames = shared_charts(shared, finals).select("seq", *series.CHART_COLUMNS)
-    if not other.isEmpty():
-        before = table_before(other, history.index, history.states, series.CHART_DAYS, bucket_seconds,
-                              history.order)
-        frames = frames.unionByName(
-            series.chart_frame(before, ["seq"], None).select("seq", *series.CHART_COLUMNS))
     types = alerts.select("seq", "alert_type").distinct()
-    return frames.join(types, "seq").select("seq", "alert_type", *series.CHART_COLUMNS)
+    finals = history.save(final_series(history.index), "final-series")
+    frames = shared_charts(shared.join(types, "seq"), finals).select("seq", "alert_type", *series.CHART_COLUMNS)
+    if other.isEmpty():
+        return frames
+    before = table_before(other, history.index, history.states, series.CHART_DAYS, bucket_seconds,
+                          history.order)
+    return frames.unionByName(series.chart_frame(before, ["seq"], None).join(types, "seq")
+                              .select("seq", "alert_type", *series.CHART_COLUMNS))
 
 
 def channel_fanout(enriched: DataFrame, entries: DataFrame) -> DataFrame:

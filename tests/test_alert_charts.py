@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import pytest
 from candlewatch.operators import alerts as A
-from candlewatch.operators import breakouts, series
+from candlewatch.operators import breakouts, ingest, series
 from candlewatch.plans.inputs import Inputs
 
+from . import builders as B
+
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
 def test_shared_history_charts_equal_general_path(spark, request, folder_fixture):
@@ -45,3 +47,16 @@ def test_shared_context_equals_general_path(spark, sf001):
     slow_rows = sorted(tuple(r) for r in slow.select(*cols).collect())
     assert fast_rows == slow_rows
     assert any(r is not None for row in fast_rows for r in row[1:])
+
+
+def test_chart_rows_are_made_after_the_last_shuffle(spark):
+    day = "2025-12-21"
+    stored = B.stored(spark, [("BTC", "2025-12-20", 9, 10, 8, 9, 1), ("BTC", day, 10, 11, 9, 10, 1)])
+    polls = B.polls(spark, [B.poll_row(1, "BTC", B.kst(day, "10:00"), [B.candle(day, 10, 12, 9, 12, 2)])])
+    states = breakouts.replay_states(ingest.valid_snapshots(polls), stored)
+    fired = breakouts.fired_alerts(states)
+    charts = A.alert_chart_series(fired, A.alert_history(fired, states, stored))
+    plan = charts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange")
+    rows = charts.orderBy("position").select("alert_type", "close_price", "position", "ma5").collect()
+    assert [tuple(r) for r in rows] == [("HIGH", 9.0, 0, None), ("HIGH", 10.0, 1, None)]
