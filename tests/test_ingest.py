@@ -117,3 +117,9 @@ def test_elements_are_taken_out_once_per_body(spark):
     for parsed in (ingest.classify_polls(polls), ingest.page_elements(pages)):
         plan = parsed._jdf.queryExecution().optimizedPlan().toString()
         assert len(re.findall(r"_v#\d+ as array<variant>", plan)) == 1
+
+
+def test_bodies_are_parsed_once(spark):
+    polls = B.polls(spark, [B.poll_row(1, "BTC", T0, PAGE0)])
+    plan = ingest.classify_polls(polls)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
