@@ -99,9 +99,12 @@ def _save_new_polls(lake: Lake, table: str, batch: DataFrame, batch_id: int) ->
     """Save the batch's polls that no earlier batch saved, once each, and
     return them. Only what landed in the same span of time is looked at."""
     columns = POLL_SCHEMA.fieldNames()
-    polls = lake.work_table(batch.select(*columns).dropDuplicates(["seq"]), table)
+    polls = batch.select(*columns).dropDuplicates(["seq"])
+    if not batch_id:  # no batch before it, so the polls are written only once
+        return lake.overwrite(polls, _batch_folder(table, batch_id))
+    polls = lake.work_table(polls, table)
     span = polls.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last")).head()
-    if batch_id and span["first"] is not None:
+    if span["first"] is not None:
         with_batch = T.StructType([*POLL_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
         saved = _read_batches(lake, table, with_batch).where(
             (F.col("batch_id") < batch_id)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import candlewatch
 from candlewatch.operators import ingest
-from candlewatch.plans.lake import Lake
+from candlewatch.plans.lake import Lake, path_exists
 from candlewatch.sources import landing, schemas
 from candlewatch.streaming import polls as P
 
@@ -154,3 +154,11 @@ def test_charts_show_the_table_just_before_each_alert(spark, tmp_path):
         (3, "HIGH", "X", "2025-03-01", 11, 13, 9, 12, 1, "up"),
         (3, "HIGH", "X", "2025-03-02", 10, 12, 12, 12, 2, "up")]
     assert {r.ma5 for r in charts} == {None}
+
+
+def test_first_batch_writes_its_polls_once(spark, tmp_path):
+    source, lake = str(tmp_path / "landing"), Lake(spark, str(tmp_path / "lake"))
+    rows = [_poll(1, "02 01:00", "02 01:00", 10.0)] * 2
+    spark.createDataFrame(rows, schemas.QUOTE_POLLS).coalesce(1).write.parquet(source)
+    assert [r.seq for r in P.run_snapshots(spark, source, lake).collect()] == [1]
+    assert not path_exists(spark, lake.path("work/stream/polls"))
