@@ -127,3 +127,11 @@ def test_context_sees_previous_poll_and_earlier_days(spark):
     assert enriched.extreme_5 == 300
     assert enriched.extreme_20 == 500
     assert "5일최고가: 300원 (+10.00%)" in enriched.message
+
+
+def test_states_hold_only_what_later_steps_read(spark):
+    """Jobs write the states of every poll, so each further column costs disk."""
+    day = "2025-12-20"
+    snaps = ingest.valid_snapshots(B.polls(spark, [B.poll_row(1, "BTC", B.kst(day, "13:00"), [B.candle(day, 1, 2, 1, 2, 1)])]))
+    states = breakouts.replay_states(snaps, B.stored(spark, []))
+    assert states.columns == [*snaps.columns, "has_state", "prev_high", "prev_low", "prev_close", "prev_volume"]
