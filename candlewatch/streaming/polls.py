@@ -29,7 +29,7 @@ from candlewatch.functions import candles as C
 from candlewatch.functions.clocks import kst_date, poll_key
 from candlewatch.operators import alerts as A
 from candlewatch.operators import breakouts, feed, ingest, store
-from candlewatch.operators.ordered import running_value, time_bucket
+from candlewatch.operators.ordered import running_value
 from candlewatch.plans.lake import Lake, list_names
 from candlewatch.sources import landing
 from candlewatch.sources.schemas import ALERT_COLUMNS, CANDLE_COLUMNS, SNAPSHOT_COLUMNS
@@ -176,8 +176,7 @@ def newest_on_arrival(snapshots: DataFrame) -> DataFrame:
     symbol-day; the others arrive too late to change anything."""
     day = ["symbol", "trade_date"]
     key = poll_key(F.col("polled_at"), F.col("seq"))
-    seen = running_value(snapshots, day, ["landed_at", "seq"], key,
-                         time_bucket(F.col("landed_at")), "_newest", kind="max")
+    seen = running_value(snapshots, day, ["landed_at", "seq"], key, None, "_newest", kind="max")
     return seen.where(F.col("_newest").isNull() | (key > F.col("_newest"))).drop("_newest")
 
 
@@ -250,7 +249,7 @@ class BreakoutSink:
                 again.join(replayed, "symbol", "left_semi").select(*SNAPSHOT_COLUMNS))
             earlier = earlier.join(replayed, "symbol", "left_anti")
         table = store.upsert_folds(self.stored, store.merge_folds(earlier))
-        applied = self._write(breakouts.replay_states(newest_on_arrival(polls), table), "steps", batch_id)
+        applied = self._write(breakouts.distinct_states(newest_on_arrival(polls), table), "steps", batch_id)
         fired = breakouts.fired_alerts(applied)
         alerts = self._write(fired.select(*ALERT_COLUMNS), "alerts", batch_id)
         if not alerts.isEmpty():

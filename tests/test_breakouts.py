@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewatch.operators import alerts as A
 from candlewatch.operators import breakouts, ingest, store
+from candlewatch.streaming.polls import newest_on_arrival
 
 from . import builders as B
 
@@ -113,6 +114,17 @@ def test_hot_day_split_over_buckets_matches_single_bucket(spark):
     assert len(fine) > 0
 
 
+def test_replay_shuffles_distinct_polls_once(spark):
+    """The stored row and the previous poll of a symbol-day are found in one place, so the log of
+    polls, which may be larger than all else, moves only once."""
+    day = "2025-12-20"
+    snaps = ingest.valid_snapshots(B.polls(spark, [B.poll_row(1, "BTC", B.kst(day, "13:00"), [B.candle(day, 1, 2, 1, 2, 1)])]))
+    stored = B.stored(spark, [("BTC", day, 100, 120, 90, 100, 1)])
+    states = breakouts.distinct_states(newest_on_arrival(snaps), stored.hint("merge"))
+    plan = states._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the polls and the stored table
+
+
 def test_context_sees_previous_poll_and_earlier_days(spark):
     stored = [("BTC", "2025-12-14", 1, 500, 1, 1, 1), ("BTC", "2025-12-15", 1, 300, 50, 1, 1),
               ("BTC", "2025-12-20", 100, 120, 90, 100, 1)]
