@@ -123,3 +123,10 @@ def test_bodies_are_parsed_once(spark):
     polls = B.polls(spark, [B.poll_row(1, "BTC", T0, PAGE0)])
     plan = ingest.classify_polls(polls)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_fields_of_a_candle_are_read_by_one_cast(spark):
+    polls = B.polls(spark, [B.poll_row(1, "BTC", T0, PAGE0)])
+    plan = ingest.classify_polls(polls)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"as struct<opening_price", plan)) == 1
+    assert "lambda" not in plan  # functions with lambdas are interpreted, with all that they read
