@@ -242,13 +242,26 @@ def day_extremes(index: DataFrame, horizons=HORIZONS) -> DataFrame:
 
     ``_high_N_0`` counts from the day itself and ``_high_N_1`` from the day before, for
     polls made while the UTC date was still that one. All ranges share one sorted window
-    over a table with one row per day.
+    over a table with one row per day. A range is put together from the days that each
+    shorter one lacks, so the window reads every earlier day once and not once per range.
     """
     by_date = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date"))
-    ranges = [(n, late, by_date.rangeBetween(-(n + late), -1)) for n in horizons for late in (0, 1)]
-    return final_rows(index).select(
-        *DAY, *[F.max("high_price").over(span).alias(f"_high_{n}_{late}") for n, late, span in ranges],
-        *[F.min("low_price").over(span).alias(f"_low_{n}_{late}") for n, late, span in ranges])
+    ends = sorted(horizons)
+    parts = {}
+    for n, shorter in zip(ends, [0, *ends]):
+        parts[f"{n}"] = by_date.rangeBetween(-n, -shorter - 1)
+        parts[f"{n}_next"] = by_date.rangeBetween(-n - 1, -n - 1)
+    rows = final_rows(index).select(
+        *DAY, *[F.max("high_price").over(span).alias(f"high_{part}") for part, span in parts.items()],
+        *[F.min("low_price").over(span).alias(f"low_{part}") for part, span in parts.items()])
+
+    def whole(side: str, n: int, late: int, combine) -> Column:
+        found = [F.col(f"{side}_{end}") for end in ends if end <= n]
+        found += [F.col(f"{side}_{n}_next")] if late else []
+        return (combine(*found) if len(found) > 1 else found[0]).alias(f"_{side}_{n}_{late}")
+
+    return rows.select(*DAY, *[whole(side, n, late, combine) for n in horizons for late in (0, 1)
+                               for side, combine in (("high", F.greatest), ("low", F.least))])
 
 
 def shared_extremes(shared: DataFrame, extremes: DataFrame, horizons=HORIZONS) -> DataFrame:

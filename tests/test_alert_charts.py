@@ -3,6 +3,8 @@ alert's series from its own table before it (the general path)."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from candlewatch.operators import alerts as A
 from candlewatch.operators import breakouts, ingest, series
@@ -49,6 +51,26 @@ def test_shared_context_equals_general_path(spark, sf001):
     assert any(r is not None for row in fast_rows for r in row[1:])
 
 
+DAY = "2025-12-21"
+
+
+def _one_alert(spark):
+    """The fired alert of a small log, and its history."""
+    stored = B.stored(spark, [("BTC", "2025-12-20", 9, 10, 8, 9, 1), ("BTC", DAY, 10, 11, 9, 10, 1)])
+    polls = B.polls(spark, [B.poll_row(1, "BTC", B.kst(DAY, "10:00"), [B.candle(DAY, 10, 12, 9, 12, 2)])])
+    states = breakouts.replay_states(ingest.valid_snapshots(polls), stored)
+    fired = breakouts.fired_alerts(states)
+    return fired, A.alert_history(fired, states, stored)
+
+
+def test_extremes_read_each_earlier_day_once(spark):
+    """Ranges of 5, 20, 60 and 120 days overlap, and each also has a form one day longer."""
+    _fired, history = _one_alert(spark)
+    plan = A.day_extremes(history.index)._jdf.queryExecution().optimizedPlan().toString()
+    frames = {(int(a), int(b)) for a, b in re.findall(r"RangeFrame, (-\d+), (-\d+)", plan)}
+    assert frames and sum(last - first + 1 for first, last in frames) == 120 + 4
+
+
 def test_chart_rows_are_made_after_the_last_shuffle(spark):
     day = "2025-12-21"
     stored = B.stored(spark, [("BTC", "2025-12-20", 9, 10, 8, 9, 1), ("BTC", day, 10, 11, 9, 10, 1)])
