@@ -263,7 +263,7 @@ class BreakoutSink:
         history = A.alert_history(fired, applied, table, A.LANDING_ORDER, self.lake.work_table)
         enriched = self._write(A.enrich(fired, history), "enriched", batch_id)
         self._write(A.alert_chart_series(fired, history), "charts", batch_id)
-        self._write(A.outbox_rows(enriched, A.outbox_kind(history)), "outbox", batch_id)
+        self._write(A.outbox_rows(enriched, history), "outbox", batch_id)
 
 
 def run_breakouts(spark: SparkSession, source: str, stored: DataFrame, lake: Lake,

@@ -9,6 +9,7 @@ import pytest
 from candlewatch.operators import alerts as A
 from candlewatch.operators import breakouts, ingest, series
 from candlewatch.plans.inputs import Inputs
+from candlewatch.plans.lake import Lake, list_names
 
 from . import builders as B
 
@@ -71,6 +72,22 @@ def test_extremes_read_each_earlier_day_once(spark):
     assert frames and sum(last - first + 1 for first, last in frames) == 120 + 4
 
 
+def test_outbox_rows_leave_messages_where_they_are(spark):
+    fired, history = _one_alert(spark)
+    enriched = A.enrich(fired, history).localCheckpoint()
+    rows = A.outbox_rows(enriched, history)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [(r.seq, r.kind) for r in rows.collect()] == [(1, "photo")]
+
+
+def test_first_rows_of_a_table_are_written_once(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    first = lake.append_new(spark.range(3), "outbox", ["id"])
+    assert first.count() == 3 and list_names(spark, lake.path("work")) == []
+    again = lake.append_new(spark.range(2, 5), "outbox", ["id"])
+    assert sorted(r.id for r in again.collect()) == [2, 3, 4] and lake.read("outbox").count() == 5
+
+
 def test_chart_rows_are_made_after_the_last_shuffle(spark):
     day = "2025-12-21"
     stored = B.stored(spark, [("BTC", "2025-12-20", 9, 10, 8, 9, 1), ("BTC", day, 10, 11, 9, 10, 1)])
