@@ -280,8 +280,8 @@ def shared_extremes(shared: DataFrame, extremes: DataFrame, horizons=HORIZONS) -
 
 def final_series(index: DataFrame) -> DataFrame:
     """Each symbol's days at their final state, numbered ``rn`` oldest first, as rows of a
-    chart: moving averages over all rows so far, direction and labels. ``tail_N`` is the exact
-    sum of the newest ``N - 1`` closes (one row per symbol-day, a small table)."""
+    chart: moving averages over all rows so far, direction and labels. ``cum`` is the exact
+    sum of all closes so far (one row per symbol-day, a small table)."""
     rows = final_rows(index).withColumnRenamed("trade_date", "day")
     by_day = Window.partitionBy("symbol").orderBy("day")
     zero = F.lit(0).cast(series.MA_DECIMAL)
@@ -293,9 +293,8 @@ def final_series(index: DataFrame) -> DataFrame:
         return F.col("cum") - F.coalesce(F.lag("cum", n).over(by_day), zero)
 
     return rows.select(
-        *[c for c in rows.columns if c != "cum"],
+        *rows.columns,
         *[(newest(w).cast("double") / F.lit(float(w))).alias(f"ma{w}") for w in series.MA_WINDOWS],
-        *[newest(w - 1).alias(f"tail_{w}") for w in series.MA_WINDOWS],
         *_row_labels(F.col("day"), F.col("open_price"), F.col("close_price")))
 
 
@@ -342,15 +341,18 @@ def shared_charts(shared: DataFrame, fs: DataFrame, days: int = series.CHART_DAY
 
     # The newest kept - 1 rows of the range, then the alert's own row.
     history = F.slice("_series", F.greatest(F.col("last_rn") - F.col("kept") + 2, F.lit(1)), F.col("kept") - 1)
-    newest = F.get("_series", F.col("last_rn") - 1)
     own_open, own_close = F.col("own_row.open_price"), F.col("own_row.close_price")
     zero = F.lit(0).cast(series.MA_DECIMAL)
+
+    def cum(rn: Column) -> Column:
+        return F.coalesce(F.get("_series", rn - 1)["cum"], zero)
+
     own = F.struct(
         (F.col("last_rn") + 1).alias("rn"), F.col("trade_date").alias("day"),
         *[F.col(f"own_row.{c}").alias(c) for c in CANDLE_COLUMNS],
-        *[((F.coalesce(newest[f"tail_{w}"], zero) + own_close.cast(series.MA_DECIMAL)).cast("double")
+        F.lit(None).cast(fs.schema["cum"].dataType).alias("cum"),
+        *[((cum(F.col("last_rn")) - cum(F.col("last_rn") - (w - 1)) + own_close.cast(series.MA_DECIMAL)).cast("double")
            / F.lit(float(w))).alias(f"ma{w}") for w in series.MA_WINDOWS],
-        *[F.lit(None).cast(fs.schema[f"tail_{w}"].dataType).alias(f"tail_{w}") for w in series.MA_WINDOWS],
         *_row_labels(F.col("trade_date"), own_open, own_close))
     rows = met.select("seq", "alert_type", "symbol", "last_rn", "total", "kept",
                       series.tick_positions(F.col("kept")).alias("_ticks"),

@@ -88,6 +88,13 @@ def test_first_rows_of_a_table_are_written_once(spark, tmp_path):
     assert sorted(r.id for r in again.collect()) == [2, 3, 4] and lake.read("outbox").count() == 5
 
 
+def test_chart_series_carry_one_exact_sum(spark):
+    """Each symbol's whole series is shuffled to its alerts, so every further sum costs disk."""
+    _fired, history = _one_alert(spark)
+    sums = [name for name, kind in A.final_series(history.index).dtypes if kind.startswith("decimal")]
+    assert sums == ["cum"]
+
+
 def test_chart_rows_are_made_after_the_last_shuffle(spark):
     day = "2025-12-21"
     stored = B.stored(spark, [("BTC", "2025-12-20", 9, 10, 8, 9, 1), ("BTC", day, 10, 11, 9, 10, 1)])
